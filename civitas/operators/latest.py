@@ -60,12 +60,12 @@ def flag_latest(df: DataFrame, keys, order_col: str, flag: str = "is_latest") ->
     compare as not latest unless they are the only values of the key.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    maxima = df.groupBy(*keys).agg(F.max(order_col).alias("__max"))
-    joined = df.join(maxima, [df[k].eqNullSafe(maxima[k]) for k in keys], "left")
+    renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
+    maxima = df.groupBy(*keys).agg(F.max(order_col).alias("__max")).withColumnsRenamed(renamed)
+    joined = df.join(maxima, [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()], "left")
     flag_col = F.coalesce(
-        F.col("__max").isNull() | (df[order_col] >= F.col("__max")), F.lit(False))
-    flagged = joined.select(*[df[c] for c in df.columns], flag_col.alias(flag))
-    return flagged
+        F.col("__max").isNull() | (F.col(order_col) >= F.col("__max")), F.lit(False))
+    return joined.select(*[F.col(c) for c in df.columns], flag_col.alias(flag))
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
