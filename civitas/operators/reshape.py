@@ -90,9 +90,11 @@ def pivot(df: DataFrame, group_by, column: str, values, agg: str = "sum", then_v
           else_value=0, prefix: str = "", suffix: str = "", cmp: str = "=") -> DataFrame:
     """One conditional aggregate per listed value: ``agg(case when column cmp
     value then then_value else else_value end)``.  An absent combination
-    yields ``else_value`` aggregated (0 for counts), never NULL."""
+    yields ``else_value`` aggregated (0 for counts), never NULL.  ``cmp``
+    'contains' tests membership in an array column."""
     ops = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, ">": lambda a, b: a > b,
-           "<": lambda a, b: a < b, ">=": lambda a, b: a >= b, "<=": lambda a, b: a <= b}
+           "<": lambda a, b: a < b, ">=": lambda a, b: a >= b, "<=": lambda a, b: a <= b,
+           "contains": lambda a, b: F.array_contains(a, b)}
     fn = getattr(F, agg)
     aggs = [fn(F.when(ops[cmp](col(column), F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value)))
             .alias(f"{prefix}{v}{suffix}") for v in values]
