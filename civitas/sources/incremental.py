@@ -1,0 +1,74 @@
+"""Resumable loads that append one period at a time.
+
+A load starts where the target ends (its greatest timestamp) or at
+``start`` when the target is empty.  Period i covers timestamps in
+``(lo + i*period, lo + (i+1)*period]`` and nothing at or after
+``stop - 1 ms`` is loaded.  Each period is its own append and leaves a line
+in a progress log, so a stopped load resumes from the last committed period
+without loading a row twice.  Rows with no timestamp, or exactly at the first
+``lo``, are never loaded; only row-wise models give the same result whether
+or not a load was resumed, since resuming moves the period edges.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_PERIODS = {"day": dt.timedelta(days=1), "week": dt.timedelta(weeks=1), "hour": dt.timedelta(hours=1)}
+_EDGE = dt.timedelta(milliseconds=1)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def insert_by_period(spark: SparkSession, source: DataFrame, target_path: str, timestamp_field: str,
+                     start: dt.datetime, stop: dt.datetime, period: str = "week",
+                     transform: Callable[[DataFrame], DataFrame] | None = None,
+                     max_periods: int | None = None) -> DataFrame:
+    """Load ``source`` into the Parquet dataset at ``target_path`` period by
+    period and return the progress log of this run (one row per period with
+    rows).  ``max_periods`` stops after that many appends, as an
+    interruption would."""
+    step = _PERIODS[period]
+    transform = transform or (lambda df: df)
+    log_path = target_path.rstrip("/") + "_periods"
+    lo = start
+    if _exists(spark, target_path):
+        latest = spark.read.parquet(target_path).agg(F.max(timestamp_field)).first()[0]
+        if latest is not None:
+            lo = max(start, latest.replace(tzinfo=dt.timezone.utc) if latest.tzinfo is None else latest)
+    limit = stop - _EDGE
+    ts = F.col(timestamp_field)
+    eligible = source.where((ts > F.lit(lo)) & (ts < F.lit(limit)))
+    step_us = int(step.total_seconds() * 1_000_000)
+    index = F.ceil((F.unix_micros(ts) - F.lit(int(lo.timestamp() * 1_000_000))) / F.lit(step_us)) - 1
+    # One pass over the source stages the eligible rows by period; each
+    # period's append then reads only its own staged partition.
+    staged = f"{target_path.rstrip('/')}_staging/from-{int(lo.timestamp() * 1_000_000)}-{uuid.uuid4().hex[:8]}"
+    tagged = eligible.withColumn("__period", index)
+    tagged.hint("rebalance", "__period").write.partitionBy("__period").parquet(staged)
+    staged_rows = spark.read.schema(tagged.schema).parquet(staged)
+    counts = {r[0]: r[1] for r in staged_rows.groupBy("__period").count().collect()}
+    done = []
+    try:
+        for i in sorted(counts):
+            if max_periods is not None and len(done) >= max_periods:
+                break
+            rows = staged_rows.where(F.col("__period") == i).drop("__period")
+            transform(rows).write.mode("append").parquet(target_path)
+            p_lo, p_hi = lo + i * step, lo + (i + 1) * step
+            done.append((int(i), p_lo, min(p_hi, limit), int(counts[i])))
+    finally:
+        log = spark.createDataFrame(done, "period long, period_start timestamp, period_end timestamp, rows long")
+        if done:
+            log.write.mode("append").parquet(log_path)
+    return log

@@ -29,7 +29,10 @@ def write_dated(df: DataFrame, path: str, date_column: str = "scraped_date") ->
     write into a dataset ``df`` itself reads."""
     if _reads_from(df, path):
         raise ValueError(f"refusing to overwrite {path}: the rows being written are read from it")
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Cluster rows by date before writing so each date gets few files;
+    # adaptive execution splits a date that is too large for one task.
+    clustered = df.hint("rebalance", date_column)
+    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(date_column).parquet(path))
     return path
 
