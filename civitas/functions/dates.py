@@ -105,3 +105,13 @@ def last_day(d, datepart: str = "month") -> Column:
     if part not in months:
         raise ValueError(f"last_day supports month, quarter and year, not {datepart!r}")
     return F.date_sub(F.add_months(F.trunc(col(d), part), months[part]), 1)
+
+
+def current_time(as_of=None) -> Column:
+    """The query's run instant (one value for every row), or ``as_of``."""
+    return F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+
+
+def date_trunc(datepart: str, d) -> Column:
+    """Start of the period holding ``d`` (weeks start on Monday)."""
+    return F.date_trunc(datepart, col(d))

@@ -114,3 +114,8 @@ def fallback_on_null(primary, fallback) -> Column:
 def fallback_on_empty(primary, fallback) -> Column:
     """Falls back only when ``primary`` is ''; NULL stays NULL."""
     return F.when(col(primary) == F.lit(""), col(fallback)).otherwise(col(primary))
+
+
+def safe_cast(c, data_type: str) -> Column:
+    """Cast that gives NULL instead of failing on a value that does not fit."""
+    return col(c).try_cast(data_type)

@@ -105,3 +105,22 @@ def pivot(df: DataFrame, group_by, column: str, values, agg: str = "sum", then_v
 def group_by_ordinals(df: DataFrame, n: int, *aggs) -> DataFrame:
     """Group by the first ``n`` columns."""
     return df.groupBy(*df.columns[:n]).agg(*aggs)
+
+
+def coerce_numeric(df: DataFrame, columns, to: str = "bigint", strict: bool = True) -> DataFrame:
+    """Cast text columns to numbers.  Strict casts fail the job on bad text
+    (the session's ANSI mode); otherwise bad text becomes NULL."""
+    cast = (lambda c: F.col(c).cast(to)) if strict else (lambda c: F.col(c).try_cast(to))
+    return df.withColumns({c: cast(c) for c in columns})
+
+
+def filter_threshold(df: DataFrame, column: str, minimum) -> DataFrame:
+    """Rows whose value reaches ``minimum``; NULL is dropped."""
+    return df.where(F.col(column) >= F.lit(minimum))
+
+
+def add_audit_columns(df: DataFrame, as_of: dt.datetime, source: str, verified: bool = False) -> DataFrame:
+    """Created and updated times, a verified flag and a source label."""
+    now = F.lit(as_of).cast("timestamp")
+    return df.withColumns({"createdAt": now, "updatedAt": now, "verified": F.lit(verified),
+                           "source": F.lit(source)})

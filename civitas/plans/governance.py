@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from civitas.functions.dates import last_day, leading_date, month_start, parse_utc_instant, path_date, period_number
 from civitas.functions.keys import surrogate_key
@@ -19,7 +18,7 @@ from civitas.operators.latest import flag_latest, latest_per_key
 from civitas.operators.reshape import unpivot
 from civitas.operators.series import day_spine_between
 from civitas.plans.common import latest_stats, start, stats_with_key, tables
-from civitas.tables import SPACE_STATS_SCHEMA, table_path
+from civitas.tables import SPACE_STATS_SCHEMA, read_declared, table_path
 
 # The counters that the long (field, value) form carries, in this order.
 STATS_COUNTERS = ["proposals", "followers", "activeProposals", "followers_1d", "voters_1d", "proposals_1d"]
@@ -153,17 +152,6 @@ def explore_history(stats: DataFrame) -> DataFrame:
                     F.coalesce(F.col("landed_date") > F.col("scraped_date"), F.lit(False)).alias("is_late"))
 
 
-def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet under a declared schema, failing on any declared column
-    that is missing from the files or stored with another type."""
-    found = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
-    problems = [f"{f.name}: missing" if f.name not in found else f"{f.name}: {found[f.name].simpleString()}"
-                for f in schema.fields if found.get(f.name) != f.dataType]
-    if problems:
-        raise ValueError(f"{path} does not fit its declared schema: {', '.join(problems)}")
-    return spark.read.schema(schema).parquet(path)
-
-
 # ---------------------------------------------------------------- jobs
 
 def _stats(spark, root):

@@ -173,3 +173,24 @@ def object_rows(payloads: DataFrame, endpoint: str, schema: T.StructType) -> Dat
     """One flat row per single-object response (a server or a channel)."""
     p = _ok(payloads, endpoint).where(F.schema_of_variant("doc").startswith("OBJECT"))
     return p.select("payload_id", *extract_fields(F.col("doc"), schema), "fetched_at")
+
+
+def ingest_keyed_json(payloads: DataFrame, path: str, schema: T.StructType, key_name: str = "id",
+                      body: str = "body") -> DataFrame:
+    """An object of key to record at ``path`` (a JSON path such as
+    '$.spaces') becomes one row per key: the key, then the record's fields
+    under ``schema`` (absent fields NULL).  Other payload columns are kept."""
+    keep = [c for c in payloads.columns if c != body]
+    entries = payloads.select(*keep, F.explode(F.try_variant_get(F.try_parse_json(body), path,
+                                                                 "map<string,variant>")).alias(key_name, "__rec"))
+    return entries.select(*keep, key_name, *extract_fields(F.col("__rec"), schema))
+
+
+def ingest_json_array(payloads: DataFrame, path: str, schema: T.StructType, body: str = "body",
+                      position: str = "pos") -> DataFrame:
+    """An array at ``path`` ('$' for a top-level array) becomes one row per
+    element with its position; nested objects are flattened."""
+    keep = [c for c in payloads.columns if c != body]
+    recs = payloads.select(*keep, F.posexplode(F.try_variant_get(F.try_parse_json(body), path,
+                                                                 "array<variant>")).alias(position, "__rec"))
+    return recs.select(*keep, position, *extract_fields(F.col("__rec"), schema))

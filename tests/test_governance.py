@@ -28,9 +28,9 @@ def test_matches_reference_sql(spark, request, scale, job, sql):
 
 
 def test_declared_schema_rejects_drift(spark, tmp_path):
-    from civitas.tables import SPACE_STATS_SCHEMA
+    from civitas.tables import SPACE_STATS_SCHEMA, read_declared
 
     path = str(tmp_path / "drifted")
     spark.createDataFrame([("a", 1)], "id string, followers string").write.parquet(path)
     with pytest.raises(ValueError, match="declared schema"):
-        g.read_declared(spark, path, SPACE_STATS_SCHEMA)
+        read_declared(spark, path, SPACE_STATS_SCHEMA)
