@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.sources.snapshots import small_write_partitions
+
 _PERIODS = {"day": dt.timedelta(days=1), "week": dt.timedelta(weeks=1), "hour": dt.timedelta(hours=1)}
 _EDGE = dt.timedelta(milliseconds=1)
 
@@ -55,7 +57,8 @@ def insert_by_period(spark: SparkSession, source: DataFrame, target_path: str, t
     # period's append then reads only its own staged partition.
     staged = f"{target_path.rstrip('/')}_staging/from-{int(lo.timestamp() * 1_000_000)}-{uuid.uuid4().hex[:8]}"
     tagged = eligible.withColumn("__period", index)
-    tagged.hint("rebalance", "__period").write.partitionBy("__period").parquet(staged)
+    with small_write_partitions(spark):
+        tagged.hint("rebalance", "__period").write.partitionBy("__period").parquet(staged)
     staged_rows = spark.read.schema(tagged.schema).parquet(staged)
     counts = {r[0]: r[1] for r in staged_rows.groupBy("__period").count().collect()}
     done = []

@@ -7,6 +7,7 @@ Writing a day replaces that day's partition and leaves the others alone
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +33,32 @@ def write_dated(df: DataFrame, path: str, date_column: str = "scraped_date") ->
     # Cluster rows by date before writing so each date gets few files;
     # adaptive execution splits a date that is too large for one task.
     clustered = df.hint("rebalance", date_column)
-    (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(date_column).parquet(path))
+    with small_write_partitions(df.sparkSession):
+        (clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+           .partitionBy(date_column).parquet(path))
     return path
 
 
+@contextmanager
+def small_write_partitions(spark: SparkSession, min_size: str = "16k"):
+    """Let adaptive execution keep small write partitions apart.
+
+    A partitioned write pays per file, so a small batch spanning many dates
+    is faster spread over all cores than coalesced into one task.  Large
+    batches are unaffected: their partitions reach the advisory size anyway.
+    """
+    key = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, min_size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def read_dated(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -32,6 +32,9 @@ def start_incremental_load(spark: SparkSession, source_path: str, schema: T.Stru
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = transform(reader.parquet(path))
+    if partition_by:
+        # One writer per partition value in each micro-batch keeps files few.
+        stream = stream.repartition(*partition_by)
     writer = (stream.writeStream.format("parquet").option("path", target_path)
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
     if partition_by:
