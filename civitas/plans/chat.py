@@ -155,7 +155,7 @@ def stamp_query_time(spark: SparkSession, root: str, as_of: dt.datetime | None =
     return stamped(tables(spark, root, "chat_guilds")[0], as_of)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same rules in DuckDB SQL
 
 _LATEST = """
 with m as (select * from chat_messages qualify row_number() over (partition by message_id order by fetched_at desc) = 1),

@@ -145,7 +145,7 @@ def check_unedited_message_unique(spark: SparkSession, root: str) -> DataFrame:
     return q.check_unique_where(m, "message_id", where=F.col("edited_timestamp").isNull())
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same rules in DuckDB SQL
 
 _KEYED = """
 with s as (

@@ -214,7 +214,7 @@ def load_explore_history(spark: SparkSession, root: str) -> DataFrame:
     return explore_history(read_declared(spark, table_path(root, "space_stats"), SPACE_STATS_SCHEMA))
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same rules in DuckDB SQL
 
 _KEYED = """
 with s as (

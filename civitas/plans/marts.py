@@ -210,7 +210,7 @@ def refresh_all_marts(spark: SparkSession, root: str, location: str | None = Non
     return summary.join(counts, "mart")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same rules in DuckDB SQL
 # Independent statements of what the marts hold, used by the tests.
 
 _CURRENT_SQL = """

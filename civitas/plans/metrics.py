@@ -140,7 +140,7 @@ def metric_drill_down(spark: SparkSession, root: str, network: str = "1", month:
     return drill_down(_dim(spark, root)[0], network, month)
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same rules in DuckDB SQL
 
 _DIM = marts.DIM_COMMUNITY_SQL
 _SOCIAL_FACT = """, sf as (

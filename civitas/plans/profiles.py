@@ -167,7 +167,7 @@ def scan_profile_day(spark: SparkSession, root: str, day: dt.date | None = None)
     return profile_day(_profiles(spark, root), day).select("id", "name", "twitter", "followersCount", "scraped_at")
 
 
-# ------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------- the same rules in DuckDB SQL
 
 _LATEST = """
 with p as (select * from space_profiles qualify row_number() over (partition by id order by scraped_at desc) = 1)

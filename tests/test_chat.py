@@ -10,7 +10,7 @@ CASES = [(getattr(chat, n), sql) for n, sql in chat.CHAT_SQL.items()]
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["root", "odd_root"])
-def test_matches_reference_sql(spark, request, scale, job, sql):
+def test_matches_duckdb_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_same_rows(job(spark, root), duck(root), sql)
 

@@ -8,7 +8,7 @@ NAMES = sorted(checks.CHECK_SQL)
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("scale", ["root", "odd_root"])
-def test_check_matches_reference_sql(spark, request, scale, name):
+def test_check_matches_duckdb_sql(spark, request, scale, name):
     root = request.getfixturevalue(scale)
     assert_same_rows(getattr(checks, name)(spark, root), duck(root), checks.CHECK_SQL[name])
 

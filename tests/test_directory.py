@@ -8,7 +8,7 @@ from tests.oracle import assert_same_rows, duck
 
 
 @pytest.mark.parametrize("scale", ["root", "odd_root"])
-def test_handles_match_reference_sql(spark, request, scale):
+def test_handles_match_duckdb_sql(spark, request, scale):
     root = request.getfixturevalue(scale)
     assert_same_rows(directory.extract_handles_to_track(spark, root), duck(root),
                      directory.DIRECTORY_SQL["extract_handles_to_track"])

@@ -14,7 +14,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["root", "odd_root"])
-def test_mart_matches_reference_sql(spark, request, scale, job, sql):
+def test_mart_matches_duckdb_sql(spark, request, scale, job, sql):
     root = request.getfixturevalue(scale)
     assert_same_rows(job(spark, root), duck(root), sql)
 
