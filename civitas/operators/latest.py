@@ -8,7 +8,7 @@ instead of being sorted whole in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civitas.functions._util import col
@@ -52,14 +52,20 @@ def best_row_per_key(df: DataFrame, key, score, tie_break) -> DataFrame:
     return out.drop("__neg_score")
 
 
-def flag_latest(df: DataFrame, keys, order_col: str, flag: str = "is_latest") -> DataFrame:
-    """Mark rows whose ``order_col`` equals their key's greatest one.
+def flag_latest(df: DataFrame, keys, order_col: str, flag: str = "is_latest",
+                per_key_window: bool = False) -> DataFrame:
+    """Mark rows whose ``order_col`` equals their key's greatest one; exact
+    repeats of the latest row are all flagged.
 
-    The per-key maximum is an aggregate joined back on the key; exact repeats
-    of the latest row are all flagged.  Rows with a NULL key or order value
-    compare as not latest unless they are the only values of the key.
+    By default the per-key maximum is an aggregate joined back on the key,
+    which stays balanced however many rows one key holds.  When a key's rows
+    are known to be bounded, ``per_key_window`` computes it with one window
+    instead, reading the input once.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if per_key_window:
+        top = F.max(order_col).over(Window.partitionBy(*keys))
+        return df.withColumn(flag, F.coalesce(top.isNull() | (F.col(order_col) >= top), F.lit(False)))
     renamed = {k: f"__key{i}" for i, k in enumerate(keys)}
     maxima = df.groupBy(*keys).agg(F.max(order_col).alias("__max")).withColumnsRenamed(renamed)
     joined = df.join(maxima, [F.col(k).eqNullSafe(F.col(r)) for k, r in renamed.items()], "left")

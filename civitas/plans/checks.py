@@ -89,7 +89,7 @@ def check_directory_equality(spark: SparkSession, root: str) -> DataFrame:
     """Directory (domain, name) pairs against current profiles' (id, name)."""
     directory, profiles = _t(spark, root, "directory_entries", "space_profiles")
     a = directory.select("ensDomain", "name").distinct()
-    b = latest_profiles(profiles).select(F.col("id").alias("ensDomain"), "name").distinct()
+    b = latest_profiles(profiles, ["name"]).select(F.col("id").alias("ensDomain"), "name").distinct()
     return q.check_equality(a, b, ["ensDomain", "name"])
 
 

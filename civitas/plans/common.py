@@ -34,14 +34,20 @@ def stats_with_key(stats: DataFrame) -> DataFrame:
     })
 
 
-def latest_stats(stats: DataFrame) -> DataFrame:
-    """The latest statistics reading of every space key."""
+def latest_stats(stats: DataFrame, columns=None) -> DataFrame:
+    """The latest statistics reading of every space key, with ``columns``
+    (all of them by default).  Naming the columns matters: the latest row is
+    picked as one struct, and only the columns named here are read."""
     keyed = stats_with_key(stats)
+    if columns is not None:
+        keyed = keyed.select("space_key", "reading_at", *[c for c in columns if c not in ("space_key", "reading_at")])
     return latest_per_key(keyed, "space_key", ["reading_at"])
 
 
-def latest_profiles(profiles: DataFrame) -> DataFrame:
-    """The latest profile reading of every space id."""
+def latest_profiles(profiles: DataFrame, columns=None) -> DataFrame:
+    """The latest profile reading of every space id, with ``columns``."""
+    if columns is not None:
+        profiles = profiles.select("id", "scraped_at", *[c for c in columns if c not in ("id", "scraped_at")])
     return latest_per_key(profiles, "id", ["scraped_at"])
 
 
@@ -50,9 +56,13 @@ def social_reading_date() -> Column:
     return F.coalesce(utc_date(F.col("scraped_at")), path_date(F.col("source_file")))
 
 
-def latest_social(readings: DataFrame, key: str = "screen_name") -> DataFrame:
-    """The latest social reading per ``key``; an unstamped reading is older
-    than any stamped one, and unstamped ones order by their landed date."""
+def latest_social(readings: DataFrame, key: str = "screen_name", columns=None) -> DataFrame:
+    """The latest social reading per ``key``, with ``columns``; an unstamped
+    reading is older than any stamped one, and unstamped ones order by their
+    landed date."""
+    if columns is not None:
+        keep = [key, "scraped_at", "source_file"]
+        readings = readings.select(*keep, *[c for c in columns if c not in keep])
     ordered = readings.withColumn("__landed", path_date(F.col("source_file")))
     return latest_per_key(ordered, key, ["scraped_at", "__landed", "source_file"]).drop("__landed")
 

@@ -39,9 +39,9 @@ def candidate_documents(profiles: DataFrame, stats: DataFrame, min_followers: in
     """One document per slug from current profiles of spaces whose latest
     reading has at least ``min_followers``; the most-followed space wins a
     shared slug, ties by the smallest id."""
-    followed = latest_stats(stats).where(F.col("followers") >= min_followers).select(
+    followed = latest_stats(stats, ["followers"]).where(F.col("followers") >= min_followers).select(
         F.col("space_key"), "followers")
-    p = latest_profiles(profiles).join(followed, F.col("id") == F.col("space_key"), "inner")
+    p = latest_profiles(profiles, ["name", "about", "symbol", "twitter", "website", "avatar", "github"]).join(followed, F.col("id") == F.col("space_key"), "inner")
     docs = p.select(
         F.col("id").alias("ensDomain"), "name", "about", "symbol",
         prefixed_url(SOCIAL_BASE, "twitter").alias("twitterProfileUrl"),

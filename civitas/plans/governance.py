@@ -34,7 +34,8 @@ def daily_activity(stats: DataFrame) -> DataFrame:
 def latest_flags(stats: DataFrame) -> DataFrame:
     """Every reading with ``is_latest``: no reading of its key is later."""
     s = stats_with_key(stats).select("space_key", "reading_at", "followers")
-    return flag_latest(s, "space_key", "reading_at")
+    # A key holds one reading per collection run, so a per-key window is bounded.
+    return flag_latest(s, "space_key", "reading_at", per_key_window=True)
 
 
 def monthly_last(stats: DataFrame) -> DataFrame:
@@ -91,24 +92,24 @@ def id_parts(stats: DataFrame) -> DataFrame:
 
 def dropped_between(stats: DataFrame, day_a=None, day_b=None) -> DataFrame:
     """Keys read on ``day_a`` but not on ``day_b`` (defaults: the second-latest
-    and latest reading days)."""
-    s = stats_with_key(stats).select("space_key", F.col("scraped_date").alias("day"))
-    if day_a is None or day_b is None:
-        days = s.select("day").distinct()
-        latest = days.agg(F.max("day").alias("b"))
-        second = days.join(latest, F.col("day") < F.col("b")).agg(F.max("day").alias("a"))
-        bounds = latest.crossJoin(second)  # one row: the two reading days
-        if day_b is not None:
-            bounds = bounds.withColumn("b", F.lit(day_b).cast("date"))
-        if day_a is not None:
-            bounds = bounds.withColumn("a", F.lit(day_a).cast("date"))
-    else:
-        bounds = s.sparkSession.range(1).select(F.lit(day_a).cast("date").alias("a"),
-                                                F.lit(day_b).cast("date").alias("b"))
-    bounds = F.broadcast(bounds)
-    on_a = s.join(bounds, F.col("day") == F.col("a")).select("space_key")
-    on_b = s.join(bounds, F.col("day") == F.col("b")).select("space_key")
-    return on_a.subtract(on_b)
+    and latest reading days).
+
+    The table is reduced once to distinct (key, day) pairs; the two days come
+    from that reduction and each key's presence on them is one aggregation.
+    """
+    pairs = stats_with_key(stats).select("space_key", F.col("scraped_date").alias("day")).distinct()
+    days = pairs.select("day").distinct()
+    latest = days.agg(F.max("day").alias("b"))
+    second = days.join(latest, F.col("day") < F.col("b")).agg(F.max("day").alias("a"))
+    bounds = latest.crossJoin(second)  # one row: the two reading days
+    if day_b is not None:
+        bounds = bounds.withColumn("b", F.lit(day_b).cast("date"))
+    if day_a is not None:
+        bounds = bounds.withColumn("a", F.lit(day_a).cast("date"))
+    on_days = pairs.join(F.broadcast(bounds), (F.col("day") == F.col("a")) | (F.col("day") == F.col("b")))
+    seen = on_days.groupBy("space_key").agg(F.max(F.col("day") == F.col("a")).alias("on_a"),
+                                            F.max(F.col("day") == F.col("b")).alias("on_b"))
+    return seen.where(F.col("on_a") & ~F.col("on_b")).select("space_key")
 
 
 def keys_in_stats_and_profiles(stats: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def top_by_followers(stats: DataFrame, k: int = 100) -> DataFrame:
     ``orderBy().limit()`` plans a per-partition top-k and a merge of k rows
     per partition, so only the ranked rows meet in one task.
     """
-    cur = latest_stats(stats).where(F.col("followers").isNotNull())
+    cur = latest_stats(stats, ["name", "followers", "scraped_date"]).where(F.col("followers").isNotNull())
     top = cur.orderBy(F.col("followers").desc(), F.col("space_key").asc()).limit(k)
     w = Window.orderBy(F.col("followers").desc(), F.col("space_key").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "space_key", "name", "followers",

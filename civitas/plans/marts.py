@@ -57,10 +57,11 @@ def dim_community(stats: DataFrame, profiles: DataFrame, handles: DataFrame, rea
     the social image (without '_normal') wins for the avatar.  Statistics
     without a profile keep a row with a NULL id; rows are distinct.
     """
-    e = latest_stats(stats).where(F.col("followers") >= min_followers).select("space_key")
-    p = latest_profiles(profiles).alias("p")
+    e = latest_stats(stats, ["followers"]).where(F.col("followers") >= min_followers).select("space_key")
+    p = latest_profiles(profiles, ["name", "symbol", "location", "about", "twitter", "github", "website",
+                                   "avatar", "network"]).alias("p")
     h = handles.select(F.col("id").alias("h_id"), F.col("twitter").alias("h_twitter"))
-    u = latest_social(readings).select(
+    u = latest_social(readings, columns=["location", "description", "created_at", "profile_image_url"]).select(
         F.col("screen_name").alias("u_screen_name"), F.col("location").alias("u_location"),
         F.col("description").alias("u_description"), F.col("created_at").alias("u_created_at"),
         F.col("profile_image_url").alias("u_image"))
@@ -83,7 +84,7 @@ def dim_community(stats: DataFrame, profiles: DataFrame, handles: DataFrame, rea
 
 def fact_governance(dim: DataFrame, stats: DataFrame) -> DataFrame:
     """Current totals and one-day activity for every dimension row."""
-    e = latest_stats(stats).select(
+    e = latest_stats(stats, ["followers", "proposals", "voters_1d", "proposals_1d", "followers_1d"]).select(
         "space_key", F.col("followers").alias("total_followers"),
         F.col("proposals").alias("total_proposals"), F.col("voters_1d").alias("voters"),
         F.col("proposals_1d").alias("proposals"), F.col("followers_1d").alias("followers"))
@@ -107,7 +108,7 @@ def fact_governance_history(dim: DataFrame, stats: DataFrame) -> DataFrame:
 def fact_social(dim: DataFrame, readings: DataFrame, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Current social totals and account age for dimension rows whose handle
     matches a social profile that has a creation date."""
-    u = latest_social(readings).where(F.col("created_at").isNotNull())
+    u = latest_social(readings, columns=["created_at", *SOCIAL_TOTALS]).where(F.col("created_at").isNotNull())
     u = u.select(F.col("screen_name"), F.col("created_at"),
                  *[F.col(src).alias(dst) for src, dst in SOCIAL_TOTALS.items()])
     joined = dim.select("dao_id", "twitter").join(u, F.col("twitter") == F.col("screen_name"), "inner")

@@ -40,7 +40,7 @@ def governance_measures(dim: DataFrame, stats: DataFrame) -> DataFrame:
 
 def _governance_with_network(dim: DataFrame, stats: DataFrame) -> DataFrame:
     """Governance fact rows, each with its dimension row's network."""
-    e = latest_stats(stats).select(
+    e = latest_stats(stats, ["followers", "proposals", "voters_1d", "proposals_1d", "followers_1d"]).select(
         "space_key", F.col("followers").alias("total_followers"), F.col("proposals").alias("total_proposals"),
         F.col("voters_1d").alias("voters"), F.col("proposals_1d").alias("proposals"),
         F.col("followers_1d").alias("followers"))
@@ -56,7 +56,7 @@ def social_measures(dim: DataFrame, readings: DataFrame, as_of: dt.date = marts.
 
 def _social_fact_with_network(dim: DataFrame, readings: DataFrame, as_of: dt.date) -> DataFrame:
     """Social fact rows, each with its dimension row's network."""
-    u = latest_social(readings).where(F.col("created_at").isNotNull())
+    u = latest_social(readings, columns=["created_at", *marts.SOCIAL_TOTALS]).where(F.col("created_at").isNotNull())
     u = u.select("screen_name", "created_at", *[F.col(s).alias(d) for s, d in marts.SOCIAL_TOTALS.items()])
     joined = dim.select("dao_id", "twitter", "network").join(u, F.col("twitter") == F.col("screen_name"), "inner")
     return joined.withColumn("days_since_created",

@@ -34,7 +34,7 @@ def blank_strings(profiles: DataFrame) -> DataFrame:
 
 def category_label_counts(profiles: DataFrame) -> DataFrame:
     """Each raw category of the current profiles, its label and its count."""
-    cats = latest_profiles(profiles).select(F.explode("categories").alias("raw")).where(F.col("raw").isNotNull())
+    cats = latest_profiles(profiles, ["categories"]).select(F.explode("categories").alias("raw")).where(F.col("raw").isNotNull())
     return cats.groupBy("raw").agg(F.count(F.lit(1)).alias("profile_count")) \
         .select("raw", slugify_labels("raw").alias("label"), "profile_count")
 
@@ -55,7 +55,7 @@ def profile_due(profiles: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
 
 
 def categories_by_network(profiles: DataFrame) -> DataFrame:
-    cur = latest_profiles(profiles)
+    cur = latest_profiles(profiles, ["network", "categories"])
     return pivot(cur, "network", "categories", PIVOT_CATEGORIES, agg="sum", cmp="contains").select(
         "network", *[F.col(c).cast("long").alias(c) for c in PIVOT_CATEGORIES])
 
@@ -68,26 +68,26 @@ def name_slugs(profiles: DataFrame) -> DataFrame:
     """Slug of every current name (the id when it slugs to nothing) and how
     many ids share it; the count is an aggregate joined back, not a window,
     so a popular slug does not gather its rows in one task."""
-    cur = latest_profiles(profiles).select("id", "name", slugify_names("name", fallback="id").alias("slug"))
+    cur = latest_profiles(profiles, ["name"]).select("id", "name", slugify_names("name", fallback="id").alias("slug"))
     counts = cur.groupBy("slug").agg(F.count(F.lit(1)).alias("slug_count"))
     return cur.join(counts, "slug").select("id", "name", "slug", "slug_count")
 
 
 def common_categories(profiles: DataFrame, k: int = 10) -> DataFrame:
-    cats = latest_profiles(profiles).select(F.explode("categories").alias("category"))
+    cats = latest_profiles(profiles, ["categories"]).select(F.explode("categories").alias("category"))
     return top_column_values(cats, "category", k, count_name="profile_count")
 
 
 def website_parts(profiles: DataFrame) -> DataFrame:
-    cur = latest_profiles(profiles).where(F.col("website").isNotNull())
+    cur = latest_profiles(profiles, ["website"]).where(F.col("website").isNotNull())
     return cur.select("id", "website", url_host("website").alias("host"), url_path("website").alias("path"))
 
 
 def followers_by_name(profiles: DataFrame, stats: DataFrame) -> DataFrame:
     """Current profiles with the followers of every current statistics
     reading of the same name (NULL names match each other), fan-out kept."""
-    left = latest_profiles(profiles).select("id", "name")
-    right = latest_stats(stats).select(F.col("name").alias("s_name"), "followers")
+    left = latest_profiles(profiles, ["name"]).select("id", "name")
+    right = latest_stats(stats, ["name", "followers"]).select(F.col("name").alias("s_name"), "followers")
     return left.join(right, left["name"].eqNullSafe(right["s_name"]), "left").select("id", "name", "followers")
 
 

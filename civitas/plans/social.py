@@ -21,7 +21,7 @@ def account_ages(readings: DataFrame, as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Creation date and age of every account, from its latest reading that
     carries a creation text."""
     dated = readings.where(F.col("created_at").isNotNull())
-    cur = latest_social(dated, key="user_id").select("user_id", "created_at")
+    cur = latest_social(dated, key="user_id", columns=["created_at"]).select("user_id", "created_at")
     d = parse_social_date("created_at")
     return cur.select("user_id", "created_at", d.alias("created_date"),
                       days_between(d, F.lit(as_of)).cast("int").alias("age_days"))
