@@ -203,6 +203,9 @@ PROFILE_SQL = {
                else (scraped_at || 'Z')::timestamptz end as reading_at from space_stats),
         e as (select * from s qualify row_number() over (partition by space_key order by reading_at desc) = 1)
         select p.id, p.name, e.followers from p left join e on p.name is not distinct from e.name""",
+    "space_name_slugs": _LATEST + """, s as (select id, name, coalesce(nullif(regexp_replace(regexp_replace(
+          strip_accents(lower(name)), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g'), ''), id) as slug from p)
+        select id, name, slug, count(*) over (partition by slug) as slug_count from s""",
     "scan_profile_day": """select id, name, twitter, followersCount, scraped_at from space_profiles
         where cast(timezone('UTC', scraped_at) as date) = (select max(cast(timezone('UTC', scraped_at) as date)) from space_profiles)""",
 }
