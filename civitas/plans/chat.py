@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civitas.functions.dates import utc_date
 from civitas.functions.keys import hash_column
 from civitas.functions.numeric import haversine_distance, width_bucket
 from civitas.functions.text import text_length
@@ -110,6 +111,42 @@ def stamped(guilds: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     return guilds.select("guild_id", run_at.alias("run_at"))
 
 
+def channel_day_activity(messages: DataFrame) -> DataFrame:
+    """Per channel and UTC day of sending: distinct messages, distinct
+    authors and distinct messages by bot accounts.  Every figure is a
+    combinable distinct count, so the busiest channel is split across tasks
+    on (channel, day, message) before it is counted."""
+    sent_day = utc_date(F.try_to_timestamp("timestamp"))
+    return (messages.groupBy("channel_id", sent_day.alias("sent_date"))
+            .agg(F.count_distinct("message_id").alias("message_count"),
+                 F.count_distinct(F.col("author.id")).alias("author_count"),
+                 F.count_distinct(F.when(F.col("author.bot"), F.col("message_id"))).alias("bot_message_count")))
+
+
+def guild_activity(guilds: DataFrame, channels: DataFrame, messages: DataFrame) -> DataFrame:
+    """One row per server: its channels, the distinct messages and authors
+    in them, and the first and last day a message was sent.
+
+    Messages are reduced to distinct (channel, author, message, day) before
+    meeting the channel table, which is a fixed reference table; servers
+    without messages keep zero counts."""
+    sent_day = utc_date(F.try_to_timestamp("timestamp"))
+    activity = messages.select("channel_id", F.col("author.id").alias("author_id"), "message_id",
+                               sent_day.alias("sent_date")).distinct()
+    per_guild = (activity.join(channels.select("channel_id", "guild_id"), "channel_id")
+                 .groupBy("guild_id")
+                 .agg(F.count_distinct("message_id").alias("message_count"),
+                      F.count_distinct("author_id").alias("author_count"),
+                      F.min("sent_date").alias("first_sent_date"), F.max("sent_date").alias("last_sent_date")))
+    channel_counts = channels.groupBy("guild_id").agg(F.count(F.lit(1)).alias("channel_count"))
+    out = (guilds.select("guild_id", "name").join(channel_counts, "guild_id", "left")
+           .join(per_guild, "guild_id", "left"))
+    return out.select("guild_id", "name", F.coalesce("channel_count", F.lit(0)).alias("channel_count"),
+                      F.coalesce("message_count", F.lit(0)).alias("message_count"),
+                      F.coalesce("author_count", F.lit(0)).alias("author_count"),
+                      "first_sent_date", "last_sent_date")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _messages(spark, root):
@@ -155,6 +192,16 @@ def stamp_query_time(spark: SparkSession, root: str, as_of: dt.datetime | None =
     return stamped(tables(spark, root, "chat_guilds")[0], as_of)
 
 
+def channel_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return channel_day_activity(_messages(spark, root))
+
+
+def guild_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    start(spark)
+    guilds, channels, messages = tables(spark, root, "chat_guilds", "chat_channels", "chat_messages")
+    return guild_activity(guilds, channels, messages)
+
+
 # ------------------------------------------------- the same rules in DuckDB SQL
 
 _LATEST = """
@@ -189,4 +236,17 @@ CHAT_SQL = {
         d as (select guild_id, lat, lon, 2 * 3961 * asin(sqrt(least(1, pow(sin(radians(hlat - lat) / 2), 2)
           + cos(radians(lat)) * cos(radians(hlat)) * pow(sin(radians(hlon - lon) / 2), 2)))) as distance_mi from g, h)
         select guild_id, lat, lon, distance_mi, distance_mi * 1.60934 as distance_km from d""",
+    "channel_daily_activity": """select channel_id, cast(timezone('UTC', try_cast(timestamp as timestamptz)) as date) as sent_date,
+          count(distinct message_id) as message_count, count(distinct author.id) as author_count,
+          count(distinct case when author.bot then message_id end) as bot_message_count
+        from chat_messages group by 1, 2""",
+    "guild_activity_summary": """with a as (select distinct m.channel_id, m.author.id as author_id, m.message_id,
+            cast(timezone('UTC', try_cast(m.timestamp as timestamptz)) as date) as sent_date from chat_messages m),
+        g as (select c.guild_id, count(distinct a.message_id) as message_count, count(distinct a.author_id) as author_count,
+            min(a.sent_date) as first_sent_date, max(a.sent_date) as last_sent_date
+          from a join chat_channels c on c.channel_id = a.channel_id group by 1),
+        cc as (select guild_id, count(*) as channel_count from chat_channels group by 1)
+        select gu.guild_id, gu.name, coalesce(cc.channel_count, 0), coalesce(g.message_count, 0),
+          coalesce(g.author_count, 0), g.first_sent_date, g.last_sent_date
+        from chat_guilds gu left join cc on cc.guild_id = gu.guild_id left join g on g.guild_id = gu.guild_id""",
 }

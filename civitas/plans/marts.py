@@ -189,26 +189,29 @@ def build_fact_social_history(spark: SparkSession, root: str, location: str | No
 def refresh_all_marts(spark: SparkSession, root: str, location: str | None = None,
                       as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Rebuild the dimension, then the four facts, each as a new version, in
-    dependency order.  Returns one row per mart: its name, version path and
-    row count."""
+    dependency order; the facts read the dimension version just written.
+    Returns one row per mart: its name, version path and row count."""
     start(spark)
     stats, profiles, handles, readings = _inputs(spark, root)
-    dim = _write(spark, location, "dim_community", dim_community(stats, profiles, handles, readings))
-    built = {"dim_community": dim}
-    built["fact_governance"] = _write(spark, location, "fact_governance", fact_governance(dim, stats))
-    built["fact_governance_history"] = _write(spark, location, "fact_governance_history",
-                                              fact_governance_history(dim, stats))
-    built["fact_social"] = _write(spark, location, "fact_social", fact_social(dim, readings, as_of))
-    built["fact_social_history"] = _write(spark, location, "fact_social_history",
-                                          fact_social_history(readings))
-    rows = [(name, df.inputFiles()[0].rsplit("/", 1)[0] if df.inputFiles() else None)
-            for name, df in built.items()]
-    summary = spark.createDataFrame(rows, "mart string, version_path string")
-    counts = None
-    for name, df in built.items():
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
-        counts = c if counts is None else counts.unionByName(c)
-    return summary.join(counts, "mart")
+    base = warehouse(spark, location)
+
+    def build(name: str, df: DataFrame) -> tuple[str, DataFrame]:
+        path = VersionedTable(spark, f"{base}/{name}").write(df)
+        return path, spark.read.parquet(path)
+
+    built = {}
+    built["dim_community"] = build("dim_community", dim_community(stats, profiles, handles, readings))
+    dim = built["dim_community"][1]
+    built["fact_governance"] = build("fact_governance", fact_governance(dim, stats))
+    built["fact_governance_history"] = build("fact_governance_history", fact_governance_history(dim, stats))
+    built["fact_social"] = build("fact_social", fact_social(dim, readings, as_of))
+    built["fact_social_history"] = build("fact_social_history", fact_social_history(readings))
+    summary = None
+    for name, (path, df) in built.items():
+        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("mart"), F.lit(path).alias("version_path"), "row_count")
+        summary = row if summary is None else summary.unionByName(row)
+    return summary
 
 
 # ------------------------------------------------- the same rules in DuckDB SQL
