@@ -110,6 +110,10 @@ def explore_has_bad_counter(doc: Column) -> Column:
     return F.coalesce(F.exists(F.map_values(_explore_map(doc)), record_bad), F.lit(False))
 
 
+# A body is parsed once.  Conditions on the parsed body are evaluated inside
+# the generator that emits the rows: a filter placed after the parse would be
+# pushed below it and would parse the body again for each condition.
+
 def quarantine_reasons(payloads: DataFrame) -> DataFrame:
     """Every payload the landing jobs must not load, with the first reason:
     'status', 'invalid_json' or 'bad_counter' (explore only)."""
@@ -117,18 +121,26 @@ def quarantine_reasons(payloads: DataFrame) -> DataFrame:
     reason = (F.when(F.col("status_code") != 200, F.lit("status"))
               .when(F.col("doc").isNull(), F.lit("invalid_json"))
               .when((F.col("endpoint") == "explore") & explore_has_bad_counter(F.col("doc")), F.lit("bad_counter")))
-    return p.select("payload_id", "endpoint", "fetched_at", reason.alias("reason")).where(F.col("reason").isNotNull())
+    failing = F.when(reason.isNotNull(), F.array(reason)).otherwise(F.array().cast("array<string>"))
+    return p.select("payload_id", "endpoint", "fetched_at", F.explode(failing).alias("reason"))
 
 
 def _ok(payloads: DataFrame, endpoint: str) -> DataFrame:
-    return parsed(payloads.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200))) \
-        .where(F.col("doc").isNotNull())
+    """Payloads of one endpoint with status 200, their body parsed (NULL
+    ``doc`` when it is not JSON; callers skip those inside their generator)."""
+    return parsed(payloads.where((F.col("endpoint") == endpoint) & (F.col("status_code") == 200)))
+
+
+def _when_usable(doc: Column, cond: Column, value: Column, empty: str) -> Column:
+    return F.when(doc.isNotNull() & F.coalesce(cond, F.lit(False)), value).otherwise(F.lit(None).cast(empty))
 
 
 def explore_rows(payloads: DataFrame) -> DataFrame:
     """One typed row per space entry of every usable explore payload."""
-    p = _ok(payloads, "explore").where(~explore_has_bad_counter(F.col("doc")))
-    entries = p.select("fetched_at", F.explode(_explore_map(F.col("doc"))).alias("id", "rec"))
+    p = _ok(payloads, "explore")
+    doc = F.col("doc")
+    spaces = _when_usable(doc, ~explore_has_bad_counter(doc), _explore_map(doc), "map<string,variant>")
+    entries = p.select("fetched_at", F.explode(spaces).alias("id", "rec"))
     rec = F.col("rec")
     private = F.coalesce(F.try_variant_get(rec, "$.private", "string") == F.lit("true"), F.lit(False))
     return entries.select(
@@ -143,24 +155,30 @@ def space_page_rows(payloads: DataFrame) -> DataFrame:
     """Records of the paged profile responses, each with its page, position
     and payload (the order in which it was seen)."""
     p = _ok(payloads, "spaces")
-    recs = p.select("payload_id", "page", "fetched_at",
-                    F.posexplode(F.try_variant_get("doc", "$.data.spaces", "array<variant>")).alias("pos", "rec"))
+    pages = F.try_variant_get("doc", "$.data.spaces", "array<variant>")
+    recs = p.select("payload_id", "page", "fetched_at", F.posexplode(pages).alias("pos", "rec"))
     return recs.select("payload_id", "page", "pos", *extract_fields(F.col("rec"), SPACE_RECORD_SCHEMA),
                        utc_date("fetched_at").alias("scraped_date"))
 
 
 def social_profile_rows(payloads: DataFrame) -> DataFrame:
     """One flat row per profile of every usable users payload, no dedupe."""
-    p = _ok(payloads, "users").where(F.schema_of_variant("doc").startswith("ARRAY"))
-    recs = p.select("payload_id", "fetched_at", F.explode(F.try_variant_get("doc", "$", "array<variant>")).alias("rec"))
+    p = _ok(payloads, "users")
+    doc = F.col("doc")
+    items = _when_usable(doc, F.schema_of_variant(doc).startswith("ARRAY"),
+                         F.try_variant_get(doc, "$", "array<variant>"), "array<variant>")
+    recs = p.select("payload_id", "fetched_at", F.explode(items).alias("rec"))
     return recs.select("payload_id", *extract_fields(F.col("rec"), SOCIAL_PROFILE_SCHEMA),
                        F.col("fetched_at").alias("scraped_at"), utc_date("fetched_at").alias("scraped_date"))
 
 
 def chat_message_rows(payloads: DataFrame) -> DataFrame:
     """One flat row per message of every usable message page."""
-    p = _ok(payloads, "messages").where(F.schema_of_variant("doc").startswith("ARRAY"))
-    recs = p.select("payload_id", "fetched_at", F.explode(F.try_variant_get("doc", "$", "array<variant>")).alias("rec"))
+    p = _ok(payloads, "messages")
+    doc = F.col("doc")
+    items = _when_usable(doc, F.schema_of_variant(doc).startswith("ARRAY"),
+                         F.try_variant_get(doc, "$", "array<variant>"), "array<variant>")
+    recs = p.select("payload_id", "fetched_at", F.explode(items).alias("rec"))
     flat = recs.select("payload_id", "fetched_at", *extract_fields(F.col("rec"), CHAT_MESSAGE_RECORD_SCHEMA))
     return flat.select(
         "payload_id", F.col("id").alias("message_id"), "channel_id", "author_id", "author_username",
@@ -171,8 +189,11 @@ def chat_message_rows(payloads: DataFrame) -> DataFrame:
 
 def object_rows(payloads: DataFrame, endpoint: str, schema: T.StructType) -> DataFrame:
     """One flat row per single-object response (a server or a channel)."""
-    p = _ok(payloads, endpoint).where(F.schema_of_variant("doc").startswith("OBJECT"))
-    return p.select("payload_id", *extract_fields(F.col("doc"), schema), "fetched_at")
+    p = _ok(payloads, endpoint)
+    doc = F.col("doc")
+    one = _when_usable(doc, F.schema_of_variant(doc).startswith("OBJECT"), F.array(doc), "array<variant>")
+    objs = p.select("payload_id", "fetched_at", F.explode(one).alias("obj"))
+    return objs.select("payload_id", *extract_fields(F.col("obj"), schema), "fetched_at")
 
 
 def ingest_keyed_json(payloads: DataFrame, path: str, schema: T.StructType, key_name: str = "id",
