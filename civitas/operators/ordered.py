@@ -63,8 +63,12 @@ def previous_in_global_order(df: DataFrame, value: str, out: str, num_buckets: i
     probs = [i / num_buckets for i in range(1, num_buckets)]
     cuts = rows.approxQuantile("__num", probs, relative_error) if probs else []
     splits = [float("-inf")] + sorted(set(c for c in cuts if c == c)) + [float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="__num", outputCol="__bucket",
-                          handleInvalid="keep").transform(rows)
+    if len(splits) < 3:
+        # No cut points (an empty or single-valued input): one range.
+        bucketed = rows.withColumn("__bucket", F.lit(0.0))
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol="__num", outputCol="__bucket",
+                              handleInvalid="keep").transform(rows)
     sort_key = F.col(value).desc() if descending else F.col(value).asc()
     in_bucket = bucketed.withColumn(
         "__prev", F.lag(F.col(value)).over(Window.partitionBy("__bucket").orderBy(sort_key)))
