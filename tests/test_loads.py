@@ -1,7 +1,6 @@
 import datetime as dt
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from civitas.plans import loads
