@@ -62,11 +62,14 @@ def write_quarantine(spark: SparkSession, payloads: DataFrame, out: str) -> Data
 
 
 def land_explore_snapshot(spark: SparkSession, root: str, out: str | None = None,
-                          day: dt.date | None = None) -> DataFrame:
+                          day: dt.date | None = None, quarantine: bool = True) -> DataFrame:
+    """Land explore responses; unusable ones are set aside in the quarantine
+    (unless the caller writes the quarantine for all endpoints itself)."""
     start(spark)
     out = _out(spark, out)
     p = _payloads(spark, root, day)
-    write_quarantine(spark, p.where(F.col("endpoint") == "explore"), out)
+    if quarantine:
+        write_quarantine(spark, p.where(F.col("endpoint") == "explore"), out)
     return _land(spark, pl.explore_rows(p), f"{out}/explore", EXPLORE_COLUMNS)
 
 
@@ -112,7 +115,7 @@ def daily_collection_run(spark: SparkSession, root: str, day: dt.date | None = N
     out = _out(spark, out)
     p = _payloads(spark, root, day)
     landed = {
-        "explore": land_explore_snapshot(spark, root, out, day),
+        "explore": land_explore_snapshot(spark, root, out, day, quarantine=False),
         "spaces": land_space_pages(spark, root, out, day),
         "users": land_social_profiles(spark, root, out, day),
     }
