@@ -82,14 +82,15 @@ def dim_community(stats: DataFrame, profiles: DataFrame, handles: DataFrame, rea
     ).distinct()
 
 
-def fact_governance(dim: DataFrame, stats: DataFrame) -> DataFrame:
-    """Current totals and one-day activity for every dimension row."""
+def fact_governance(dim: DataFrame, stats: DataFrame, carry=()) -> DataFrame:
+    """Current totals and one-day activity for every dimension row; ``carry``
+    names dimension columns to keep beside them (metrics group by them)."""
     e = latest_stats(stats, ["followers", "proposals", "voters_1d", "proposals_1d", "followers_1d"]).select(
         "space_key", F.col("followers").alias("total_followers"),
         F.col("proposals").alias("total_proposals"), F.col("voters_1d").alias("voters"),
         F.col("proposals_1d").alias("proposals"), F.col("followers_1d").alias("followers"))
-    return (dim.select("dao_id").join(e, F.col("dao_id") == F.col("space_key"), "left")
-            .select("dao_id", "total_followers", "total_proposals", "voters", "proposals", "followers"))
+    return (dim.select("dao_id", *carry).join(e, F.col("dao_id") == F.col("space_key"), "left")
+            .select("dao_id", "total_followers", "total_proposals", "voters", "proposals", "followers", *carry))
 
 
 def fact_governance_history(dim: DataFrame, stats: DataFrame) -> DataFrame:
@@ -105,15 +106,16 @@ def fact_governance_history(dim: DataFrame, stats: DataFrame) -> DataFrame:
                     "voters", "proposals", "followers"))
 
 
-def fact_social(dim: DataFrame, readings: DataFrame, as_of: dt.date = AS_OF_DATE) -> DataFrame:
+def fact_social(dim: DataFrame, readings: DataFrame, as_of: dt.date = AS_OF_DATE, carry=()) -> DataFrame:
     """Current social totals and account age for dimension rows whose handle
-    matches a social profile that has a creation date."""
+    matches a social profile that has a creation date; ``carry`` names
+    dimension columns to keep."""
     u = latest_social(readings, columns=["created_at", *SOCIAL_TOTALS]).where(F.col("created_at").isNotNull())
     u = u.select(F.col("screen_name"), F.col("created_at"),
                  *[F.col(src).alias(dst) for src, dst in SOCIAL_TOTALS.items()])
-    joined = dim.select("dao_id", "twitter").join(u, F.col("twitter") == F.col("screen_name"), "inner")
+    joined = dim.select("dao_id", "twitter", *carry).join(u, F.col("twitter") == F.col("screen_name"), "inner")
     age = days_between(parse_social_date("created_at"), F.lit(as_of)).cast("int")
-    return joined.select("dao_id", "created_at", age.alias("days_since_created"), *SOCIAL_TOTALS.values())
+    return joined.select("dao_id", "created_at", age.alias("days_since_created"), *SOCIAL_TOTALS.values(), *carry)
 
 
 def fact_social_history(readings: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.functions.dates import days_between, month_start, parse_social_date
+from civitas.functions.dates import month_start
 from civitas.plans import marts
-from civitas.plans.common import latest_social, latest_stats, start, tables
+from civitas.plans.common import start, tables
 
 GOVERNANCE_MEASURES = {"total_followers": "sum_total_followers", "total_proposals": "sum_total_proposals",
                        "voters": "sum_voters", "proposals": "sum_proposals", "followers": "sum_followers"}
@@ -32,37 +32,20 @@ def entity_count(dim: DataFrame) -> DataFrame:
 
 def governance_measures(dim: DataFrame, stats: DataFrame) -> DataFrame:
     """Governance fact rows by their dimension row's network."""
-    fact = _governance_with_network(dim, stats)
+    fact = marts.fact_governance(dim, stats, carry=["network"])
     return fact.groupBy("network").agg(
         F.count(F.lit(1)).alias("row_count"),
         *[F.sum(c).cast("long").alias(out) for c, out in GOVERNANCE_MEASURES.items()])
 
 
-def _governance_with_network(dim: DataFrame, stats: DataFrame) -> DataFrame:
-    """Governance fact rows, each with its dimension row's network."""
-    e = latest_stats(stats, ["followers", "proposals", "voters_1d", "proposals_1d", "followers_1d"]).select(
-        "space_key", F.col("followers").alias("total_followers"), F.col("proposals").alias("total_proposals"),
-        F.col("voters_1d").alias("voters"), F.col("proposals_1d").alias("proposals"),
-        F.col("followers_1d").alias("followers"))
-    return dim.select("dao_id", "network").join(e, F.col("dao_id") == F.col("space_key"), "left")
-
-
 def social_measures(dim: DataFrame, readings: DataFrame, as_of: dt.date = marts.AS_OF_DATE) -> DataFrame:
-    fact = _social_fact_with_network(dim, readings, as_of)
+    """Social fact rows by their dimension row's network."""
+    fact = marts.fact_social(dim, readings, as_of, carry=["network"])
     return fact.groupBy("network").agg(
         F.count(F.lit(1)).alias("row_count"),
         *[F.sum(c).cast("long").alias(out) for c, out in SOCIAL_MEASURES.items()])
 
 
-def _social_fact_with_network(dim: DataFrame, readings: DataFrame, as_of: dt.date) -> DataFrame:
-    """Social fact rows, each with its dimension row's network."""
-    u = latest_social(readings, columns=["created_at", *marts.SOCIAL_TOTALS]).where(F.col("created_at").isNotNull())
-    u = u.select("screen_name", "created_at", *[F.col(s).alias(d) for s, d in marts.SOCIAL_TOTALS.items()])
-    joined = dim.select("dao_id", "twitter", "network").join(u, F.col("twitter") == F.col("screen_name"), "inner")
-    return joined.withColumn("days_since_created",
-                             days_between(parse_social_date("created_at"), F.lit(as_of)).cast("int"))
-
-
 def social_history_measures(history: DataFrame) -> DataFrame:
     return (history.groupBy("screen_name", month_start("scraped_date").alias("period"))
             .agg(F.count(F.lit(1)).alias("reading_count"),
@@ -74,9 +57,9 @@ def across_facts(dim: DataFrame, stats: DataFrame, readings: DataFrame,
     """Governance followers, social followers and summed follower changes
     side by side per network, each fact summed per entity first."""
     entities = dim.where(F.col("dao_id").isNotNull()).select("dao_id", "twitter", "network").distinct()
-    gov = (_governance_with_network(dim, stats).groupBy("dao_id")
+    gov = (marts.fact_governance(dim, stats).groupBy("dao_id")
            .agg(F.sum("total_followers").alias("governance_followers")))
-    soc = (_social_fact_with_network(dim, readings, as_of).groupBy("dao_id")
+    soc = (marts.fact_social(dim, readings, as_of).groupBy("dao_id")
            .agg(F.sum("total_followers").alias("social_followers")))
     hist = (marts.fact_social_history(readings).groupBy("screen_name")
             .agg(F.sum("followers").alias("follower_change")))
