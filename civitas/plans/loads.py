@@ -13,7 +13,8 @@ from civitas.session import new_run_dir
 from civitas.sources.incremental import insert_by_period
 from civitas.sources.snapshots import relayout_by_path_date, write_dated
 from civitas.streaming.incremental_load import message_rows, start_incremental_load
-from civitas.tables import CHAT_MESSAGE_SCHEMA, table_path
+from civitas.tables import (CHAT_MESSAGE_SCHEMA, SOCIAL_READING_SCHEMA, SPACE_PROFILE_SCHEMA, read_declared,
+                            table_path)
 
 LOAD_START = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 LOAD_STOP = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -28,7 +29,8 @@ def write_daily_snapshot(spark: SparkSession, root: str, out: str | None = None,
     The rerun replaces that day only."""
     start(spark)
     path = out or f"{new_run_dir(spark, 'snapshots')}/space_profiles"
-    profiles = tables(spark, root, "space_profiles")[0].withColumn("scraped_date", utc_date("scraped_at"))
+    profiles = read_declared(spark, table_path(root, "space_profiles"), SPACE_PROFILE_SCHEMA)
+    profiles = profiles.withColumn("scraped_date", utc_date("scraped_at"))
     write_dated(profiles, path)
     if rerun_day is None:
         rerun_day = profiles.agg(F.max("scraped_date")).first()[0]
@@ -41,7 +43,8 @@ def migrate_snapshot_layout(spark: SparkSession, root: str, out: str | None = No
     """Social readings of both layouts re-laid by the date in their landed path."""
     start(spark)
     path = out or f"{new_run_dir(spark, 'migration')}/social_readings"
-    moved = relayout_by_path_date(tables(spark, root, "social_readings")[0])
+    readings = read_declared(spark, table_path(root, "social_readings"), SOCIAL_READING_SCHEMA)
+    moved = relayout_by_path_date(readings)
     write_dated(moved, path)
     return spark.read.schema(moved.schema).parquet(path).select(*moved.columns)
 

@@ -7,7 +7,6 @@ outputs below the shared folder the cluster names in ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -69,11 +68,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{shared_dir(spark)}/civitas/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def use_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write below the shared folder."""
-    sc = spark.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isDefined():
-        return
-    sc.setCheckpointDir(os.path.join(shared_dir(spark), "civitas", "rdd-checkpoints"))
