@@ -22,14 +22,20 @@ def latest_non_null_per_key(df: DataFrame, key: str, order_col: str, columns,
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, key: str, set_columns,
-                  insert_values: dict | None = None, update_values: dict | None = None) -> DataFrame:
-    """Merge ``updates`` (at most one row per key) into ``target``.
+                  insert_values: dict | None = None, update_values: dict | None = None,
+                  order: str | None = None) -> DataFrame:
+    """Merge ``updates`` into ``target``.
 
     Known keys get each non-NULL update field set, other fields kept, plus
     ``update_values``; new keys are inserted with ``insert_values`` filling the
     columns updates lack; target rows without an update stay as they are.
+    ``updates`` holds at most one row per key, or, with ``order``, several:
+    they are folded first so each field takes its latest non-NULL value.
     One full outer join on the key.
     """
+    if order is not None:
+        fields = [c for c in updates.columns if c not in (key, order)]
+        updates = latest_non_null_per_key(updates, key, order, fields).drop(order)
     insert_values = insert_values or {}
     update_values = update_values or {}
     t = target.alias("t")

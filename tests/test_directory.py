@@ -55,3 +55,13 @@ def test_merge_rules_on_made_up_documents(spark):
     new = [r for k, r in out.items() if k not in ("a" * 24, "b" * 24)][0]
     assert new["slug"] == "beta" and new["source"] == "snapshot" and new["verified"] is False
     assert new["createdAt"] == new["updatedAt"] == dt.datetime(2025, 1, 1) and len(new["object_id"]) == 24
+
+
+def test_upsert_folds_ordered_updates(spark):
+    from civitas.operators.merge import upsert_by_key
+
+    target = spark.createDataFrame([("k1", "a", "x"), ("k2", "b", "y")], "k string, f string, g string")
+    updates = spark.createDataFrame([("k1", None, "new-g", 1), ("k1", "new-f", None, 2), ("k1", None, None, 3),
+                                     ("k3", "c", None, 1)], "k string, f string, g string, seq int")
+    out = {r["k"]: (r["f"], r["g"]) for r in upsert_by_key(target, updates, "k", ["f", "g"], order="seq").collect()}
+    assert out == {"k1": ("new-f", "new-g"), "k2": ("b", "y"), "k3": ("c", None)}
