@@ -16,7 +16,7 @@ LAZY_JOBS = [
     profiles.distinct_networks, profiles.next_profile_due, profiles.pivot_categories_by_network,
     profiles.profile_flags_as_text, profiles.space_name_slugs, profiles.top_categories,
     profiles.website_hosts_and_paths, profiles.followers_by_name_fanout, profiles.scan_profile_day,
-    social.select_star_except, social.social_account_ages, unions.union_chat_tables,
+    social.select_star_except, social.social_account_ages, social.social_handle_renames, unions.union_chat_tables,
     chat.message_length_histogram, chat.link_hosts_in_messages, chat.link_utm_sources,
     chat.messages_per_channel_author, chat.previous_message_gap, chat.pseudonymize_authors,
     chat.parse_message_times, chat.guild_distance, chat.channel_daily_activity, chat.guild_activity_summary,
