@@ -33,13 +33,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def insert_by_period(spark: SparkSession, source: DataFrame, target_path: str, timestamp_field: str,
-                     start: dt.datetime, stop: dt.datetime, period: str = "week",
+                     start: dt.datetime, stop: dt.datetime | None = None, period: str = "week",
                      transform: Callable[[DataFrame], DataFrame] | None = None,
                      max_periods: int | None = None) -> DataFrame:
     """Load ``source`` into the Parquet dataset at ``target_path`` period by
     period and return the progress log of this run (one row per period with
     rows).  ``max_periods`` stops after that many appends, as an
-    interruption would."""
+    interruption would.  ``stop`` defaults to the current instant."""
+    stop = stop or dt.datetime.now(dt.timezone.utc)
     step = _PERIODS[period]
     transform = transform or (lambda df: df)
     log_path = target_path.rstrip("/") + "_periods"
