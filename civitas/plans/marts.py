@@ -24,7 +24,7 @@ from civitas.functions.urls import rewrite_ipfs_avatar
 from civitas.operators.ordered import counter_deltas
 from civitas.plans.common import (latest_profiles, latest_social, latest_stats, social_reading_date,
                                   start, stats_with_key, tables)
-from civitas.session import shared_dir
+from civitas.session import new_run_dir, shared_dir
 from civitas.sources.versioned import VersionedTable
 
 # Gateway that ipfs:// avatars are rewritten to, and the default threshold.
@@ -48,20 +48,39 @@ SOCIAL_CHANGES = {
 }
 
 
+GOVERNANCE_CURRENT = ["followers", "proposals", "voters_1d", "proposals_1d", "followers_1d"]
+SOCIAL_CURRENT = ["location", "description", "created_at", "profile_image_url", *SOCIAL_TOTALS]
+
+
+def current_stats(stats: DataFrame) -> DataFrame:
+    """Latest statistics reading per space key with the columns the marts use."""
+    return latest_stats(stats, GOVERNANCE_CURRENT)
+
+
+def current_social(readings: DataFrame) -> DataFrame:
+    """Latest social reading per screen name with the columns the marts use."""
+    return latest_social(readings, columns=SOCIAL_CURRENT)
+
+
 def dim_community(stats: DataFrame, profiles: DataFrame, handles: DataFrame, readings: DataFrame,
-                  min_followers: int = MIN_FOLLOWERS, gateway: str = IPFS_GATEWAY) -> DataFrame:
+                  min_followers: int = MIN_FOLLOWERS, gateway: str = IPFS_GATEWAY,
+                  current: DataFrame | None = None, social: DataFrame | None = None) -> DataFrame:
     """The community dimension.
 
     The governance profile wins for handle and location (the social profile
     fills NULLs), the social description replaces an empty ('') about, and
     the social image (without '_normal') wins for the avatar.  Statistics
     without a profile keep a row with a NULL id; rows are distinct.
+    ``current`` / ``social`` may pass precomputed current snapshots.
     """
-    e = latest_stats(stats, ["followers"]).where(F.col("followers") >= min_followers).select("space_key")
+    e = current if current is not None else latest_stats(stats, ["followers"])
+    e = e.where(F.col("followers") >= min_followers).select("space_key")
     p = latest_profiles(profiles, ["name", "symbol", "location", "about", "twitter", "github", "website",
                                    "avatar", "network"]).alias("p")
     h = handles.select(F.col("id").alias("h_id"), F.col("twitter").alias("h_twitter"))
-    u = latest_social(readings, columns=["location", "description", "created_at", "profile_image_url"]).select(
+    u = social if social is not None else latest_social(
+        readings, columns=["location", "description", "created_at", "profile_image_url"])
+    u = u.select(
         F.col("screen_name").alias("u_screen_name"), F.col("location").alias("u_location"),
         F.col("description").alias("u_description"), F.col("created_at").alias("u_created_at"),
         F.col("profile_image_url").alias("u_image"))
@@ -82,10 +101,10 @@ def dim_community(stats: DataFrame, profiles: DataFrame, handles: DataFrame, rea
     ).distinct()
 
 
-def fact_governance(dim: DataFrame, stats: DataFrame, carry=()) -> DataFrame:
+def fact_governance(dim: DataFrame, stats: DataFrame | None, carry=(), current: DataFrame | None = None) -> DataFrame:
     """Current totals and one-day activity for every dimension row; ``carry``
     names dimension columns to keep beside them (metrics group by them)."""
-    e = latest_stats(stats, ["followers", "proposals", "voters_1d", "proposals_1d", "followers_1d"]).select(
+    e = (current if current is not None else current_stats(stats)).select(
         "space_key", F.col("followers").alias("total_followers"),
         F.col("proposals").alias("total_proposals"), F.col("voters_1d").alias("voters"),
         F.col("proposals_1d").alias("proposals"), F.col("followers_1d").alias("followers"))
@@ -106,11 +125,13 @@ def fact_governance_history(dim: DataFrame, stats: DataFrame) -> DataFrame:
                     "voters", "proposals", "followers"))
 
 
-def fact_social(dim: DataFrame, readings: DataFrame, as_of: dt.date = AS_OF_DATE, carry=()) -> DataFrame:
+def fact_social(dim: DataFrame, readings: DataFrame | None, as_of: dt.date = AS_OF_DATE, carry=(),
+                social: DataFrame | None = None) -> DataFrame:
     """Current social totals and account age for dimension rows whose handle
     matches a social profile that has a creation date; ``carry`` names
     dimension columns to keep."""
-    u = latest_social(readings, columns=["created_at", *SOCIAL_TOTALS]).where(F.col("created_at").isNotNull())
+    u = social if social is not None else latest_social(readings, columns=["created_at", *SOCIAL_TOTALS])
+    u = u.where(F.col("created_at").isNotNull())
     u = u.select(F.col("screen_name"), F.col("created_at"),
                  *[F.col(src).alias(dst) for src, dst in SOCIAL_TOTALS.items()])
     joined = dim.select("dao_id", "twitter", *carry).join(u, F.col("twitter") == F.col("screen_name"), "inner")
@@ -192,21 +213,31 @@ def refresh_all_marts(spark: SparkSession, root: str, location: str | None = Non
                       as_of: dt.date = AS_OF_DATE) -> DataFrame:
     """Rebuild the dimension, then the four facts, each as a new version, in
     dependency order; the facts read the dimension version just written.
+
+    The current statistics and social snapshots (one row per space, one per
+    handle) are computed once, written to the shared folder and read by every
+    mart that needs them, so the large reading tables are aggregated once.
     Returns one row per mart: its name, version path and row count."""
     start(spark)
     stats, profiles, handles, readings = _inputs(spark, root)
     base = warehouse(spark, location)
+    staging = new_run_dir(spark, "mart-staging")
+    current_path, social_path = f"{staging}/current_stats", f"{staging}/current_social"
+    current_stats(stats).write.parquet(current_path)
+    current_social(readings).write.parquet(social_path)
+    current, social = spark.read.parquet(current_path), spark.read.parquet(social_path)
 
     def build(name: str, df: DataFrame) -> tuple[str, DataFrame]:
         path = VersionedTable(spark, f"{base}/{name}").write(df)
         return path, spark.read.parquet(path)
 
     built = {}
-    built["dim_community"] = build("dim_community", dim_community(stats, profiles, handles, readings))
+    built["dim_community"] = build("dim_community", dim_community(stats, profiles, handles, readings,
+                                                                  current=current, social=social))
     dim = built["dim_community"][1]
-    built["fact_governance"] = build("fact_governance", fact_governance(dim, stats))
+    built["fact_governance"] = build("fact_governance", fact_governance(dim, None, current=current))
     built["fact_governance_history"] = build("fact_governance_history", fact_governance_history(dim, stats))
-    built["fact_social"] = build("fact_social", fact_social(dim, readings, as_of))
+    built["fact_social"] = build("fact_social", fact_social(dim, None, as_of, social=social))
     built["fact_social_history"] = build("fact_social_history", fact_social_history(readings))
     summary = None
     for name, (path, df) in built.items():

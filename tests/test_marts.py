@@ -39,3 +39,11 @@ def test_refresh_all_marts_writes_every_mart(spark, small_root):
     assert set(out) == {"dim_community", "fact_governance", "fact_governance_history", "fact_social",
                         "fact_social_history"}
     assert out["fact_governance"] == out["dim_community"]
+
+
+def test_refresh_all_marts_matches_single_builds(spark, root):
+    out = {r["mart"]: r["version_path"] for r in marts.refresh_all_marts(spark, root).collect()}
+    con = duck(root)
+    for name, sql in [("dim_community", marts.DIM_COMMUNITY_SQL_FINAL), ("fact_governance", marts.FACT_GOVERNANCE_SQL),
+                      ("fact_social", marts.FACT_SOCIAL_SQL)]:
+        assert_same_rows(spark.read.parquet(out[name]), con, sql)
