@@ -30,17 +30,18 @@ def entity_count(dim: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("entity_count")))
 
 
-def governance_measures(dim: DataFrame, stats: DataFrame) -> DataFrame:
+def governance_measures(dim: DataFrame, stats: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Governance fact rows by their dimension row's network."""
-    fact = marts.fact_governance(dim, stats, carry=["network"])
+    fact = marts.fact_governance(dim, stats, carry=["network"], current=current)
     return fact.groupBy("network").agg(
         F.count(F.lit(1)).alias("row_count"),
         *[F.sum(c).cast("long").alias(out) for c, out in GOVERNANCE_MEASURES.items()])
 
 
-def social_measures(dim: DataFrame, readings: DataFrame, as_of: dt.date = marts.AS_OF_DATE) -> DataFrame:
+def social_measures(dim: DataFrame, readings: DataFrame, as_of: dt.date = marts.AS_OF_DATE,
+                    social: DataFrame | None = None) -> DataFrame:
     """Social fact rows by their dimension row's network."""
-    fact = marts.fact_social(dim, readings, as_of, carry=["network"])
+    fact = marts.fact_social(dim, readings, as_of, carry=["network"], social=social)
     return fact.groupBy("network").agg(
         F.count(F.lit(1)).alias("row_count"),
         *[F.sum(c).cast("long").alias(out) for c, out in SOCIAL_MEASURES.items()])
@@ -53,13 +54,14 @@ def social_history_measures(history: DataFrame) -> DataFrame:
 
 
 def across_facts(dim: DataFrame, stats: DataFrame, readings: DataFrame,
-                 as_of: dt.date = marts.AS_OF_DATE) -> DataFrame:
+                 as_of: dt.date = marts.AS_OF_DATE, current: DataFrame | None = None,
+                 social: DataFrame | None = None) -> DataFrame:
     """Governance followers, social followers and summed follower changes
     side by side per network, each fact summed per entity first."""
     entities = dim.where(F.col("dao_id").isNotNull()).select("dao_id", "twitter", "network").distinct()
-    gov = (marts.fact_governance(dim, stats).groupBy("dao_id")
+    gov = (marts.fact_governance(dim, stats, current=current).groupBy("dao_id")
            .agg(F.sum("total_followers").alias("governance_followers")))
-    soc = (marts.fact_social(dim, readings, as_of).groupBy("dao_id")
+    soc = (marts.fact_social(dim, readings, as_of, social=social).groupBy("dao_id")
            .agg(F.sum("total_followers").alias("social_followers")))
     hist = (marts.fact_social_history(readings).groupBy("screen_name")
             .agg(F.sum("followers").alias("follower_change")))
@@ -88,25 +90,32 @@ def drill_down(dim: DataFrame, network: str = "1", month: dt.date | None = None)
 
 # ---------------------------------------------------------------- jobs
 
-def _dim(spark, root):
-    start(spark)
-    stats, profiles, handles, readings = tables(spark, root, "space_stats", "space_profiles", "space_handles",
-                                                "social_readings")
-    return marts.dim_community(stats, profiles, handles, readings), stats, readings
+class _Star:
+    """The dimension with the current snapshots it was built from, so facts
+    built beside it share those subplans (and their shuffles)."""
+
+    def __init__(self, spark, root):
+        start(spark)
+        self.stats, profiles, handles, self.readings = tables(
+            spark, root, "space_stats", "space_profiles", "space_handles", "social_readings")
+        self.current = marts.current_stats(self.stats)
+        self.social = marts.current_social(self.readings)
+        self.dim = marts.dim_community(self.stats, profiles, handles, self.readings,
+                                       current=self.current, social=self.social)
 
 
 def metric_entity_count(spark: SparkSession, root: str) -> DataFrame:
-    return entity_count(_dim(spark, root)[0])
+    return entity_count(_Star(spark, root).dim)
 
 
 def metric_governance(spark: SparkSession, root: str) -> DataFrame:
-    dim, stats, _ = _dim(spark, root)
-    return governance_measures(dim, stats)
+    star = _Star(spark, root)
+    return governance_measures(star.dim, star.stats, star.current)
 
 
 def metric_social(spark: SparkSession, root: str, as_of: dt.date = marts.AS_OF_DATE) -> DataFrame:
-    dim, _, readings = _dim(spark, root)
-    return social_measures(dim, readings, as_of)
+    star = _Star(spark, root)
+    return social_measures(star.dim, star.readings, as_of, star.social)
 
 
 def metric_social_history(spark: SparkSession, root: str) -> DataFrame:
@@ -115,12 +124,12 @@ def metric_social_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_across_facts(spark: SparkSession, root: str) -> DataFrame:
-    dim, stats, readings = _dim(spark, root)
-    return across_facts(dim, stats, readings)
+    star = _Star(spark, root)
+    return across_facts(star.dim, star.stats, star.readings, current=star.current, social=star.social)
 
 
 def metric_drill_down(spark: SparkSession, root: str, network: str = "1", month: dt.date | None = None) -> DataFrame:
-    return drill_down(_dim(spark, root)[0], network, month)
+    return drill_down(_Star(spark, root).dim, network, month)
 
 
 # ------------------------------------------------- the same rules in DuckDB SQL
