@@ -61,11 +61,18 @@ def union_relations(relations: dict[str, DataFrame], exclude=(), include=(), col
 def relations_by_pattern(spark: SparkSession, table_pattern: str, exclude: str = "",
                          database: str | None = None) -> dict[str, DataFrame]:
     """Catalog tables and views whose names match a case-insensitive LIKE
-    pattern ('%' any text, '_' one character), in name order."""
+    pattern ('%' any text, '_' one character), in name order.  ``database``
+    may itself be a pattern; matches are then named ``database.table``."""
     def like(name: str, pattern: str) -> bool:
         glob = pattern.lower().replace("*", "[*]").replace("?", "[?]").replace("%", "*").replace("_", "?")
         return fnmatch.fnmatchcase(name.lower(), glob)
 
+    if database and any(ch in database for ch in "%_"):
+        # A database pattern: every matching database is searched.
+        out = {}
+        for db in sorted(d.name for d in spark.catalog.listDatabases() if like(d.name, database)):
+            out.update({f"{db}.{n}": df for n, df in relations_by_pattern(spark, table_pattern, exclude, db).items()})
+        return out
     tables = spark.catalog.listTables(database) if database else spark.catalog.listTables()
     names = sorted(t.name for t in tables
                    if like(t.name, table_pattern) and not (exclude and like(t.name, exclude)))

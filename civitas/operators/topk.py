@@ -26,3 +26,13 @@ def top_column_values(df: DataFrame, column: str, max_records: int | None = None
     if value_name:
         ordered = ordered.withColumnRenamed(column, value_name)
     return ordered
+
+
+def top_values_of_table(spark, table: str, column: str, max_records: int | None = None,
+                        default=None, count_name: str = "n") -> DataFrame:
+    """``top_column_values`` of a catalog table; when the table does not
+    exist the result is the ``default`` values (with no counts) instead."""
+    if spark.catalog.tableExists(table):
+        return top_column_values(spark.table(table), column, max_records, count_name)
+    rows = [(v, None) for v in (default or [])]
+    return spark.createDataFrame(rows, f"`{column}` string, `{count_name}` bigint")

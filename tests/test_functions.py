@@ -132,3 +132,10 @@ def test_top_values_ties(spark):
     rows = [("a",)] * 5 + [(v,) for v in "gfedcb"] + [(None,)]
     out = topk.top_column_values(spark.createDataFrame(rows, "v string"), "v", 3).collect()
     assert [r["v"] for r in out] == ["a", None, "b"]
+
+
+def test_top_values_of_missing_table(spark):
+    out = topk.top_values_of_table(spark, "no_such_table_here", "v", 3, default=["fallback"])
+    assert [r["v"] for r in out.collect()] == ["fallback"]
+    spark.createDataFrame([("a",), ("a",), ("b",)], "v string").createOrReplaceTempView("some_values")
+    assert [r["v"] for r in topk.top_values_of_table(spark, "some_values", "v", 1).collect()] == ["a"]
