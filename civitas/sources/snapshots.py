@@ -78,3 +78,16 @@ def relayout_by_path_date(df: DataFrame, path_column: str = "source_file", drop=
     positional column of the old layout; names lose their dots."""
     out = df.drop(*[c for c in drop if c in df.columns]).withColumn(date_column, path_date(path_column))
     return out.toDF(*[c.replace(".", "_") for c in out.columns])
+
+
+def migrate_files(spark: SparkSession, old_root: str, new_root: str, drop=("index",),
+                  date_column: str = "scraped_date") -> DataFrame:
+    """Re-lay every Parquet file below ``old_root`` (both landing layouts,
+    any depth) into ``new_root`` partitioned by the date each file's path
+    spells; one recursive scan, the path read from the file metadata.
+    Returns the new dataset."""
+    files = spark.read.option("recursiveFileLookup", "true").parquet(old_root)
+    with_path = files.withColumn("__path", F.col("_metadata.file_path"))
+    moved = relayout_by_path_date(with_path, "__path", drop, date_column).drop("__path")
+    write_dated(moved, new_root, date_column)
+    return spark.read.schema(moved.schema).parquet(new_root)

@@ -93,3 +93,18 @@ def test_stream_incremental_load_job(spark, small_root):
     from civitas.streaming.incremental_load import message_rows
 
     assert _same(loads.stream_incremental_load(spark, small_root), message_rows(src).select(*loads.STREAMED_COLUMNS))
+
+
+def test_migrate_files_reads_dates_from_paths(spark, tmp_path):
+    from civitas.sources.snapshots import migrate_files
+
+    old = tmp_path / "landed"
+    rows = {"twitter/2022/07/01/twitter_users.parquet": [("a", 1, 0), ("b", 2, 1)],
+            "twitter/users/2023_02_03_twitter_users.parquet": [("a", 1, None)]}
+    for rel, data in rows.items():
+        spark.createDataFrame(data, "screen_name string, user_id long, index long").coalesce(1) \
+            .write.parquet(str(old / rel))
+    out = migrate_files(spark, str(old), str(tmp_path / "relaid"))
+    assert "index" not in out.columns
+    got = sorted((r["screen_name"], r["scraped_date"]) for r in out.collect())
+    assert got == [("a", dt.date(2022, 7, 1)), ("a", dt.date(2023, 2, 3)), ("b", dt.date(2022, 7, 1))]
