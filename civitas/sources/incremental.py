@@ -46,9 +46,12 @@ def insert_by_period(spark: SparkSession, source: DataFrame, target_path: str, t
     log_path = target_path.rstrip("/") + "_periods"
     lo = start
     if _exists(spark, target_path):
-        latest = spark.read.parquet(target_path).agg(F.max(timestamp_field)).first()[0]
-        if latest is not None:
-            lo = max(start, latest.replace(tzinfo=dt.timezone.utc) if latest.tzinfo is None else latest)
+        # Read back as epoch microseconds: a collected timestamp would be
+        # converted to the driver machine's local time.
+        latest_us = spark.read.parquet(target_path).agg(F.max(F.unix_micros(timestamp_field))).first()[0]
+        if latest_us is not None:
+            latest = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest_us)
+            lo = max(start, latest)
     limit = stop - _EDGE
     ts = F.col(timestamp_field)
     eligible = source.where((ts > F.lit(lo)) & (ts < F.lit(limit)))
