@@ -46,6 +46,18 @@ def monthly_last(stats: DataFrame) -> DataFrame:
     return last.select("space_key", "month", last_day("month").alias("month_end"), "followers", "proposals")
 
 
+def monthly_growth(stats: DataFrame) -> DataFrame:
+    """Per space and month: followers at the month's first and last reading
+    and the growth between them (NULL when either count is missing).  Both
+    ends are ``min_by``/``max_by`` aggregations, combined map-side."""
+    s = stats_with_key(stats).withColumn("month", month_start("scraped_date"))
+    ends = s.groupBy("space_key", "month").agg(
+        F.min_by("followers", "reading_at").alias("followers_start"),
+        F.max_by("followers", "reading_at").alias("followers_end"),
+        F.count(F.lit(1)).alias("reading_count"))
+    return ends.withColumn("growth", F.col("followers_end") - F.col("followers_start"))
+
+
 def reading_gaps(stats: DataFrame) -> DataFrame:
     """Days strictly between a key's first and last reading day without a
     reading, each with the length of its run of missing days."""
@@ -172,6 +184,10 @@ def monthly_last_reading(spark: SparkSession, root: str) -> DataFrame:
     return monthly_last(_stats(spark, root))
 
 
+def monthly_follower_growth(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_growth(_stats(spark, root))
+
+
 def reading_gaps_by_space(spark: SparkSession, root: str) -> DataFrame:
     return reading_gaps(_stats(spark, root))
 
@@ -238,6 +254,12 @@ MONTHLY_LAST_SQL = _KEYED + """
 select space_key, date_trunc('month', scraped_date)::date as month, last_day(scraped_date) as month_end, followers, proposals
 from s qualify row_number() over (partition by space_key, date_trunc('month', scraped_date) order by reading_at desc) = 1"""
 
+MONTHLY_GROWTH_SQL = _KEYED + """
+select space_key, date_trunc('month', scraped_date)::date as month,
+  arg_min_null(followers, reading_at) as followers_start, arg_max_null(followers, reading_at) as followers_end,
+  count(*) as reading_count, arg_max_null(followers, reading_at) - arg_min_null(followers, reading_at) as growth
+from s group by all"""
+
 READING_GAPS_SQL = _KEYED + """,
 d as (select distinct space_key, scraped_date as day from s),
 n as (select *, lead(day) over (partition by space_key order by day) as next_day from d)

@@ -7,6 +7,7 @@ CASES = [
     (g.daily_activity_score, g.DAILY_ACTIVITY_SQL),
     (g.flag_latest_reading, g.FLAG_LATEST_SQL),
     (g.monthly_last_reading, g.MONTHLY_LAST_SQL),
+    (g.monthly_follower_growth, g.MONTHLY_GROWTH_SQL),
     (g.reading_gaps_by_space, g.READING_GAPS_SQL),
     (g.reading_span_by_unit, g.READING_SPAN_SQL),
     (g.reading_surrogate_keys, g.READING_KEYS_SQL),

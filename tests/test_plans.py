@@ -9,6 +9,7 @@ from civitas.plans import chat, checks, governance, marts, metrics, profiles, so
 
 LAZY_JOBS = [
     governance.daily_activity_score, governance.flag_latest_reading, governance.monthly_last_reading,
+    governance.monthly_follower_growth,
     governance.reading_gaps_by_space, governance.reading_span_by_unit, governance.reading_surrogate_keys,
     governance.reading_date_spine, governance.space_id_parts, governance.spaces_dropped_between_days,
     governance.spaces_in_stats_and_profiles, governance.top_spaces_by_followers, governance.unpivot_space_counters,
