@@ -139,3 +139,29 @@ def test_top_values_of_missing_table(spark):
     assert [r["v"] for r in out.collect()] == ["fallback"]
     spark.createDataFrame([("a",), ("a",), ("b",)], "v string").createOrReplaceTempView("some_values")
     assert [r["v"] for r in topk.top_values_of_table(spark, "some_values", "v", 1).collect()] == ["a"]
+
+
+def test_more_text_helpers(spark):
+    rows = [("a", "b"), ("a", None), (None, None)]
+    assert one(spark, text.concat_columns("x", "y"), "x string, y string", rows) == ["ab", None, None]
+    assert one(spark, text.text_length("x"), rows=[("héllo",), ("",), (None,)]) == [5, 0, None]
+    assert one(spark, text.text_replace("x", "_normal", ""), rows=[("img_normal.png",), ("plain",)]) == \
+        ["img.png", "plain"]
+    parts = spark.createDataFrame([("a,b,c", ","), ("a.b", "."), ("x|y", "|")], "parts string, d string")
+    assert [r[0] for r in parts.select(text.split_part("parts", F.col("d"), 2)).collect()] == ["b", "b", "y"]
+
+
+def test_date_add_and_trunc(spark):
+    base = dt.datetime(2018, 1, 1, 1, 0)
+    rows = [(base, 1, "day"), (base, 1, "month"), (base, 2, "hour"), (base, 30, "minute"), (base, None, "day")]
+    df = spark.createDataFrame(rows, "t timestamp, n int, part string")
+    got = {}
+    for part in ("day", "month", "hour", "minute"):
+        got[part] = [r[0] for r in df.where(F.col("part") == part).select(dates.date_add(part, F.col("n"), "t")).collect()]
+    assert got["day"] == [dt.datetime(2018, 1, 2, 1, 0), None]
+    assert got["month"] == [dt.datetime(2018, 2, 1, 1, 0)]
+    assert got["hour"] == [dt.datetime(2018, 1, 1, 3, 0)]
+    assert got["minute"] == [dt.datetime(2018, 1, 1, 1, 30)]
+    ts = [(dt.datetime(2018, 1, 5, 12, 34),), (None,)]
+    assert one(spark, dates.date_trunc("day", "t"), "t timestamp", ts) == [dt.datetime(2018, 1, 5), None]
+    assert one(spark, dates.date_trunc("month", "t"), "t timestamp", ts) == [dt.datetime(2018, 1, 1), None]
