@@ -75,6 +75,21 @@ def handles_to_track(directory: DataFrame, base: str = SOCIAL_BASE) -> DataFrame
     return kept.select(F.substring_index(url, base, -1).alias("screen_name")).distinct()
 
 
+def sync_versions(table: VersionedTable, profiles: DataFrame, stats: DataFrame, as_of: dt.datetime = AS_OF,
+                  avatar_hosts=AVATAR_HOSTS, seed: DataFrame | None = None) -> str:
+    """One sync of a directory kept as versions: read the current version
+    (or ``seed`` for the first sync), merge the fresh documents and write
+    the result as the next version, whose path is returned.  The version
+    being read is never written to."""
+    current = table.read()
+    if current is None:
+        if seed is None:
+            raise ValueError(f"{table.path} has no version yet; pass the landed directory as seed")
+        current = seed
+    merged = merge_documents(current, candidate_documents(profiles, stats, avatar_hosts=avatar_hosts), as_of)
+    return table.write(merged)
+
+
 # ---------------------------------------------------------------- jobs
 
 def sync_directory(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, avatar_hosts=AVATAR_HOSTS,

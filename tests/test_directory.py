@@ -65,3 +65,17 @@ def test_upsert_folds_ordered_updates(spark):
                                      ("k3", "c", None, 1)], "k string, f string, g string, seq int")
     out = {r["k"]: (r["f"], r["g"]) for r in upsert_by_key(target, updates, "k", ["f", "g"], order="seq").collect()}
     assert out == {"k1": ("new-f", "new-g"), "k2": ("b", "y"), "k3": ("c", None)}
+
+
+def test_versioned_syncs_read_the_current_version(spark, odd_root, tmp_path):
+    from civitas.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "directory"))
+    profiles, stats = read_table(spark, odd_root, "space_profiles"), read_table(spark, odd_root, "space_stats")
+    first = directory.sync_versions(table, profiles, stats, seed=read_table(spark, odd_root, "directory_entries"))
+    second = directory.sync_versions(table, profiles, stats)
+    assert first != second and table.current_path() == second
+    a, b = spark.read.parquet(first), spark.read.parquet(second)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    with pytest.raises(ValueError):
+        directory.sync_versions(VersionedTable(spark, str(tmp_path / "empty")), profiles, stats)
