@@ -155,48 +155,59 @@ def _messages(spark, root):
 
 
 def message_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Messages by length in twenty equal buckets plus under- and overflow."""
     return length_histogram(_messages(spark, root))
 
 
 def link_hosts_in_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Web hosts that chat messages link to, counted by message."""
     return link_hosts(_messages(spark, root))
 
 
 def link_utm_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign sources of the links in chat messages, counted by message."""
     return link_sources(_messages(spark, root))
 
 
 def messages_per_channel_author(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct messages and landed rows per channel and author."""
     return per_channel_author(_messages(spark, root))
 
 
 def previous_message_gap(spark: SparkSession, root: str) -> DataFrame:
+    """For every message, the previous message in the whole table and the time between them."""
     return previous_messages(_messages(spark, root))
 
 
 def pseudonymize_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Chat messages with author ids replaced by a stable hash."""
     return pseudonymized(_messages(spark, root))
 
 
 def parse_message_times(spark: SparkSession, root: str) -> DataFrame:
+    """Typed send and edit times of every chat message and the edit delay."""
     return message_times(_messages(spark, root))
 
 
 def guild_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Distance from every chat server to the largest one."""
     start(spark)
     return distances_to_hub(tables(spark, root, "chat_guilds")[0])
 
 
 def stamp_query_time(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Every chat server stamped with one run instant."""
     start(spark)
     return stamped(tables(spark, root, "chat_guilds")[0], as_of)
 
 
 def channel_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct messages, authors and bot messages per channel and day."""
     return channel_day_activity(_messages(spark, root))
 
 
 def guild_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Channels, messages, authors and active days of every chat server."""
     start(spark)
     guilds, channels, messages = tables(spark, root, "chat_guilds", "chat_channels", "chat_messages")
     return guild_activity(guilds, channels, messages)

@@ -51,11 +51,13 @@ def check_activity_windows_exclusive(spark: SparkSession, root: str) -> DataFram
 
 
 def check_network_not_deprecated(spark: SparkSession, root: str) -> DataFrame:
+    """Deprecated test networks found in statistics readings, with counts."""
     s = _t(spark, root, "space_stats")[0]
     return q.check_not_accepted_values(s, "network", DEPRECATED_NETWORKS)
 
 
 def check_item_not_constant(spark: SparkSession, root: str) -> DataFrame:
+    """One row when the explore item column holds a single distinct value."""
     return q.check_not_constant(_t(spark, root, "space_stats")[0], "item")
 
 
@@ -77,11 +79,13 @@ def check_daily_runs_sequential(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_followers_not_null_public(spark: SparkSession, root: str) -> DataFrame:
+    """Public spaces' readings that report no followers."""
     s = stats_with_key(_t(spark, root, "space_stats")[0])
     return q.check_not_null_where(s, "followers", where=~F.col("private")).select("space_key", "scraped_at")
 
 
 def check_location_at_least_one(spark: SparkSession, root: str) -> DataFrame:
+    """One row when no profile reading carries a location."""
     return q.check_at_least_one(_t(spark, root, "space_profiles")[0], "location")
 
 
@@ -106,41 +110,50 @@ def check_followers_agree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_about_not_empty(spark: SparkSession, root: str) -> DataFrame:
+    """Profile readings whose description is the empty string."""
     return q.check_not_empty_string(_t(spark, root, "space_profiles")[0], "about").select("id", "scraped_at")
 
 
 def check_network_accepted(spark: SparkSession, root: str) -> DataFrame:
+    """Profile networks outside the supported chain ids, with counts."""
     return q.check_accepted_values(_t(spark, root, "space_profiles")[0], "network", SUPPORTED_NETWORKS)
 
 
 def check_handle_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Space ids counted differently in the handle sheet and the directory."""
     handles, directory = _t(spark, root, "space_handles", "directory_entries")
     return q.check_cardinality_equality(handles, "id", directory, "ensDomain")
 
 
 def check_equal_rowcount(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the handle sheet and the directory, and their difference."""
     handles, directory = _t(spark, root, "space_handles", "directory_entries")
     return q.check_equal_rowcount(handles, directory)
 
 
 def check_fewer_rows_than(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the handle sheet and the directory, failing unless the sheet is smaller."""
     handles, directory = _t(spark, root, "space_handles", "directory_entries")
     return q.check_fewer_rows_than(handles, directory)
 
 
 def check_location_proportion(spark: SparkSession, root: str) -> DataFrame:
+    """The share of social readings with a location, when below three quarters."""
     return q.check_not_null_proportion(_t(spark, root, "social_readings")[0], "location", 0.75, 1.0)
 
 
 def check_social_recency(spark: SparkSession, root: str, as_of: dt.datetime = RECENCY_AS_OF) -> DataFrame:
+    """The newest social reading, when older than three days before the check time."""
     return q.check_recency(_t(spark, root, "social_readings")[0], "scraped_at", "day", 3, as_of)
 
 
 def check_reading_unique_combination(spark: SparkSession, root: str) -> DataFrame:
+    """Handles with more than one social reading for the same stamp."""
     return q.check_unique_combination(_t(spark, root, "social_readings")[0], ["screen_name", "scraped_at"])
 
 
 def check_unedited_message_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Message ids landed more than once without an edit."""
     m = _t(spark, root, "chat_messages")[0]
     return q.check_unique_where(m, "message_id", where=F.col("edited_timestamp").isNull())
 

@@ -104,6 +104,7 @@ def sync_directory(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, a
 
 
 def extract_handles_to_track(spark: SparkSession, root: str, base: str = SOCIAL_BASE) -> DataFrame:
+    """Distinct social handles to fetch next, from the directory's profile URLs."""
     start(spark)
     return handles_to_track(tables(spark, root, "directory_entries")[0], base)
 

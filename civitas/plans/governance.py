@@ -173,55 +173,68 @@ def _stats(spark, root):
 
 
 def daily_activity_score(spark: SparkSession, root: str) -> DataFrame:
+    """One-day activity (voters + proposals + follower change, missing parts as 0) of every statistics reading."""
     return daily_activity(_stats(spark, root))
 
 
 def flag_latest_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Every statistics reading, flagged when it is its space's latest."""
     return latest_flags(_stats(spark, root))
 
 
 def monthly_last_reading(spark: SparkSession, root: str) -> DataFrame:
+    """Each space's last statistics reading of every month, with the month's first and last day."""
     return monthly_last(_stats(spark, root))
 
 
 def monthly_follower_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Followers at each space's first and last reading of every month and the growth between them."""
     return monthly_growth(_stats(spark, root))
 
 
 def reading_gaps_by_space(spark: SparkSession, root: str) -> DataFrame:
+    """Days between a space's first and last reading day without a reading, with each gap's length."""
     return reading_gaps(_stats(spark, root))
 
 
 def reading_span_by_unit(spark: SparkSession, root: str) -> DataFrame:
+    """Year, quarter, month, week, day and hour boundaries between each space's first and last reading."""
     return reading_span(_stats(spark, root))
 
 
 def reading_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """A surrogate key for every statistics reading, hashed from id, index and stamp."""
     return reading_keys(_stats(spark, root))
 
 
 def reading_date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Every calendar day from the first reading day up to, not including, the last."""
     return reading_spine(_stats(spark, root))
 
 
 def space_id_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Name part, suffix and last four characters of every space key."""
     return id_parts(_stats(spark, root))
 
 
 def spaces_dropped_between_days(spark: SparkSession, root: str, day_a=None, day_b=None) -> DataFrame:
+    """Spaces read on one day but not on a later one (default: the last two reading days)."""
     return dropped_between(_stats(spark, root), day_a, day_b)
 
 
 def spaces_in_stats_and_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Space ids known to both the statistics and the profile readings."""
     stats = _stats(spark, root)
     return keys_in_stats_and_profiles(stats, tables(spark, root, "space_profiles")[0])
 
 
 def top_spaces_by_followers(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
+    """The k most-followed spaces by their latest reading, ranked."""
     return top_by_followers(_stats(spark, root), k)
 
 
 def unpivot_space_counters(spark: SparkSession, root: str) -> DataFrame:
+    """The counters of every statistics reading as long (field, value) rows."""
     return counters_long(_stats(spark, root))
 
 

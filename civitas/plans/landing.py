@@ -75,6 +75,7 @@ def land_explore_snapshot(spark: SparkSession, root: str, out: str | None = None
 
 def land_space_pages(spark: SparkSession, root: str, out: str | None = None,
                      day: dt.date | None = None) -> DataFrame:
+    """Land paged profile responses: the first record per space and day."""
     start(spark)
     out = _out(spark, out)
     return _land(spark, space_pages(_payloads(spark, root, day)), f"{out}/spaces", SPACE_COLUMNS)
@@ -82,6 +83,7 @@ def land_space_pages(spark: SparkSession, root: str, out: str | None = None,
 
 def land_social_profiles(spark: SparkSession, root: str, out: str | None = None,
                          day: dt.date | None = None) -> DataFrame:
+    """Land batches of nested social profiles as flat rows."""
     start(spark)
     out = _out(spark, out)
     return _land(spark, pl.social_profile_rows(_payloads(spark, root, day)), f"{out}/users", SOCIAL_COLUMNS)
@@ -103,6 +105,7 @@ def land_chat_payloads(spark: SparkSession, root: str, out: str | None = None,
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the quarantine of landed responses that must not be loaded, with reasons."""
     start(spark)
     return write_quarantine(spark, _payloads(spark, root), _out(spark, out))
 

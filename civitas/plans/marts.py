@@ -189,6 +189,7 @@ def build_fact_governance(spark: SparkSession, root: str, location: str | None =
 
 
 def build_fact_governance_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Rebuild the dimension, then every landed reading of its communities."""
     start(spark)
     dim = _dimension(spark, root, location)
     stats = tables(spark, root, "space_stats")[0]
@@ -197,6 +198,7 @@ def build_fact_governance_history(spark: SparkSession, root: str, location: str
 
 def build_fact_social(spark: SparkSession, root: str, location: str | None = None,
                       as_of: dt.date = AS_OF_DATE) -> DataFrame:
+    """Rebuild the dimension, then current social totals and account age of matched communities."""
     start(spark)
     dim = _dimension(spark, root, location)
     readings = tables(spark, root, "social_readings")[0]
@@ -204,6 +206,7 @@ def build_fact_social(spark: SparkSession, root: str, location: str | None = Non
 
 
 def build_fact_social_history(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Rebuild the social history fact: daily readings per handle with their changes."""
     start(spark)
     readings = tables(spark, root, "social_readings")[0]
     return _write(spark, location, "fact_social_history", fact_social_history(readings))

@@ -105,30 +105,36 @@ class _Star:
 
 
 def metric_entity_count(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension communities by network and month of social account creation."""
     return entity_count(_Star(spark, root).dim)
 
 
 def metric_governance(spark: SparkSession, root: str) -> DataFrame:
+    """Governance fact measures by network."""
     star = _Star(spark, root)
     return governance_measures(star.dim, star.stats, star.current)
 
 
 def metric_social(spark: SparkSession, root: str, as_of: dt.date = marts.AS_OF_DATE) -> DataFrame:
+    """Social fact measures by network."""
     star = _Star(spark, root)
     return social_measures(star.dim, star.readings, as_of, star.social)
 
 
 def metric_social_history(spark: SparkSession, root: str) -> DataFrame:
+    """Readings and summed audience changes per handle and month."""
     start(spark)
     return social_history_measures(marts.fact_social_history(tables(spark, root, "social_readings")[0]))
 
 
 def metric_across_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Governance, social and social-history measures side by side per network."""
     star = _Star(spark, root)
     return across_facts(star.dim, star.stats, star.readings, current=star.current, social=star.social)
 
 
 def metric_drill_down(spark: SparkSession, root: str, network: str = "1", month: dt.date | None = None) -> DataFrame:
+    """The communities behind one cell of the entity count."""
     return drill_down(_Star(spark, root).dim, network, month)
 
 

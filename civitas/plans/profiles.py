@@ -115,14 +115,17 @@ def _profiles(spark, root):
 
 
 def blank_strings_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """Profile readings with every empty string turned into NULL."""
     return blank_strings(_profiles(spark, root))
 
 
 def category_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Raw categories of the current profiles with identifier-safe labels and counts."""
     return category_label_counts(_profiles(spark, root))
 
 
 def distinct_networks(spark: SparkSession, root: str) -> DataFrame:
+    """The set of networks the profile readings use."""
     return networks(_profiles(spark, root))
 
 
@@ -135,35 +138,43 @@ def merge_profile_updates(spark: SparkSession, root: str, location: str | None =
 
 
 def next_profile_due(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """When each space's profile is next due for collection, and whether it is overdue."""
     return profile_due(_profiles(spark, root), as_of)
 
 
 def pivot_categories_by_network(spark: SparkSession, root: str) -> DataFrame:
+    """Current profiles per network, one count column per category."""
     return categories_by_network(_profiles(spark, root))
 
 
 def profile_flags_as_text(spark: SparkSession, root: str) -> DataFrame:
+    """The privacy flag of every profile reading as text."""
     return privacy_text(_profiles(spark, root))
 
 
 def space_name_slugs(spark: SparkSession, root: str) -> DataFrame:
+    """URL slug of each current space name, with how many spaces share it."""
     return name_slugs(_profiles(spark, root))
 
 
 def top_categories(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k most common categories of the current profiles."""
     return common_categories(_profiles(spark, root), k)
 
 
 def website_hosts_and_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Host and path of each current space website."""
     return website_parts(_profiles(spark, root))
 
 
 def followers_by_name_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Current profiles with the followers of every space of the same name."""
     profiles = _profiles(spark, root)
     return followers_by_name(profiles, tables(spark, root, "space_stats")[0])
 
 
 def scan_profile_day(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """The profile readings of one UTC day (default: the latest)."""
     return profile_day(_profiles(spark, root), day).select("id", "name", "twitter", "followersCount", "scraped_at")
 
 

@@ -50,11 +50,13 @@ def select_star_except(spark: SparkSession, root: str) -> DataFrame:
 
 
 def social_account_ages(spark: SparkSession, root: str, as_of: dt.date = AS_OF_DATE) -> DataFrame:
+    """Creation date and age in days of every social account."""
     start(spark)
     return account_ages(tables(spark, root, "social_readings")[0], as_of)
 
 
 def social_handle_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts seen under more than one screen name."""
     start(spark)
     return handle_renames(tables(spark, root, "social_readings")[0])
 
