@@ -21,7 +21,7 @@ from civitas.session import new_run_dir
 from civitas.sources import payloads as pl
 from civitas.sources.snapshots import write_dated
 from civitas.sources.versioned import VersionedTable
-from civitas.tables import API_PAYLOAD_SCHEMA, read_table
+from civitas.tables import API_PAYLOAD_SCHEMA, read_table, table_path
 
 EXPLORE_COLUMNS = ["id", "name", "avatar", "private", "categories", *pl.EXPLORE_COUNTERS, "scraped_at", "scraped_date"]
 SPACE_COLUMNS = [f.name for f in pl.SPACE_RECORD_SCHEMA.fields] + ["scraped_date"]
@@ -48,8 +48,8 @@ def space_pages(payloads: DataFrame) -> DataFrame:
     return first.select(*SPACE_COLUMNS)
 
 
-def _land(spark, rows: DataFrame, path: str, columns) -> DataFrame:
-    write_dated(rows.select(*columns), path)
+def _land(spark, rows: DataFrame, path: str, columns, root: str) -> DataFrame:
+    write_dated(rows.select(*columns), path, reading=(table_path(root, "api_payloads"),))
     return spark.read.schema(rows.select(*columns).schema).parquet(path).select(*columns)
 
 
@@ -70,7 +70,7 @@ def land_explore_snapshot(spark: SparkSession, root: str, out: str | None = None
     p = _payloads(spark, root, day)
     if quarantine:
         write_quarantine(spark, p.where(F.col("endpoint") == "explore"), out)
-    return _land(spark, pl.explore_rows(p), f"{out}/explore", EXPLORE_COLUMNS)
+    return _land(spark, pl.explore_rows(p), f"{out}/explore", EXPLORE_COLUMNS, root)
 
 
 def land_space_pages(spark: SparkSession, root: str, out: str | None = None,
@@ -78,7 +78,7 @@ def land_space_pages(spark: SparkSession, root: str, out: str | None = None,
     """Land paged profile responses: the first record per space and day."""
     start(spark)
     out = _out(spark, out)
-    return _land(spark, space_pages(_payloads(spark, root, day)), f"{out}/spaces", SPACE_COLUMNS)
+    return _land(spark, space_pages(_payloads(spark, root, day)), f"{out}/spaces", SPACE_COLUMNS, root)
 
 
 def land_social_profiles(spark: SparkSession, root: str, out: str | None = None,
@@ -86,7 +86,7 @@ def land_social_profiles(spark: SparkSession, root: str, out: str | None = None,
     """Land batches of nested social profiles as flat rows."""
     start(spark)
     out = _out(spark, out)
-    return _land(spark, pl.social_profile_rows(_payloads(spark, root, day)), f"{out}/users", SOCIAL_COLUMNS)
+    return _land(spark, pl.social_profile_rows(_payloads(spark, root, day)), f"{out}/users", SOCIAL_COLUMNS, root)
 
 
 def land_chat_payloads(spark: SparkSession, root: str, out: str | None = None,
@@ -98,9 +98,9 @@ def land_chat_payloads(spark: SparkSession, root: str, out: str | None = None,
     p = _payloads(spark, root, day)
     for name, schema in (("guild", pl.GUILD_RECORD_SCHEMA), ("channel", pl.CHANNEL_RECORD_SCHEMA)):
         objs = pl.object_rows(p, name, schema).withColumn("scraped_date", utc_date("fetched_at"))
-        write_dated(objs, f"{out}/{name}s")
+        write_dated(objs, f"{out}/{name}s", reading=(table_path(root, "api_payloads"),))
     msgs = pl.chat_message_rows(p).withColumn("scraped_date", utc_date("fetched_at"))
-    write_dated(msgs, f"{out}/messages")
+    write_dated(msgs, f"{out}/messages", reading=(table_path(root, "api_payloads"),))
     return spark.read.schema(msgs.schema).parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
 
 

@@ -31,11 +31,12 @@ def write_daily_snapshot(spark: SparkSession, root: str, out: str | None = None,
     path = out or f"{new_run_dir(spark, 'snapshots')}/space_profiles"
     profiles = read_declared(spark, table_path(root, "space_profiles"), SPACE_PROFILE_SCHEMA)
     profiles = profiles.withColumn("scraped_date", utc_date("scraped_at"))
-    write_dated(profiles, path)
+    source = (table_path(root, "space_profiles"),)
+    write_dated(profiles, path, reading=source)
     if rerun_day is None:
         rerun_day = profiles.agg(F.max("scraped_date")).first()[0]
     if rerun_day is not None:
-        write_dated(profiles.where(F.col("scraped_date") == F.lit(rerun_day)), path)
+        write_dated(profiles.where(F.col("scraped_date") == F.lit(rerun_day)), path, reading=source)
     return spark.read.schema(profiles.schema).parquet(path).select(*profiles.columns)
 
 
@@ -45,7 +46,7 @@ def migrate_snapshot_layout(spark: SparkSession, root: str, out: str | None = No
     path = out or f"{new_run_dir(spark, 'migration')}/social_readings"
     readings = read_declared(spark, table_path(root, "social_readings"), SOCIAL_READING_SCHEMA)
     moved = relayout_by_path_date(readings)
-    write_dated(moved, path)
+    write_dated(moved, path, reading=(table_path(root, "social_readings"),))
     return spark.read.schema(moved.schema).parquet(path).select(*moved.columns)
 
 

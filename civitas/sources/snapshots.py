@@ -15,21 +15,22 @@ from pyspark.sql import functions as F
 from civitas.functions.dates import path_date
 
 
-def _reads_from(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/") + "/"
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return False
-    return any(f.split("://", 1)[-1].lstrip("/").startswith(target.split("://", 1)[-1].lstrip("/")) for f in files)
+def _under(path: str, root: str) -> bool:
+    strip = lambda p: p.split("://", 1)[-1].rstrip("/") + "/"
+    return strip(path).startswith(strip(root)) or strip(root).startswith(strip(path))
 
 
-def write_dated(df: DataFrame, path: str, date_column: str = "scraped_date") -> str:
+def write_dated(df: DataFrame, path: str, date_column: str = "scraped_date", reading=()) -> str:
     """Write ``df`` under ``path`` partitioned by ``date_column``; each date
-    present replaces its partition, other dates are untouched.  Refuses to
-    write into a dataset ``df`` itself reads."""
-    if _reads_from(df, path):
-        raise ValueError(f"refusing to overwrite {path}: the rows being written are read from it")
+    present replaces its partition, other dates are untouched.
+
+    ``reading`` names the folders ``df`` is read from; writing into or above
+    one of them is refused, so a dataset is never rewritten while it is the
+    input (checked on the declared roots, without listing their files).
+    """
+    clash = [r for r in reading if _under(path, r)]
+    if clash:
+        raise ValueError(f"refusing to write {path}: the rows being written are read from {clash}")
     # Cluster rows by date before writing so each date gets few files;
     # adaptive execution splits a date that is too large for one task.
     clustered = df.hint("rebalance", date_column)
@@ -89,5 +90,5 @@ def migrate_files(spark: SparkSession, old_root: str, new_root: str, drop=("inde
     files = spark.read.option("recursiveFileLookup", "true").parquet(old_root)
     with_path = files.withColumn("__path", F.col("_metadata.file_path"))
     moved = relayout_by_path_date(with_path, "__path", drop, date_column).drop("__path")
-    write_dated(moved, new_root, date_column)
+    write_dated(moved, new_root, date_column, reading=(old_root,))
     return spark.read.schema(moved.schema).parquet(new_root)

@@ -1,6 +1,7 @@
 import datetime as dt
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from civitas.plans import loads
@@ -108,3 +109,17 @@ def test_migrate_files_reads_dates_from_paths(spark, tmp_path):
     assert "index" not in out.columns
     got = sorted((r["screen_name"], r["scraped_date"]) for r in out.collect())
     assert got == [("a", dt.date(2022, 7, 1)), ("a", dt.date(2023, 2, 3)), ("b", dt.date(2022, 7, 1))]
+
+
+def test_dated_write_refuses_its_own_input(spark, tmp_path):
+    from civitas.sources.snapshots import write_dated
+
+    src = str(tmp_path / "src")
+    spark.createDataFrame([(1, dt.date(2024, 1, 1))], "v int, scraped_date date").write.parquet(src)
+    df = spark.read.parquet(src)
+    with pytest.raises(ValueError, match="refusing"):
+        write_dated(df, src, reading=(src,))
+    with pytest.raises(ValueError, match="refusing"):
+        write_dated(df, src + "/inner", reading=(src,))
+    write_dated(df, str(tmp_path / "out"), reading=(src,))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 1
