@@ -48,8 +48,8 @@ def space_pages(payloads: DataFrame) -> DataFrame:
     return first.select(*SPACE_COLUMNS)
 
 
-def _land(spark, rows: DataFrame, path: str, columns, root: str) -> DataFrame:
-    write_dated(rows.select(*columns), path, reading=(table_path(root, "api_payloads"),))
+def _land(spark, rows: DataFrame, path: str, columns, reading) -> DataFrame:
+    write_dated(rows.select(*columns), path, reading=reading)
     return spark.read.schema(rows.select(*columns).schema).parquet(path).select(*columns)
 
 
@@ -61,32 +61,50 @@ def write_quarantine(spark: SparkSession, payloads: DataFrame, out: str) -> Data
     return VersionedTable(spark, f"{out}/quarantine").replace(pl.quarantine_reasons(payloads))
 
 
+def land_explore(spark: SparkSession, payloads: DataFrame, out: str, reading=()) -> DataFrame:
+    return _land(spark, pl.explore_rows(payloads), f"{out}/explore", EXPLORE_COLUMNS, reading)
+
+
+def land_spaces(spark: SparkSession, payloads: DataFrame, out: str, reading=()) -> DataFrame:
+    return _land(spark, space_pages(payloads), f"{out}/spaces", SPACE_COLUMNS, reading)
+
+
+def land_users(spark: SparkSession, payloads: DataFrame, out: str, reading=()) -> DataFrame:
+    return _land(spark, pl.social_profile_rows(payloads), f"{out}/users", SOCIAL_COLUMNS, reading)
+
+
+def land_chat(spark: SparkSession, payloads: DataFrame, out: str, reading=()) -> DataFrame:
+    for name, schema in (("guild", pl.GUILD_RECORD_SCHEMA), ("channel", pl.CHANNEL_RECORD_SCHEMA)):
+        objs = pl.object_rows(payloads, name, schema).withColumn("scraped_date", utc_date("fetched_at"))
+        write_dated(objs, f"{out}/{name}s", reading=reading)
+    msgs = pl.chat_message_rows(payloads).withColumn("scraped_date", utc_date("fetched_at"))
+    write_dated(msgs, f"{out}/messages", reading=reading)
+    return spark.read.schema(msgs.schema).parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
+
+
 def land_explore_snapshot(spark: SparkSession, root: str, out: str | None = None,
-                          day: dt.date | None = None, quarantine: bool = True) -> DataFrame:
-    """Land explore responses; unusable ones are set aside in the quarantine
-    (unless the caller writes the quarantine for all endpoints itself)."""
+                          day: dt.date | None = None) -> DataFrame:
+    """Land explore responses as typed statistics rows; unusable explore
+    responses are set aside in the quarantine."""
     start(spark)
     out = _out(spark, out)
     p = _payloads(spark, root, day)
-    if quarantine:
-        write_quarantine(spark, p.where(F.col("endpoint") == "explore"), out)
-    return _land(spark, pl.explore_rows(p), f"{out}/explore", EXPLORE_COLUMNS, root)
+    write_quarantine(spark, p.where(F.col("endpoint") == "explore"), out)
+    return land_explore(spark, p, out, (table_path(root, "api_payloads"),))
 
 
 def land_space_pages(spark: SparkSession, root: str, out: str | None = None,
                      day: dt.date | None = None) -> DataFrame:
     """Land paged profile responses: the first record per space and day."""
     start(spark)
-    out = _out(spark, out)
-    return _land(spark, space_pages(_payloads(spark, root, day)), f"{out}/spaces", SPACE_COLUMNS, root)
+    return land_spaces(spark, _payloads(spark, root, day), _out(spark, out), (table_path(root, "api_payloads"),))
 
 
 def land_social_profiles(spark: SparkSession, root: str, out: str | None = None,
                          day: dt.date | None = None) -> DataFrame:
     """Land batches of nested social profiles as flat rows."""
     start(spark)
-    out = _out(spark, out)
-    return _land(spark, pl.social_profile_rows(_payloads(spark, root, day)), f"{out}/users", SOCIAL_COLUMNS, root)
+    return land_users(spark, _payloads(spark, root, day), _out(spark, out), (table_path(root, "api_payloads"),))
 
 
 def land_chat_payloads(spark: SparkSession, root: str, out: str | None = None,
@@ -94,14 +112,7 @@ def land_chat_payloads(spark: SparkSession, root: str, out: str | None = None,
     """Messages one row per message per page; server and channel objects
     land as side tables beside them."""
     start(spark)
-    out = _out(spark, out)
-    p = _payloads(spark, root, day)
-    for name, schema in (("guild", pl.GUILD_RECORD_SCHEMA), ("channel", pl.CHANNEL_RECORD_SCHEMA)):
-        objs = pl.object_rows(p, name, schema).withColumn("scraped_date", utc_date("fetched_at"))
-        write_dated(objs, f"{out}/{name}s", reading=(table_path(root, "api_payloads"),))
-    msgs = pl.chat_message_rows(p).withColumn("scraped_date", utc_date("fetched_at"))
-    write_dated(msgs, f"{out}/messages", reading=(table_path(root, "api_payloads"),))
-    return spark.read.schema(msgs.schema).parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
+    return land_chat(spark, _payloads(spark, root, day), _out(spark, out), (table_path(root, "api_payloads"),))
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -110,26 +121,39 @@ def quarantine_bad_payloads(spark: SparkSession, root: str, out: str | None = No
     return write_quarantine(spark, _payloads(spark, root), _out(spark, out))
 
 
+def stage_payloads(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
+    """Parse every body once and keep it as a Variant, partitioned by
+    endpoint, so the landings that follow read only their endpoint and never
+    parse a body again."""
+    write_dated(pl.parsed(payloads).drop("body"), path, "endpoint")
+    return spark.read.parquet(path)
+
+
 def daily_collection_run(spark: SparkSession, root: str, day: dt.date | None = None,
                          out: str | None = None) -> DataFrame:
     """Land every endpoint's payloads (one day, or all days when ``day`` is
-    None), write the quarantine, and report rows landed per dataset and day."""
+    None), write the quarantine, and report rows landed per dataset and day.
+
+    The payloads are read and parsed once into a staging table partitioned
+    by endpoint; every landing and the quarantine read from it."""
     start(spark)
     out = _out(spark, out)
-    p = _payloads(spark, root, day)
+    staged = stage_payloads(spark, _payloads(spark, root, day), f"{out}/_staged_payloads")
     landed = {
-        "explore": land_explore_snapshot(spark, root, out, day, quarantine=False),
-        "spaces": land_space_pages(spark, root, out, day),
-        "users": land_social_profiles(spark, root, out, day),
+        "explore": land_explore(spark, staged, out),
+        "spaces": land_spaces(spark, staged, out),
+        "users": land_users(spark, staged, out),
     }
-    msgs = land_chat_payloads(spark, root, out, day)
-    quarantine = write_quarantine(spark, p, out)
-    parts = [df.groupBy("scraped_date").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("dataset"), "scraped_date", "rows")
-             for n, df in landed.items()]
-    parts.append(msgs.groupBy(utc_date("fetched_at").alias("scraped_date")).agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit("messages").alias("dataset"), "scraped_date", "rows"))
-    parts.append(quarantine.groupBy(utc_date("fetched_at").alias("scraped_date")).agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit("quarantine").alias("dataset"), "scraped_date", "rows"))
+    msgs = land_chat(spark, staged, out)
+    quarantine = write_quarantine(spark, staged, out)
+
+    def per_day(name: str, df: DataFrame, day_col) -> DataFrame:
+        return (df.groupBy(day_col.alias("scraped_date")).agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("dataset"), "scraped_date", "rows"))
+
+    parts = [per_day(n, df, F.col("scraped_date")) for n, df in landed.items()]
+    parts.append(per_day("messages", msgs, utc_date("fetched_at")))
+    parts.append(per_day("quarantine", quarantine, utc_date("fetched_at")))
     summary = parts[0]
     for part in parts[1:]:
         summary = summary.unionByName(part)

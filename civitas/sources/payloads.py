@@ -67,7 +67,10 @@ def _path(parts) -> str:
 
 
 def parsed(payloads: DataFrame) -> DataFrame:
-    """Payloads with ``doc``: the body as a Variant, NULL when it is not JSON."""
+    """Payloads with ``doc``: the body as a Variant, NULL when it is not JSON.
+    Payloads that already carry ``doc`` (a staged parse) are kept as they are."""
+    if "doc" in payloads.columns:
+        return payloads
     return payloads.withColumn("doc", F.try_parse_json("body"))
 
 

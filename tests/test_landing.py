@@ -195,3 +195,14 @@ def test_rerunning_a_day_replaces_it(spark, tmp_path, odd_root):
 def test_collection_run_reports_every_dataset(spark, small_root):
     out = landing.daily_collection_run(spark, small_root)
     assert {r["dataset"] for r in out.collect()} >= {"explore", "spaces", "users", "messages"}
+
+
+def test_collection_run_lands_what_the_single_jobs_land(spark, odd_root, tmp_path):
+    out = str(tmp_path / "run")
+    summary = {(r["dataset"], r["scraped_date"]): r["rows"] for r in
+               landing.daily_collection_run(spark, odd_root, out=out).collect()}
+    single = landing.land_explore_snapshot(spark, odd_root, out=str(tmp_path / "single"))
+    per_day = {r[0]: r[1] for r in single.groupBy("scraped_date").count().collect()}
+    assert {d: n for (ds, d), n in summary.items() if ds == "explore"} == per_day
+    staged = spark.read.parquet(out + "/_staged_payloads")
+    assert "body" not in staged.columns and dict(staged.dtypes)["doc"] == "variant"
