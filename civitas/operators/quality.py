@@ -65,9 +65,11 @@ def check_cardinality_equality(a: DataFrame, column_a, b: DataFrame, column_b) -
 
 
 def _row_counts(a: DataFrame, b: DataFrame) -> DataFrame:
-    ta = a.agg(F.count(F.lit(1)).alias("count_a"))
-    tb = b.agg(F.count(F.lit(1)).alias("count_b"))
-    return ta.crossJoin(tb)  # two one-row totals side by side
+    """Both row counts in one row, from one aggregation over tagged rows."""
+    tagged = (a.select(F.lit(1).alias("__a"), F.lit(0).alias("__b"))
+              .unionByName(b.select(F.lit(0).alias("__a"), F.lit(1).alias("__b"))))
+    return tagged.agg(F.coalesce(F.sum("__a"), F.lit(0)).cast("long").alias("count_a"),
+                      F.coalesce(F.sum("__b"), F.lit(0)).cast("long").alias("count_b"))
 
 
 def check_equal_rowcount(a: DataFrame, b: DataFrame) -> DataFrame:

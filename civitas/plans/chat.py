@@ -96,13 +96,16 @@ def stand_in_coordinates(guilds: DataFrame) -> DataFrame:
 def distances_to_hub(guilds: DataFrame) -> DataFrame:
     """Distance from every server to the largest one (ties: smallest id)."""
     g = stand_in_coordinates(guilds)
-    hub = g.agg(F.max_by(F.struct(F.col("lat").alias("hub_lat"), F.col("lon").alias("hub_lon")),
-                         F.struct(F.col("approximate_member_count"), -F.col("guild_id"))).alias("hub"))
-    hub = hub.select("hub.*")
-    joined = g.crossJoin(F.broadcast(hub))  # one hub row
-    return joined.select("guild_id", "lat", "lon",
-                         haversine_distance("lat", "lon", "hub_lat", "hub_lon", "mi").alias("distance_mi"),
-                         haversine_distance("lat", "lon", "hub_lat", "hub_lon", "km").alias("distance_km"))
+    hub = g.agg(F.max_by(F.struct("lat", "lon"),
+                         F.struct(F.col("approximate_member_count"), -F.col("guild_id"))).alias("hub")).first()[0]
+    if hub is None:
+        return g.select("guild_id", "lat", "lon", F.lit(None).cast("double").alias("distance_mi"),
+                        F.lit(None).cast("double").alias("distance_km"))
+    # The hub is two numbers; they enter the plan as literals.
+    hub_lat, hub_lon = F.lit(hub["lat"]), F.lit(hub["lon"])
+    return g.select("guild_id", "lat", "lon",
+                    haversine_distance("lat", "lon", hub_lat, hub_lon, "mi").alias("distance_mi"),
+                    haversine_distance("lat", "lon", hub_lat, hub_lon, "km").alias("distance_km"))
 
 
 def stamped(guilds: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:

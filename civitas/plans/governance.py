@@ -106,21 +106,21 @@ def dropped_between(stats: DataFrame, day_a=None, day_b=None) -> DataFrame:
     """Keys read on ``day_a`` but not on ``day_b`` (defaults: the second-latest
     and latest reading days).
 
-    The table is reduced once to distinct (key, day) pairs; the two days come
-    from that reduction and each key's presence on them is one aggregation.
+    The table is reduced once to distinct (key, day) pairs.  The two default
+    days are the top two of the distinct days (a top-2, so only two dates
+    reach the driver); each key's presence on them is one aggregation.
     """
     pairs = stats_with_key(stats).select("space_key", F.col("scraped_date").alias("day")).distinct()
-    days = pairs.select("day").distinct()
-    latest = days.agg(F.max("day").alias("b"))
-    second = days.join(latest, F.col("day") < F.col("b")).agg(F.max("day").alias("a"))
-    bounds = latest.crossJoin(second)  # one row: the two reading days
-    if day_b is not None:
-        bounds = bounds.withColumn("b", F.lit(day_b).cast("date"))
-    if day_a is not None:
-        bounds = bounds.withColumn("a", F.lit(day_a).cast("date"))
-    on_days = pairs.join(F.broadcast(bounds), (F.col("day") == F.col("a")) | (F.col("day") == F.col("b")))
-    seen = on_days.groupBy("space_key").agg(F.max(F.col("day") == F.col("a")).alias("on_a"),
-                                            F.max(F.col("day") == F.col("b")).alias("on_b"))
+    if day_a is None or day_b is None:
+        top = [r[0] for r in pairs.select("day").distinct().orderBy(F.col("day").desc()).limit(2).collect()]
+        latest, second = (top + [None, None])[:2]
+        day_b = day_b if day_b is not None else latest
+        day_a = day_a if day_a is not None else second
+    if day_a is None or day_b is None:
+        return pairs.select("space_key").where(F.lit(False))
+    a, b = F.lit(day_a).cast("date"), F.lit(day_b).cast("date")
+    seen = pairs.where(F.col("day").isin(a, b)).groupBy("space_key").agg(
+        F.max(F.col("day") == a).alias("on_a"), F.max(F.col("day") == b).alias("on_b"))
     return seen.where(F.col("on_a") & ~F.col("on_b")).select("space_key")
 
 
