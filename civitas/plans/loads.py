@@ -77,3 +77,21 @@ def stream_incremental_load(spark: SparkSession, root: str, out: str | None = No
     if q.exception():
         raise q.exception()
     return spark.read.parquet(f"{base}/messages").select(*STREAMED_COLUMNS)
+
+
+# ------------------------------------------------- the same rules in DuckDB SQL
+
+_PATH_DATE = """strptime(regexp_replace(regexp_extract(source_file, '[0-9]{4}[/_][0-9]{2}[/_][0-9]{2}'), '[/_]', '-', 'g'),
+  '%Y-%m-%d')::date"""
+
+LOADS_SQL = {
+    "insert_by_period_load": """select screen_name, user_id, followers_count, friends_count, listed_count, favourites_count,
+        statuses_count, scraped_at, source_file from social_readings
+        where scraped_at > timestamptz '2023-01-01 00:00:00+00'
+          and scraped_at < timestamptz '2025-01-01 00:00:00+00' - interval 1 millisecond""",
+    "migrate_snapshot_layout": "select * exclude (\"index\"), " + _PATH_DATE + " as scraped_date from social_readings",
+    "write_daily_snapshot": """select *, cast(timezone('UTC', scraped_at) as date) as scraped_date from space_profiles""",
+    "stream_incremental_load": """select message_id, channel_id, author.id as author_id, content,
+        try_cast(timestamp as timestamptz) as sent_at, cast(timezone('UTC', try_cast(timestamp as timestamptz)) as date) as sent_date,
+        fetched_at from chat_messages""",
+}

@@ -219,4 +219,6 @@ PROFILE_SQL = {
         select id, name, slug, count(*) over (partition by slug) as slug_count from s""",
     "scan_profile_day": """select id, name, twitter, followersCount, scraped_at from space_profiles
         where cast(timezone('UTC', scraped_at) as date) = (select max(cast(timezone('UTC', scraped_at) as date)) from space_profiles)""",
+    "merge_profile_updates": """select id, arg_max(name, scraped_at) as name, arg_max(symbol, scraped_at) as symbol, arg_max(about, scraped_at) as about, arg_max(location, scraped_at) as location, arg_max(avatar, scraped_at) as avatar, arg_max(network, scraped_at) as network, arg_max(github, scraped_at) as github, arg_max(twitter, scraped_at) as twitter, arg_max(website, scraped_at) as website, arg_max(members, scraped_at) as members, arg_max(followersCount, scraped_at) as followersCount, arg_max(proposalsCount, scraped_at) as proposalsCount, arg_max(private, scraped_at) as private,
+        max(scraped_at) as scraped_at from space_profiles group by id""",
 }

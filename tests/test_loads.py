@@ -123,3 +123,10 @@ def test_dated_write_refuses_its_own_input(spark, tmp_path):
         write_dated(df, src + "/inner", reading=(src,))
     write_dated(df, str(tmp_path / "out"), reading=(src,))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
+@pytest.mark.parametrize("name", sorted(loads.LOADS_SQL))
+def test_load_matches_duckdb_sql(spark, odd_root, name):
+    from tests.oracle import assert_same_rows, duck
+
+    assert_same_rows(getattr(loads, name)(spark, odd_root), duck(odd_root), loads.LOADS_SQL[name])
