@@ -45,4 +45,35 @@ UNION_SQL = {
         union all
         select 'chat_channels', guild_id, name, null, null, null, null, null, null, null, channel_id, type, topic,
           position, parent_id, nsfw, rate_limit_per_user from chat_channels""",
+    "union_space_tables_by_prefix": """
+        select 'space_handles' as source_relation, "id", "twitter", null::varchar as "name", null::varchar as
+          "symbol", null::varchar as "about", null::varchar as "location", null::varchar as "avatar",
+          null::varchar as "network", null::varchar as "email", null::varchar as "domain", null::varchar as
+          "github", null::varchar as "website", null::varchar as "skin", null::varchar as "terms",
+          null::varchar[] as "categories", null::varchar[] as "admins", null::varchar[] as "members",
+          null::bigint as "followersCount", null::bigint as "proposalsCount", null::boolean as "private",
+          null::timestamptz as "scraped_at", null::varchar as "index", null::varchar as "item", null::bigint
+          as "networks", null::bigint as "strategies", null::bigint as "skins", null::bigint as "plugins",
+          null::bigint as "validations", null::bigint as "proposals", null::bigint as "followers",
+          null::bigint as "activeProposals", null::bigint as "followers_1d", null::bigint as "voters_1d",
+          null::bigint as "proposals_1d", null::varchar as "source_file" from space_handles
+        union all
+        select 'space_profiles' as source_relation, "id", "twitter", "name", "symbol", "about", "location",
+          "avatar", "network", "email", "domain", "github", "website", "skin", "terms", "categories",
+          "admins", "members", "followersCount", "proposalsCount", "private", "scraped_at", null::varchar as
+          "index", null::varchar as "item", null::bigint as "networks", null::bigint as "strategies",
+          null::bigint as "skins", null::bigint as "plugins", null::bigint as "validations", null::bigint as
+          "proposals", null::bigint as "followers", null::bigint as "activeProposals", null::bigint as
+          "followers_1d", null::bigint as "voters_1d", null::bigint as "proposals_1d", null::varchar as
+          "source_file" from space_profiles
+        union all
+        select 'space_stats' as source_relation, "id", null::varchar as "twitter", "name", null::varchar as
+          "symbol", null::varchar as "about", null::varchar as "location", "avatar", network::varchar as
+          "network", null::varchar as "email", null::varchar as "domain", null::varchar as "github",
+          null::varchar as "website", null::varchar as "skin", "terms", "categories", null::varchar[] as
+          "admins", null::varchar[] as "members", null::bigint as "followersCount", null::bigint as
+          "proposalsCount", "private", case when regexp_matches(scraped_at, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$')
+          then scraped_at::timestamptz else (scraped_at || 'Z')::timestamptz end as "scraped_at", "index",
+          "item", "networks", "strategies", "skins", "plugins", "validations", "proposals", "followers",
+          "activeProposals", "followers_1d", "voters_1d", "proposals_1d", "source_file" from space_stats""",
 }
