@@ -109,7 +109,39 @@ def extract_handles_to_track(spark: SparkSession, root: str, base: str = SOCIAL_
     return handles_to_track(tables(spark, root, "directory_entries")[0], base)
 
 
+_HOST = """split_part(split_part(replace(replace(replace(p.avatar, 'android-app://', ''), 'http://', ''),
+  'https://', ''), '/', 1), '?', 1)"""
+
+SYNC_DIRECTORY_SQL = """
+with s as (select *, coalesce(id, "index") as space_key,
+    case when regexp_matches(scraped_at, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$') then scraped_at::timestamptz
+         else (scraped_at || 'Z')::timestamptz end as reading_at from space_stats),
+e as (select * from s qualify row_number() over (partition by space_key order by reading_at desc) = 1),
+p as (select * from space_profiles qualify row_number() over (partition by id order by scraped_at desc) = 1),
+c as (select p.id as ensDomain, p.name, p.about, p.symbol,
+    'https://social.example/' || p.twitter as twitterProfileUrl, p.website as websiteUrl,
+    case when p.avatar like 'ipfs://%' then 'https://ipfs.example/ipfs/' || substr(p.avatar, 8)
+         when (p.avatar like 'http://%' or p.avatar like 'https://%') and """ + _HOST + """ in ('pbs.twimg.example')
+         then p.avatar end as avatarUrl,
+    'https://code.example/' || p.github as githubProfileUrl, 'https://vote.example/#/' || p.id as snapshotProfileUrl,
+    coalesce(nullif(regexp_replace(regexp_replace(strip_accents(lower(p.name)), '[^a-z0-9]+', '-', 'g'),
+      '^-+|-+$', '', 'g'), ''), p.id) as slug, e.followers
+  from p join e on e.space_key = p.id where e.followers >= 100),
+b as (select * from c qualify row_number() over (partition by slug order by followers desc, ensDomain) = 1)
+select coalesce(d.object_id, substr(md5('directory:' || b.slug), 1, 24)) as object_id, coalesce(d.slug, b.slug) as slug,
+  coalesce(b.ensDomain, d.ensDomain) as ensDomain, coalesce(b.name, d.name) as name, coalesce(b.about, d.about) as about,
+  coalesce(b.symbol, d.symbol) as symbol, coalesce(b.twitterProfileUrl, d.twitterProfileUrl) as twitterProfileUrl,
+  coalesce(b.websiteUrl, d.websiteUrl) as websiteUrl, coalesce(b.avatarUrl, d.avatarUrl) as avatarUrl,
+  coalesce(b.githubProfileUrl, d.githubProfileUrl) as githubProfileUrl,
+  coalesce(b.snapshotProfileUrl, d.snapshotProfileUrl) as snapshotProfileUrl,
+  coalesce(d.createdAt, timestamptz '2025-01-01 00:00:00+00') as createdAt,
+  case when b.slug is not null then timestamptz '2025-01-01 00:00:00+00' else d.updatedAt end as updatedAt,
+  coalesce(d.verified, false) as verified, coalesce(d.source, 'snapshot') as source
+from directory_entries d full outer join b on b.slug = d.slug
+"""
+
 DIRECTORY_SQL = {
+    "sync_directory": SYNC_DIRECTORY_SQL,
     "extract_handles_to_track": """select distinct
           case when strpos(twitterProfileUrl, 'https://social.example/') > 0
                then regexp_extract(twitterProfileUrl, '.*https://social\\.example/(.*)$', 1)

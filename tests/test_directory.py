@@ -79,3 +79,9 @@ def test_versioned_syncs_read_the_current_version(spark, odd_root, tmp_path):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     with pytest.raises(ValueError):
         directory.sync_versions(VersionedTable(spark, str(tmp_path / "empty")), profiles, stats)
+
+
+@pytest.mark.parametrize("scale", ["root", "odd_root"])
+def test_sync_matches_duckdb_sql(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    assert_same_rows(directory.sync_directory(spark, root), duck(root), directory.SYNC_DIRECTORY_SQL)
