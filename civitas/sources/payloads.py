@@ -218,3 +218,24 @@ def ingest_json_array(payloads: DataFrame, path: str, schema: T.StructType, body
     recs = payloads.select(*keep, F.posexplode(F.try_variant_get(F.try_parse_json(body), path,
                                                                  "array<variant>")).alias(position, "__rec"))
     return recs.select(*keep, position, *extract_fields(F.col("__rec"), schema))
+
+
+# ------------------------------------------------- the same rule in DuckDB SQL
+
+QUARANTINE_SQL = """
+with p as (select *, json_valid(body) as ok from api_payloads),
+r as (select payload_id, body, unnest(json_keys(body, '$.spaces')) as k from p
+      where endpoint = 'explore' and status_code = 200 and ok),
+v as (select payload_id, json_type(body, '$.spaces."' || k || '".' || f) as t,
+        json_extract_string(body, '$.spaces."' || k || '".' || f) as txt
+      from r, (values ('network'), ('networks'), ('strategies'), ('skins'), ('plugins'), ('validations'),
+        ('proposals'), ('followers'), ('activeProposals'), ('followers_1d'), ('voters_1d'), ('proposals_1d')) c(f)),
+bad as (select distinct payload_id from v
+        where t is not null and t not in ('NULL', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
+          and not (t = 'VARCHAR' and regexp_full_match(txt, '-?[0-9]+')))
+select payload_id, endpoint, fetched_at, reason from (
+  select payload_id, endpoint, fetched_at,
+    case when status_code <> 200 then 'status' when not ok then 'invalid_json'
+         when payload_id in (select payload_id from bad) then 'bad_counter' end as reason from p)
+where reason is not null
+"""

@@ -206,3 +206,12 @@ def test_collection_run_lands_what_the_single_jobs_land(spark, odd_root, tmp_pat
     assert {d: n for (ds, d), n in summary.items() if ds == "explore"} == per_day
     staged = spark.read.parquet(out + "/_staged_payloads")
     assert "body" not in staged.columns and dict(staged.dtypes)["doc"] == "variant"
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_matches_duckdb_sql(spark, scale):
+    from civitas.sources.payloads import QUARANTINE_SQL
+    from tests.oracle import assert_same_rows, duck
+
+    root = _root(scale)
+    assert_same_rows(landing.quarantine_bad_payloads(spark, root), duck(root), QUARANTINE_SQL)
