@@ -222,9 +222,9 @@ def ingest_json_array(payloads: DataFrame, path: str, schema: T.StructType, body
 
 # ------------------------------------------------- the same rule in DuckDB SQL
 
-QUARANTINE_SQL = """
+_CHECKED_PAYLOADS = """
 with p as (select *, json_valid(body) as ok from api_payloads),
-r as (select payload_id, body, unnest(json_keys(body, '$.spaces')) as k from p
+r as (select payload_id, fetched_at, body, unnest(json_keys(body, '$.spaces')) as k from p
       where endpoint = 'explore' and status_code = 200 and ok),
 v as (select payload_id, json_type(body, '$.spaces."' || k || '".' || f) as t,
         json_extract_string(body, '$.spaces."' || k || '".' || f) as txt
@@ -233,9 +233,22 @@ v as (select payload_id, json_type(body, '$.spaces."' || k || '".' || f) as t,
 bad as (select distinct payload_id from v
         where t is not null and t not in ('NULL', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')
           and not (t = 'VARCHAR' and regexp_full_match(txt, '-?[0-9]+')))
+"""
+
+QUARANTINE_SQL = _CHECKED_PAYLOADS + """
 select payload_id, endpoint, fetched_at, reason from (
   select payload_id, endpoint, fetched_at,
     case when status_code <> 200 then 'status' when not ok then 'invalid_json'
          when payload_id in (select payload_id from bad) then 'bad_counter' end as reason from p)
 where reason is not null
 """
+
+EXPLORE_ROWS_SQL = _CHECKED_PAYLOADS + """, e as (select *, '$.spaces."' || k || '"' as rec from r
+  where payload_id not in (select payload_id from bad))
+select k as id, json_extract_string(body, rec || '.name') as name, json_extract_string(body, rec || '.avatar') as avatar,
+  coalesce(json_extract_string(body, rec || '.private') = 'true', false) as private,
+  json_extract(body, rec || '.categories')::varchar[] as categories,
+""" + ",\n".join(f"  try_cast(json_extract_string(body, rec || '.{c}') as bigint) as \"{c}\"" for c in EXPLORE_COUNTERS) + """,
+  fetched_at as scraped_at, cast(timezone('UTC', fetched_at) as date) as scraped_date
+from e
+"""

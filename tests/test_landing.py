@@ -215,3 +215,12 @@ def test_quarantine_matches_duckdb_sql(spark, scale):
 
     root = _root(scale)
     assert_same_rows(landing.quarantine_bad_payloads(spark, root), duck(root), QUARANTINE_SQL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_explore_matches_duckdb_sql(spark, scale):
+    from civitas.sources.payloads import EXPLORE_ROWS_SQL
+    from tests.oracle import assert_same_rows, duck
+
+    root = _root(scale)
+    assert_same_rows(landing.land_explore_snapshot(spark, root), duck(root), EXPLORE_ROWS_SQL)
