@@ -252,3 +252,19 @@ select k as id, json_extract_string(body, rec || '.name') as name, json_extract_
   fetched_at as scraped_at, cast(timezone('UTC', fetched_at) as date) as scraped_date
 from e
 """
+
+_TEXT_FIELDS = ["screen_name", "name", "location", "description", "created_at", "profile_image_url"]
+_COUNT_FIELDS = ["followers_count", "friends_count", "listed_count", "favourites_count", "statuses_count"]
+
+SOCIAL_PROFILE_ROWS_SQL = """
+with p as (select payload_id, fetched_at, body from api_payloads
+           where endpoint = 'users' and status_code = 200 and json_valid(body) and json_type(body) = 'ARRAY'),
+e as (select payload_id, fetched_at, unnest(json_extract(body, '$[*]')) as u from p)
+select payload_id, try_cast(json_extract_string(u, '$.id') as bigint) as id,
+""" + ",\n".join(f"  json_extract_string(u, '$.{c}') as {c}" for c in _TEXT_FIELDS) + ",\n" + ",\n".join(
+    f"  try_cast(json_extract_string(u, '$.{c}') as bigint) as {c}" for c in _COUNT_FIELDS) + """,
+  json_extract_string(u, '$.status.created_at') as status_created_at,
+  json_extract_string(u, '$.status.text') as status_text,
+  fetched_at as scraped_at, cast(timezone('UTC', fetched_at) as date) as scraped_date
+from e
+"""

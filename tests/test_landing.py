@@ -224,3 +224,12 @@ def test_explore_matches_duckdb_sql(spark, scale):
 
     root = _root(scale)
     assert_same_rows(landing.land_explore_snapshot(spark, root), duck(root), EXPLORE_ROWS_SQL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_social_profiles_match_duckdb_sql(spark, scale):
+    from civitas.sources.payloads import SOCIAL_PROFILE_ROWS_SQL
+    from tests.oracle import assert_same_rows, duck
+
+    root = _root(scale)
+    assert_same_rows(landing.land_social_profiles(spark, root), duck(root), SOCIAL_PROFILE_ROWS_SQL)
