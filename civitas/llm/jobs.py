@@ -7,11 +7,14 @@ one row per document or per query and rank.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm import secrets, tokens
+from civitas.llm import mixing, near_duplicates, secrets, tokens, toxicity
+from civitas.llm.labels import labelled_sample
+from civitas.llm.lineage import cut
 from civitas.tables import read_table
 
 
@@ -42,7 +45,66 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes they decode to."""
+    return tokens_of(spark, read_table(spark, folder, "documents")).drop("token_ids")
+
+
+def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Token ids of ``docs`` with their count and digests."""
     coder = tokens.BytePairCoder(spark, rank_file())
-    ids = read_table(spark, folder, "documents").select("doc_id", coder.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), tokens.ids_digest("ids").alias("ids_sha256"),
-                      F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    ids = docs.select("doc_id", coder.encode(F.col("text")).alias("token_ids"))
+    return ids.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                      tokens.ids_digest("token_ids").alias("ids_sha256"),
+                      F.sha2(coder.decode(F.col("token_ids")), 256).alias("decoded_sha256"), "token_ids")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of every document, and the smallest document that its near duplicates lead to."""
+    found = near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))
+
+
+# Of four parts of the documents, the labels of this one are never learned.
+HELD_OUT_PART = 2
+
+
+def _part(doc_id: Column) -> Column:
+    return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -> toxicity.ChainModel:
+    """Trained on labelled documents outside the held-out part."""
+    labels = read_table(spark, folder, "labels").where(_part(F.col("doc_id")) != HELD_OUT_PART)
+    return toxicity.fit(labelled_sample(docs, labels, "toxic", toxicity.TRAINING_ROWS))
+
+
+TOXIC_FROM = 0.3
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is toxic, and the words that make it so."""
+    docs = read_table(spark, folder, "documents")
+    scored = docs.select("doc_id", toxicity.score(F.col("text"), toxicity_model(spark, docs, folder)).alias("found"))
+    return scored.select("doc_id", (_part(F.col("doc_id")) == HELD_OUT_PART).alias("held_out"), "found.score",
+                         (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"), "found.spans")
+
+
+# Target weights in tokens of the documents labelled good (1) and poor (0).
+QUALITY_WEIGHTS = {1: 0.9, 0: 0.1}
+
+
+def quality_rates(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[Column, Callable[[Column], Column]]:
+    """What is measured of each of ``docs``, and the rate of use that follows from it and meets the weights."""
+    labelled = labelled_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), "quality",
+                               mixing.TRAINING_ROWS)
+    measured = mixing.fit_domains(labelled, list(QUALITY_WEIGHTS)).measure(F.col("text"))
+    steps = mixing.fit_rates(cut(docs.select(measured.alias("m")).select("m.*")), list(QUALITY_WEIGHTS.values()))
+    return measured, lambda m: mixing.rate(m["chances"], steps)
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use every document so that good and poor ones get their weights."""
+    docs = read_table(spark, folder, "documents")
+    measured, rate = quality_rates(spark, docs, folder)
+    return docs.select("doc_id", measured.alias("m")).select(
+        "doc_id", F.col("m.words").cast("long").alias("n_words"), F.col("m.chances")[0].alias("good"), rate(F.col("m")).alias("rate"))

@@ -194,3 +194,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     merged = linked.join(smallest, "component").select("fingerprint", "least")
     groups = groups.join(merged, "fingerprint", "left").select("fingerprint", F.coalesce("least", "first").alias("component"))
     return prints.join(groups, "fingerprint").select("id", "fingerprint", "component")
+
+
+def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+               shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """The row with the smallest id of every group of near duplicates, with all its columns.
+
+    Of rows that repeat that id, one stays.  Rows with a NULL id can't be told
+    apart, so they all stay.
+    """
+    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
+    kept = cut(found.where("id = component").groupBy("id").count())
+    row_id = F.col(f"`{id_col}`")
+    unnamed = docs.where(row_id.isNull())
+    once, again = (docs.join(kept.where(kind), row_id == kept["id"], "left_semi") for kind in ("count = 1", "count > 1"))
+    result = once.unionByName(unnamed)
+    return result if kept.where("count > 1").isEmpty() else result.unionByName(again.dropDuplicates([id_col]))
