@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm import mixing, near_duplicates, secrets, tokens, toxicity
+from civitas.llm import mixing, near_duplicates, personal_data, secrets, tokens, toxicity
 from civitas.llm.labels import labelled_sample
 from civitas.llm.lineage import cut
 from civitas.tables import read_table
@@ -28,8 +28,8 @@ def _spans_text(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
-def _count_of(kind: str) -> Column:
-    return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+def _count_of(kind: str, spans: str = "found") -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +108,13 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     measured, rate = quality_rates(spark, docs, folder)
     return docs.select("doc_id", measured.alias("m")).select(
         "doc_id", F.col("m.words").cast("long").alias("n_words"), F.col("m.chances")[0].alias("good"), rate(F.col("m")).alias("rate"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of the fixed formats, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    added = F.transform("found", lambda s: F.struct(F.lit(personal_data.CONTEXT_KIND).alias("kind"), s["start"], s["end"]))
+    return found.select(
+        F.col("id").alias("doc_id"), *(_count_of(kind, "known").alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(_spans_text(F.col("known")), 256).alias("base_sha256"),
+        F.concat_ws(",", *(F.when(F.size(s) > 0, _spans_text(s)) for s in (F.col("known"), added))).alias("spans"))
