@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm import mixing, near_duplicates, personal_data, secrets, tokens, toxicity
+from civitas.llm import language_models, mixing, near_duplicates, neighbours, personal_data, secrets, tokens, topk_search, toxicity
 from civitas.llm.labels import labelled_sample
 from civitas.llm.lineage import cut
 from civitas.tables import read_table
@@ -118,3 +118,45 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), *(_count_of(kind, "known").alias(f"n_{kind}") for kind in personal_data.KINDS),
         F.sha2(_spans_text(F.col("known")), 256).alias("base_sha256"),
         F.concat_ws(",", *(F.when(F.size(s) > 0, _spans_text(s)) for s in (F.col("known"), added))).alias("spans"))
+
+
+def _vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """``(id, vector)`` of the embeddings that can be searched; of rows that repeat an id, one counts."""
+    rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return rows.where(F.col("id").isNotNull() & topk_search.usable(F.col("vector"))).groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 vectors with the highest whole-number inner product, for every 50th vector."""
+    vectors = cut(_vectors(spark, folder).select("id", topk_search.whole_numbers(F.col("vector")).alias("vector")))
+    return topk_search.nearest(vectors, vectors.where("id % 50 = 0"), 5)
+
+
+def document_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document reads like those labelled good than like the whole corpus."""
+    docs = read_table(spark, folder, "documents")
+    good = labelled_sample(docs, read_table(spark, folder, "labels"), "quality", mixing.TRAINING_ROWS).where("label = 1")
+    good = cut(good)
+    target, background = (language_models.BigramModel.of(texts.select("text")) for texts in (good, docs))
+    counted = F.broadcast(good.select(F.col("id").alias("doc_id"), F.lit(True).alias("counted")))  # as few as the sample
+    scored = docs.select("doc_id", "text").join(counted, "doc_id", "left").select(
+        "doc_id", language_models.score(F.col("text"), F.coalesce("counted", F.lit(False)), target, background).alias("m"))
+    return scored.select("doc_id", "m.*", (F.col("m.target_loss") - F.col("m.background_loss")).alias("score"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """About the 20 nearest vectors by inner product, for every 20th vector."""
+    k = 20
+    vectors = _vectors(spark, folder).where(F.exists("vector", lambda x: x != 0))
+    # Copies share a node; only the smallest k + 1 ids of each can be among anyone's k nearest.
+    nodes = cut(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.slice(F.array_sort(F.collect_list("id")), 1, k + 1).alias("copies")))
+    home = cut(vectors.where("id % 20 = 0").join(nodes.select("vector", F.col("id").alias("node")), "vector"))
+    points = nodes.select("id", "vector")
+    asked = home.select(F.col("node").alias("id"), "vector").distinct()
+    found = neighbours.greedy_search(neighbours.neighbour_graph(points), points, asked, k)
+    own = asked.select(F.col("id").alias("query_id"), "id", F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")).alias("score"))
+    hits = found.union(own).join(nodes.select("id", "copies"), "id").select(F.col("query_id").alias("node"), "score", F.explode("copies").alias("vec_id"))
+    hits = home.select(F.col("id").alias("query_id"), "node").join(hits, "node").where("vec_id != query_id")
+    best = hits.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("less"), "vec_id"))), 1, k).alias("best"))
+    return best.select("query_id", F.posexplode("best").alias("place", "b")).select(
+        "query_id", (F.col("place") + 1).alias("rank"), "b.vec_id", (-F.col("b.less")).alias("score"))
