@@ -4,7 +4,7 @@ Which domain a document belongs to is a matter of degree.  A naive Bayes model
 of word endings, counted on labelled documents, gives every document its
 probabilities.  Least squares then finds how often each document should be
 used, never less than zero times, so that the expected tokens of every domain
-meet their targets.  Everything runs as column expressions and aggregations.
+meet their targets as closely as they can.  Everything runs as column expressions and aggregations.
 """
 
 from __future__ import annotations
@@ -79,24 +79,25 @@ def fit_domains(labelled: DataFrame, domains: list) -> DomainModel:
                        {d: [math.log(n / sum(ns)) for n in ns] for d, ns in found.items()})
 
 
-def fit_rates(measured: DataFrame, weights: list[float], keep_all: bool = True) -> list[list[float]]:
+def fit_rates(measured: DataFrame, weights: list[float], least: float = 1.0) -> list[list[float]]:
     """Steps of projected gradient descent that lead to the rates; see :func:`rate`.
 
     ``measured`` has one row of ``(words, chances)`` a document.  Each step needs
-    one sum for every domain.  With ``keep_all`` the total is the smallest for
-    which no domain shrinks, so scarce domains are repeated instead of others
-    being dropped; otherwise the total stays as it is.
+    one sum for every domain.  No document is used less than ``least`` times.
+    With 1 or more the total is the smallest for which no domain shrinks, so
+    scarce domains are repeated instead of others being dropped; with less, 0
+    for instance, the total stays as it is.
     """
     domains = range(len(weights))
 
     def expected(steps: list[list[float]]) -> list[float]:
-        use = rate(F.col("chances"), steps) * F.col("words")
+        use = rate(F.col("chances"), steps, least) * F.col("words")
         sums = measured.agg(*(F.sum(use * F.col("chances")[k]).alias(f"d{k}") for k in domains)).first()
         return [s or 0.0 for s in sums]
 
     present = expected([])
     shares = [w / sum(weights) for w in weights]
-    total = max([p / s for p, s in zip(present, shares) if s > 0], default=0.0) if keep_all else sum(present)
+    total = max([p / s for p, s in zip(present, shares) if s > 0], default=0.0) if least >= 1 else sum(present)
     targets, steps, reached = [total * s for s in shares], [], present
     while len(steps) < MOST_STEPS and any(abs(r - t) > CLOSE_ENOUGH * max(t, 1.0) for r, t in zip(reached, targets)):
         steps.append([(r - t) / p if p else 0.0 for r, t, p in zip(reached, targets, present)])
@@ -104,11 +105,11 @@ def fit_rates(measured: DataFrame, weights: list[float], keep_all: bool = True)
     return steps
 
 
-def rate(chances: Column, steps: list[list[float]]) -> Column:
-    """How often to use a document: from 1, each step moves it by its domains' excess, and never below 0."""
+def rate(chances: Column, steps: list[list[float]], least: float = 1.0) -> Column:
+    """How often to use a document: from 1, each step moves it by its domains' excess, never below ``least``."""
     found = F.lit(1.0)
     for step in steps:
-        found = F.greatest(F.lit(0.0), found - sum((chances[k] * g for k, g in enumerate(step)), F.lit(0.0)))
+        found = F.greatest(F.lit(least), found - sum((chances[k] * g for k, g in enumerate(step)), F.lit(0.0)))
     return found
 
 
