@@ -23,6 +23,20 @@ def rank_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+# Texts differ widely in length, so few of them go to a Python worker at once.
+BATCH_ROWS = 500
+
+
+def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, after setting the session to small batches for Python workers."""
+    bound_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
+def bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
 def _spans_text(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
@@ -35,7 +49,7 @@ def _count_of(kind: str, spans: str = "found") -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts and a digest of the base kinds, and all spans."""
     base = [rule.kind for rule in secrets.BASE_RULES]
-    found = read_table(spark, folder, "documents").select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
+    found = documents(spark, folder).select("doc_id", secrets.find_secrets(F.col("text")).alias("found"))
     return found.select(
         "doc_id",
         *(_count_of(kind).alias(f"n_{kind}") for kind in base),
@@ -45,7 +59,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the bytes they decode to."""
-    return tokens_of(spark, read_table(spark, folder, "documents")).drop("token_ids")
+    return tokens_of(spark, documents(spark, folder)).drop("token_ids")
 
 
 def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -59,7 +73,7 @@ def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of every document, and the smallest document that its near duplicates lead to."""
-    found = near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+    found = near_duplicates.near_duplicates(documents(spark, folder))
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
 
@@ -83,7 +97,7 @@ TOXIC_FROM = 0.3
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that a document is toxic, and the words that make it so."""
-    docs = read_table(spark, folder, "documents")
+    docs = documents(spark, folder)
     scored = docs.select("doc_id", toxicity.score(F.col("text"), toxicity_model(spark, docs, folder)).alias("found"))
     return scored.select("doc_id", (_part(F.col("doc_id")) == HELD_OUT_PART).alias("held_out"), "found.score",
                          (F.col("found.score") >= TOXIC_FROM).cast("int").alias("predicted"), "found.spans")
@@ -95,7 +109,7 @@ QUALITY_WEIGHTS = {1: 0.9, 0: 0.1}
 
 def quality_rates(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[Column, Callable[[Column], Column]]:
     """What is measured of each of ``docs``, and the rate of use that follows from it and meets the weights."""
-    labelled = labelled_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), "quality",
+    labelled = labelled_sample(documents(spark, folder), read_table(spark, folder, "labels"), "quality",
                                mixing.TRAINING_ROWS)
     measured = mixing.fit_domains(labelled, list(QUALITY_WEIGHTS)).measure(F.col("text"))
     steps = mixing.fit_rates(cut(docs.select(measured.alias("m")).select("m.*")), list(QUALITY_WEIGHTS.values()))
@@ -104,7 +118,7 @@ def quality_rates(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[Co
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use every document so that good and poor ones get their weights."""
-    docs = read_table(spark, folder, "documents")
+    docs = documents(spark, folder)
     measured, rate = quality_rates(spark, docs, folder)
     return docs.select("doc_id", measured.alias("m")).select(
         "doc_id", F.col("m.words").cast("long").alias("n_words"), F.col("m.chances")[0].alias("good"), rate(F.col("m")).alias("rate"))
@@ -112,7 +126,7 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts and a digest of the fixed formats, and all spans."""
-    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    found = personal_data.find_personal_data(documents(spark, folder))
     added = F.transform("found", lambda s: F.struct(F.lit(personal_data.CONTEXT_KIND).alias("kind"), s["start"], s["end"]))
     return found.select(
         F.col("id").alias("doc_id"), *(_count_of(kind, "known").alias(f"n_{kind}") for kind in personal_data.KINDS),
@@ -134,7 +148,7 @@ def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled good than like the whole corpus."""
-    docs = read_table(spark, folder, "documents")
+    docs = documents(spark, folder)
     good = labelled_sample(docs, read_table(spark, folder, "labels"), "quality", mixing.TRAINING_ROWS).where("label = 1")
     good = cut(good)
     target, background = (language_models.BigramModel.of(texts.select("text")) for texts in (good, docs))
