@@ -18,17 +18,19 @@ from civitas.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model doesn't reject; those without text stay."""
-    model = jobs.toxicity_model(spark, read_table(spark, folder, "documents"), folder)
+    model = jobs.toxicity_model(spark, jobs.documents(spark, folder), folder)
     return docs.where(toxicity.score(F.col("text"), model)["score"] < jobs.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest ``doc_id``."""
+    jobs.bound_batches(spark)
     return near_duplicates.keep_first(docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with a mask in place of every secret; ``n_chars`` follows the text."""
+    jobs.bound_batches(spark)
     clean = secrets.redact_secrets(F.col("text"))
     hidden = docs.withColumn("text", clean)
     return hidden.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else hidden
@@ -42,6 +44,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the bytes they decode to."""
+    jobs.bound_batches(spark)
     return jobs.tokens_of(spark, docs)
 
 
