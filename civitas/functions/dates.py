@@ -30,6 +30,15 @@ def parse_utc_instant(text) -> Column:
     return F.try_to_timestamp(F.when(zoned, t).otherwise(F.concat(t, F.lit("Z"))))
 
 
+def parse_full_instant(text, zone_needed: bool = False) -> Column:
+    """ISO 8601 text with a date and a time of day to an instant; anything
+    less gives NULL, and so does a missing offset if ``zone_needed``."""
+    t = col(text)
+    full = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?"
+            r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)" + ("$" if zone_needed else "?$"))
+    return F.try_to_timestamp(F.when(t.rlike(full), t))
+
+
 def leading_date(text) -> Column:
     """The date spelled by the first ten characters of a text."""
     return F.substring(col(text), 1, 10).try_cast("date")

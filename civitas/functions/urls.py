@@ -38,7 +38,9 @@ def url_path(c) -> Column:
 
 def url_parameter(c, name: str) -> Column:
     """Text after the first ``name=`` up to the next '&'; empty or absent gives NULL."""
-    after = F.split_part(col(c), F.lit(f"{name}="), F.lit(2))
+    text, key = col(c), f"{name}="
+    at = F.nullif(F.locate(key, text), F.lit(0))
+    after = F.substring(text, at + len(key), F.length(text))
     return F.nullif(F.split_part(after, F.lit("&"), F.lit(1)), F.lit(""))
 
 

@@ -75,7 +75,7 @@ def relations_by_pattern(spark: SparkSession, table_pattern: str, exclude: str =
         return out
     tables = spark.catalog.listTables(database) if database else spark.catalog.listTables()
     names = sorted(t.name for t in tables
-                   if like(t.name, table_pattern) and not (exclude and like(t.name, exclude)))
+                   if not (database and t.isTemporary) and like(t.name, table_pattern) and not (exclude and like(t.name, exclude)))
     return {n: spark.table(n if not database else f"{database}.{n}") for n in names}
 
 

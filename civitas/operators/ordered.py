@@ -31,11 +31,11 @@ def next_in_key(df: DataFrame, keys, order_cols, column: str, out: str) -> DataF
 
 
 def previous_in_global_order(df: DataFrame, value: str, out: str, num_buckets: int | None = None,
-                             relative_error: float = 0.001, descending: bool = False) -> DataFrame:
+                             relative_error: float = 0.001, descending: bool = False, ties=()) -> DataFrame:
     """Add ``out``: the value of the preceding row when the whole table is
     ordered by ``value`` (ascending, or descending, which yields the next
     value); NULL for the first row.  Rows with a NULL value are dropped: they
-    have no place in the order.
+    have no place in the order.  Equal values are ordered by ``ties``.
 
     A window with no partition would sort every row in one task.  Instead the
     value range is cut at approximate quantiles into ``num_buckets`` ranges of
@@ -71,7 +71,7 @@ def previous_in_global_order(df: DataFrame, value: str, out: str, num_buckets: i
                               handleInvalid="keep").transform(rows)
     sort_key = F.col(value).desc() if descending else F.col(value).asc()
     in_bucket = bucketed.withColumn(
-        "__prev", F.lag(F.col(value)).over(Window.partitionBy("__bucket").orderBy(sort_key)))
+        "__prev", F.lag(F.col(value)).over(Window.partitionBy("__bucket").orderBy(sort_key, *ties)))
     # One row per non-empty bucket: at most num_buckets rows, safe to broadcast.
     edge = F.min(value) if descending else F.max(value)
     summary = bucketed.groupBy("__bucket").agg(edge.alias("__edge"))

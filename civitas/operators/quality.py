@@ -119,7 +119,11 @@ def check_mutually_exclusive_ranges(df: DataFrame, lower: str, upper: str, parti
         ranged = next_in_key(df, keys, order, lower, "next_lower_bound")
         last = F.col("next_lower_bound").isNull()
     else:
-        ranged = previous_in_global_order(df, lower, "next_lower_bound", descending=True)
+        ranged = previous_in_global_order(df, lower, "next_lower_bound", descending=True,
+                                          ties=[F.col(upper).desc()] if tie_break else [])
+        # Ranges without a lower bound have no place in the order, but they fail.
+        unplaced = df.where(F.col(lower).isNull())
+        ranged = ranged.unionByName(unplaced.withColumn("next_lower_bound", F.col(lower)))
         last = F.col("next_lower_bound").isNull()
     ok_range = (F.col(lower) <= F.col(upper)) if zero_length_range_allowed else (F.col(lower) < F.col(upper))
     ok_next = {"allowed": F.col(upper) <= F.col("next_lower_bound"),

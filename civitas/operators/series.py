@@ -20,6 +20,12 @@ _STEP = {"day": dt.timedelta(days=1), "hour": dt.timedelta(hours=1),
          "week": dt.timedelta(weeks=1)}
 
 
+def _instant(day: dt.date) -> dt.datetime:
+    """A date's midnight, or the instant itself, in UTC unless it has a zone."""
+    at = day if isinstance(day, dt.datetime) else dt.datetime.combine(day, dt.time())
+    return at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+
+
 def date_spine(spark: SparkSession, datepart: str, start_date: dt.date, end_date: dt.date) -> DataFrame:
     """``date_<part>`` = start + i parts for every i with the result before
     ``end_date`` (end excluded), generated in parallel with ``range``."""
@@ -32,16 +38,18 @@ def date_spine(spark: SparkSession, datepart: str, start_date: dt.date, end_date
         out = ids.select(F.add_months(F.lit(start_date), (F.col("id") * months).cast("int")).alias(name))
     else:
         step = _STEP[part]
-        n = int((dt.datetime.combine(end_date, dt.time()) - dt.datetime.combine(start_date, dt.time())) / step) + 1
+        first, stop = _instant(start_date), _instant(end_date)
+        n = int((stop - first) / step) + 1
         ids = spark.range(0, max(n, 0))
         if part in ("day", "week"):
             days = (F.col("id") * (step.days)).cast("int")
             out = ids.select(F.date_add(F.lit(start_date), days).alias(name))
         else:
             secs = F.col("id") * int(step.total_seconds())
-            base = F.lit(dt.datetime.combine(start_date, dt.time(), tzinfo=dt.timezone.utc))
+            base = F.lit(first)
             out = ids.select((F.unix_micros(base) + secs * 1_000_000).alias("__us")) \
                      .select(F.timestamp_micros("__us").alias(name))
+            return out.where(F.col(name) < F.lit(stop))
     return out.where(F.col(name) < F.lit(end_date))
 
 

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.functions.dates import utc_date
+from civitas.functions.dates import parse_full_instant, utc_date
 from civitas.functions.keys import hash_column
 from civitas.functions.numeric import haversine_distance, width_bucket
 from civitas.functions.text import text_length
@@ -76,8 +76,8 @@ def pseudonymized(messages: DataFrame) -> DataFrame:
 
 
 def message_times(messages: DataFrame) -> DataFrame:
-    sent = F.try_to_timestamp("timestamp")
-    edited = F.try_to_timestamp("edited_timestamp")
+    sent = parse_full_instant("timestamp", zone_needed=True)
+    edited = parse_full_instant("edited_timestamp", zone_needed=True)
     delay = F.floor((F.unix_micros(edited) - F.unix_micros(sent)) / F.lit(1_000_000))
     return messages.select("message_id", sent.alias("sent_at"), edited.alias("edited_at"),
                            delay.cast("long").alias("edit_delay_seconds"),
@@ -119,7 +119,7 @@ def channel_day_activity(messages: DataFrame) -> DataFrame:
     authors and distinct messages by bot accounts.  Every figure is a
     combinable distinct count, so the busiest channel is split across tasks
     on (channel, day, message) before it is counted."""
-    sent_day = utc_date(F.try_to_timestamp("timestamp"))
+    sent_day = utc_date(parse_full_instant("timestamp"))
     return (messages.groupBy("channel_id", sent_day.alias("sent_date"))
             .agg(F.count_distinct("message_id").alias("message_count"),
                  F.count_distinct(F.col("author.id")).alias("author_count"),
@@ -133,7 +133,7 @@ def guild_activity(guilds: DataFrame, channels: DataFrame, messages: DataFrame)
     Messages are reduced to distinct (channel, author, message, day) before
     meeting the channel table, which is a fixed reference table; servers
     without messages keep zero counts."""
-    sent_day = utc_date(F.try_to_timestamp("timestamp"))
+    sent_day = utc_date(parse_full_instant("timestamp"))
     activity = messages.select("channel_id", F.col("author.id").alias("author_id"), "message_id",
                                sent_day.alias("sent_date")).distinct()
     per_guild = (activity.join(channels.select("channel_id", "guild_id"), "channel_id")

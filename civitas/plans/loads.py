@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from civitas.functions.dates import utc_date
 from civitas.plans.common import start, tables
 from civitas.session import new_run_dir
-from civitas.sources.incremental import insert_by_period
+from civitas.sources.incremental import insert_by_period, path_exists
 from civitas.sources.snapshots import relayout_by_path_date, write_dated
 from civitas.streaming.incremental_load import message_rows, start_incremental_load
 from civitas.tables import (CHAT_MESSAGE_SCHEMA, SOCIAL_READING_SCHEMA, SPACE_PROFILE_SCHEMA, read_declared,
@@ -58,9 +58,14 @@ def insert_by_period_load(spark: SparkSession, root: str, out: str | None = None
     start(spark)
     target = out or f"{new_run_dir(spark, 'period-load')}/social_readings"
     readings = tables(spark, root, "social_readings")[0]
-    insert_by_period(spark, readings, target, "scraped_at", start_at, stop_at, period,
-                     transform=lambda df: df.select(*LOADED_SOCIAL_COLUMNS))
-    return spark.read.parquet(target).select(*LOADED_SOCIAL_COLUMNS)
+    loaded = readings.select(*LOADED_SOCIAL_COLUMNS)
+    insert_by_period(spark, loaded, target, "scraped_at", start_at, stop_at, period)
+    return _read_target(spark, target, loaded)
+
+
+def _read_target(spark: SparkSession, path: str, loaded: DataFrame) -> DataFrame:
+    """A load's target; without a single loaded row there is none, and no rows come back."""
+    return spark.read.schema(loaded.schema).parquet(path) if path_exists(spark, path) else loaded.limit(0)
 
 
 STREAMED_COLUMNS = ["message_id", "channel_id", "author_id", "content", "sent_at", "sent_date", "fetched_at"]
@@ -72,11 +77,13 @@ def stream_incremental_load(spark: SparkSession, root: str, out: str | None = No
     start(spark)
     base = out or new_run_dir(spark, "message-stream")
     q = start_incremental_load(spark, table_path(root, "chat_messages"), CHAT_MESSAGE_SCHEMA,
-                               f"{base}/messages", f"{base}/_checkpoint", message_rows, partition_by=["sent_date"])
+                               f"{base}/messages", f"{base}/_checkpoint", message_rows, partition_by=["sent_date"],
+                               spread_by="message_id")
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return spark.read.parquet(f"{base}/messages").select(*STREAMED_COLUMNS)
+    loaded = message_rows(spark.createDataFrame([], CHAT_MESSAGE_SCHEMA))
+    return _read_target(spark, f"{base}/messages", loaded).select(*STREAMED_COLUMNS)
 
 
 # ------------------------------------------------- the same rules in DuckDB SQL

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Landed JSON objects may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -25,7 +25,7 @@ _PERIODS = {"day": dt.timedelta(days=1), "week": dt.timedelta(weeks=1), "hour":
 _EDGE = dt.timedelta(milliseconds=1)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,7 @@ def insert_by_period(spark: SparkSession, source: DataFrame, target_path: str, t
     transform = transform or (lambda df: df)
     log_path = target_path.rstrip("/") + "_periods"
     lo = start
-    if _exists(spark, target_path):
+    if path_exists(spark, target_path):
         # Read back as epoch microseconds: a collected timestamp would be
         # converted to the driver machine's local time.
         latest_us = spark.read.parquet(target_path).agg(F.max(F.unix_micros(timestamp_field))).first()[0]
@@ -65,17 +65,11 @@ def insert_by_period(spark: SparkSession, source: DataFrame, target_path: str, t
         tagged.hint("rebalance", "__period").write.partitionBy("__period").parquet(staged)
     staged_rows = spark.read.schema(tagged.schema).parquet(staged)
     counts = {r[0]: r[1] for r in staged_rows.groupBy("__period").count().collect()}
-    done = []
-    try:
-        for i in sorted(counts):
-            if max_periods is not None and len(done) >= max_periods:
-                break
-            rows = staged_rows.where(F.col("__period") == i).drop("__period")
-            transform(rows).write.mode("append").parquet(target_path)
-            p_lo, p_hi = lo + i * step, lo + (i + 1) * step
-            done.append((int(i), p_lo, min(p_hi, limit), int(counts[i])))
-    finally:
-        log = spark.createDataFrame(done, "period long, period_start timestamp, period_end timestamp, rows long")
-        if done:
-            log.write.mode("append").parquet(log_path)
-    return log
+    done, schema = [], "period long, period_start timestamp, period_end timestamp, rows long"
+    for i in sorted(counts)[:max_periods]:
+        rows = staged_rows.where(F.col("__period") == i).drop("__period")
+        transform(rows).write.mode("append").parquet(target_path)
+        done.append((int(i), lo + i * step, min(lo + (i + 1) * step, limit), int(counts[i])))
+        # Logged at once, so a run that is stopped leaves a line for each period it loaded.
+        spark.createDataFrame(done[-1:], schema).write.mode("append").parquet(log_path)
+    return spark.createDataFrame(done, schema)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civitas.functions.dates import utc_date
+from civitas.functions.dates import parse_full_instant, utc_date
 
 _S, _L, _B, _I = T.StringType(), T.LongType(), T.BooleanType(), T.IntegerType()
 _ARR = T.ArrayType(T.StringType())
@@ -58,6 +58,7 @@ CHANNEL_RECORD_SCHEMA = _struct([
     ("parent_id", _L), ("nsfw", _B), ("rate_limit_per_user", _I),
 ])
 
+_END_MARK = "end of body"
 _NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
@@ -68,10 +69,17 @@ def _path(parts) -> str:
 
 def parsed(payloads: DataFrame) -> DataFrame:
     """Payloads with ``doc``: the body as a Variant, NULL when it is not JSON.
-    Payloads that already carry ``doc`` (a staged parse) are kept as they are."""
+    Payloads that already carry ``doc`` (a staged parse) are kept as they are.
+
+    The parser stops after the first value, so the body is parsed as the first
+    of two array elements: text after it would leave other elements behind."""
     if "doc" in payloads.columns:
         return payloads
-    return payloads.withColumn("doc", F.try_parse_json("body"))
+    pair = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END_MARK}"]')))
+    whole = F.transform(F.array(pair), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == _END_MARK) & F.try_variant_get(v, "$[2]", "variant").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))
+    return payloads.withColumn("doc", whole[0])
 
 
 def extract_fields(record: Column, schema: T.StructType, prefix: tuple = ()) -> list[Column]:
@@ -186,7 +194,7 @@ def chat_message_rows(payloads: DataFrame) -> DataFrame:
     return flat.select(
         "payload_id", F.col("id").alias("message_id"), "channel_id", "author_id", "author_username",
         F.coalesce(F.col("author_bot"), F.lit(False)).alias("author_bot"), "content", "type",
-        F.try_to_timestamp("timestamp").alias("sent_at"), F.try_to_timestamp("edited_timestamp").alias("edited_at"),
+        parse_full_instant("timestamp").alias("sent_at"), parse_full_instant("edited_timestamp").alias("edited_at"),
         "fetched_at")
 
 

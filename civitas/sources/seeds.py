@@ -12,6 +12,8 @@ def load_csv_seed(spark: SparkSession, path: str, column_types: dict[str, str] |
     that does not fit fails the load), the others stay text (or are
     inferred with ``infer``).  Empty cells are NULL."""
     reader = spark.read.option("header", True).option("inferSchema", infer).option("mode", "FAILFAST")
+    # Cells may hold line breaks, and quotes written twice.
+    reader = reader.option("multiLine", True).option("escape", '"')
     df = reader.csv(path)
     types = column_types or {}
     unknown = set(types) - set(df.columns)

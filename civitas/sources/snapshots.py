@@ -87,7 +87,8 @@ def migrate_files(spark: SparkSession, old_root: str, new_root: str, drop=("inde
     any depth) into ``new_root`` partitioned by the date each file's path
     spells; one recursive scan, the path read from the file metadata.
     Returns the new dataset."""
-    files = spark.read.option("recursiveFileLookup", "true").parquet(old_root)
+    # Layouts differ in columns; every column of any file is kept.
+    files = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(old_root)
     with_path = files.withColumn("__path", F.col("_metadata.file_path"))
     moved = relayout_by_path_date(with_path, "__path", drop, date_column).drop("__path")
     write_dated(moved, new_root, date_column, reading=(old_root,))

@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civitas.functions.dates import utc_date
+from civitas.functions.dates import parse_full_instant, utc_date
+
+# Tasks that write one partition value of a micro-batch at most.
+WRITERS_PER_VALUE = 4
 
 
 def start_incremental_load(spark: SparkSession, source_path: str, schema: T.StructType, target_path: str,
                            checkpoint_path: str, transform: Callable[[DataFrame], DataFrame],
-                           partition_by=(), available_now: bool = True, max_files_per_trigger: int | None = None,
+                           partition_by=(), spread_by: str | None = None, available_now: bool = True, max_files_per_trigger: int | None = None,
                            processing_time: str | None = None):
     """Start the stream and return its ``StreamingQuery``."""
     reader = spark.readStream.schema(schema)
@@ -33,8 +36,10 @@ def start_incremental_load(spark: SparkSession, source_path: str, schema: T.Stru
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = transform(reader.parquet(path))
     if partition_by:
-        # One writer per partition value in each micro-batch keeps files few.
-        stream = stream.repartition(*partition_by)
+        # Few writers per partition value keep files few; a column that differs
+        # between its rows lets them share a busy value.
+        spread = [F.pmod(F.xxhash64(spread_by), F.lit(WRITERS_PER_VALUE))] if spread_by else []
+        stream = stream.repartition(*partition_by, *spread)
     writer = (stream.writeStream.format("parquet").option("path", target_path)
               .option("checkpointLocation", checkpoint_path).outputMode("append"))
     if partition_by:
@@ -48,6 +53,6 @@ def start_incremental_load(spark: SparkSession, source_path: str, schema: T.Stru
 
 def message_rows(messages: DataFrame) -> DataFrame:
     """Chat messages as loaded: typed send time and day, flat author id."""
-    sent = F.try_to_timestamp("timestamp")
+    sent = parse_full_instant("timestamp")
     return messages.select("message_id", "channel_id", F.col("author.id").alias("author_id"), "content",
                            sent.alias("sent_at"), utc_date(sent).alias("sent_date"), "fetched_at")
