@@ -101,7 +101,9 @@ def fit_rates(measured: DataFrame, weights: list[float], least: float = 1.0) ->
     targets, steps, reached = [total * s for s in shares], [], present
     while len(steps) < MOST_STEPS and any(abs(r - t) > CLOSE_ENOUGH * max(t, 1.0) for r, t in zip(reached, targets)):
         steps.append([(r - t) / p if p else 0.0 for r, t, p in zip(reached, targets, present)])
-        reached = expected(steps)
+        before, reached = reached, expected(steps)
+        if all(abs(r - b) <= 0.1 * CLOSE_ENOUGH * max(t, 1.0) for r, b, t in zip(reached, before, targets)):
+            break  # the least rates leave no way to come closer
     return steps
 
 
