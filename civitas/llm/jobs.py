@@ -148,13 +148,11 @@ def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled good than like the whole corpus."""
-    docs = documents(spark, folder)
-    good = labelled_sample(docs, read_table(spark, folder, "labels"), "quality", mixing.TRAINING_ROWS).where("label = 1")
-    good = cut(good)
-    target, background = (language_models.BigramModel.of(texts.select("text")) for texts in (good, docs))
-    counted = F.broadcast(good.select(F.col("id").alias("doc_id"), F.lit(True).alias("counted")))  # as few as the sample
-    scored = docs.select("doc_id", "text").join(counted, "doc_id", "left").select(
-        "doc_id", language_models.score(F.col("text"), F.coalesce("counted", F.lit(False)), target, background).alias("m"))
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    docs = documents(spark, folder).join(good, "doc_id", "left").select(
+        "doc_id", "text", F.coalesce("good", F.lit(False)).alias("target"))
+    target, background = language_models.fit(docs)
+    scored = docs.select("doc_id", language_models.score(F.col("text"), F.col("target"), target, background).alias("m"))
     return scored.select("doc_id", "m.*", (F.col("m.target_loss") - F.col("m.background_loss")).alias("score"))
 
 

@@ -46,23 +46,28 @@ def slots_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_slots(texts: DataFrame) -> DataFrame:
-    """``(slot, count)`` over all rows of one text column; pairs come after words."""
+    """``(slot, count, in_target)`` over all rows of ``(text, target)``; pairs come after words.
+
+    ``in_target`` counts only the rows where ``target`` is true.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(WORD_SLOTS + PAIR_SLOTS, np.int64)
+        totals = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.int64)
         for batch in batches:
-            for text in batch.column(0):
+            for text, chosen in zip(batch.column("text"), batch.column("target").to_pylist()):
                 words, pairs = slots_of(text.as_py() or b"")
-                np.add.at(totals, words, 1)
-                np.add.at(totals, pairs + WORD_SLOTS, 1)
-        used = np.flatnonzero(totals)
+                for into in totals[:1 + bool(chosen)]:
+                    np.add.at(into, words, 1)
+                    np.add.at(into, pairs + WORD_SLOTS, 1)
+        used = np.flatnonzero(totals[0])
         for at in range(0, len(used), 1 << 17):
             part = used[at:at + (1 << 17)]
-            yield pa.record_batch({"slot": pa.array(part.astype(np.int32)), "count": pa.array(totals[part])})
+            yield pa.record_batch({"slot": pa.array(part.astype(np.int32)), "count": pa.array(totals[0, part]),
+                                   "in_target": pa.array(totals[1, part])})
 
-    column = texts.columns[0]
-    counted = texts.select(F.col(column).cast("binary")).mapInArrow(count, "slot int, count long")
-    return counted.groupBy("slot").agg(F.sum("count").alias("count"))
+    counted = texts.select(F.col("text").cast("binary").alias("text"), "target").mapInArrow(
+        count, "slot int, count long, in_target long")
+    return counted.groupBy("slot").agg(F.sum("count").alias("count"), F.sum("in_target").alias("in_target"))
 
 
 @dataclass(frozen=True)
@@ -70,13 +75,7 @@ class BigramModel:
     words: np.ndarray
     pairs: np.ndarray
     size: float
-
-    @classmethod
-    def of(cls, texts: DataFrame) -> BigramModel:
-        """Counted over all rows; the driver gets one number a slot at most."""
-        rows, totals = count_slots(texts).toArrow(), np.zeros(WORD_SLOTS + PAIR_SLOTS, np.float32)
-        totals[rows["slot"].to_numpy()] = rows["count"].to_numpy()
-        return cls(totals[:WORD_SLOTS], totals[WORD_SLOTS:], float(totals[:WORD_SLOTS].sum(dtype=float)))
+    weight: float = 1.0  # of each count against the smoothing
 
     def losses(self, words: np.ndarray, pairs: np.ndarray, counted: bool) -> np.ndarray:
         """Negative log-likelihood of every word, with one count added to each slot of words.
@@ -88,10 +87,28 @@ class BigramModel:
         if counted:
             alone, after = alone - _own_counts(words), after - _own_counts(pairs)
         before = np.concatenate([alone[:1], alone[:-1]])
-        alone = (alone + 1) / (self.size - counted * len(words) + WORD_SLOTS)
+        alone = (self.weight * alone + 1) / (self.weight * (self.size - counted * len(words)) + WORD_SLOTS)
         return -np.log(PAIR_WEIGHT * np.minimum(1.0, after / np.maximum(before, 1)) + (1 - PAIR_WEIGHT) * alone)
 
 
+def fit(texts: DataFrame) -> tuple[BigramModel, BigramModel]:
+    """The target and the background model of all rows of ``(text, target)``.
+
+    The background counts every row, the target those where ``target`` is true.
+    Background counts are weighed down to the target's size, so that rare words
+    are smoothed alike in both.  The driver gets one row a slot at most.
+    """
+    rows = count_slots(texts).toArrow()
+    totals = np.zeros((2, WORD_SLOTS + PAIR_SLOTS), np.float64)
+    for into, name in zip(totals, ("in_target", "count")):
+        into[rows["slot"].to_numpy()] = rows[name].to_numpy()
+    sizes = totals[:, :WORD_SLOTS].sum(1).tolist()
+    weights = 1.0, max(sizes[0], 1.0) / max(sizes[1], 1.0)
+    target, background = (BigramModel(t[:WORD_SLOTS], t[WORD_SLOTS:], size, weight)
+                          for t, size, weight in zip(totals, sizes, weights))
+    return target, background
+
+
 def _own_counts(slots: np.ndarray) -> np.ndarray:
     """How often each of a text's slots turns up in it."""
     _, place, counts = np.unique(slots, return_inverse=True, return_counts=True)

@@ -160,7 +160,8 @@ def test_target_like_texts_have_lower_scores(spark):
     chance = random.Random(7)
     texts = [" ".join(chance.choice(w) for _ in range(80)) for w in ("abcdef", "uvwxyz") for _ in range(40)]
     docs = frame(spark, texts + ODD)
-    target, all_docs = (language_models.BigramModel.of(d.select("text")) for d in (docs.where("doc_id < 20"), docs))
+    target, all_docs = language_models.fit(docs.select("text", (F.col("doc_id") < 20).alias("target")))
+    assert target.size == 20 * 80 and all_docs.size > target.size
     found = docs.select("doc_id", language_models.score(F.col("text"), F.col("doc_id") < 20, target, all_docs).alias("s")).collect()
     scores = {r["doc_id"]: r["s"]["target_loss"] - r["s"]["background_loss"] for r in found}
     assert max(scores[i] for i in range(20, 40)) < min(scores[i] for i in range(40, 80))
