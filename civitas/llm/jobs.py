@@ -148,12 +148,15 @@ def vector_top_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled good than like the whole corpus."""
-    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    docs = documents(spark, folder).join(good, "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("good", F.lit(False)).alias("target"))
-    target, background = language_models.fit(docs)
-    scored = docs.select("doc_id", language_models.score(F.col("text"), F.col("target"), target, background).alias("m"))
-    return scored.select("doc_id", "m.*", (F.col("m.target_loss") - F.col("m.background_loss")).alias("score"))
+    docs = documents(spark, folder)
+    # Labels grow with the corpus, so they are never broadcast, whatever their size.
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct().hint("merge")
+    is_good = F.coalesce("good", F.lit(False))
+    target, background = language_models.fit(docs.join(good, "doc_id", "left").select("text", is_good.alias("target")))
+    scored = docs.select("doc_id", language_models.score(F.col("text"), target, background).alias("m")).join(good, "doc_id", "left")
+    losses = scored.select("doc_id", "m.words", F.when(is_good, F.col("m.as_member")).otherwise(F.col("m.as_outsider")).alias("target_loss"),
+                           "m.background_loss")
+    return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:

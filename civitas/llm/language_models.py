@@ -77,18 +77,18 @@ class BigramModel:
     size: float
     weight: float = 1.0  # of each count against the smoothing
 
-    def losses(self, words: np.ndarray, pairs: np.ndarray, counted: bool) -> np.ndarray:
-        """Negative log-likelihood of every word, with one count added to each slot of words.
+    def loss(self, words: np.ndarray, pairs: np.ndarray, own: tuple[np.ndarray, np.ndarray] | None) -> float:
+        """Mean negative log-likelihood of a text's words, with one count added to each slot of words.
 
-        If the text itself was ``counted``, its own counts are taken off first,
-        or the model would know by heart what it should judge.
+        ``own`` are the text's own counts, if the model counted it.  They are taken
+        off first, or the model would know by heart what it should judge.
         """
-        alone, after = self.words[words], self.pairs[pairs]
-        if counted:
-            alone, after = alone - _own_counts(words), after - _own_counts(pairs)
+        alone, after, size = self.words[words], self.pairs[pairs], self.size
+        if own is not None:
+            alone, after, size = alone - own[0], after - own[1], size - len(words)
         before = np.concatenate([alone[:1], alone[:-1]])
-        alone = (self.weight * alone + 1) / (self.weight * (self.size - counted * len(words)) + WORD_SLOTS)
-        return -np.log(PAIR_WEIGHT * np.minimum(1.0, after / np.maximum(before, 1)) + (1 - PAIR_WEIGHT) * alone)
+        alone = (self.weight * alone + 1) / (self.weight * size + WORD_SLOTS)
+        return float(-np.log(PAIR_WEIGHT * np.minimum(1.0, after / np.maximum(before, 1)) + (1 - PAIR_WEIGHT) * alone).mean())
 
 
 def fit(texts: DataFrame) -> tuple[BigramModel, BigramModel]:
@@ -115,24 +115,33 @@ def _own_counts(slots: np.ndarray) -> np.ndarray:
     return counts[place]
 
 
-def score(text: Column, in_target: Column, target: BigramModel, background: BigramModel) -> Column:
-    """``struct(words, target_loss, background_loss)`` of a text column, the losses as means over its words.
+def score(text: Column, target: BigramModel, background: BigramModel) -> Column:
+    """``struct(words, as_outsider, as_member, background_loss)`` of a text column, the losses as means over its words.
 
-    ``in_target`` says whether the target model counted the row; the background
-    counts every row.  NULL texts and texts without words have 0 words and losses of 0.
+    The target's loss is ``as_member`` for texts that the target model counted,
+    ``as_outsider`` for all others; so what the target counted can be joined to
+    these few numbers instead of the texts.  The background counts every row.
+    NULL texts and texts without words have 0 words and losses of 0.
     """
     models = SparkContext.getOrCreate().broadcast((target, background))
+    kinds = {"words": pa.int64(), "as_outsider": pa.float64(), "as_member": pa.float64(), "background_loss": pa.float64()}
 
-    @F.arrow_udf("struct<words:long,target_loss:double,background_loss:double>")
-    def losses(texts: pa.Array, counted: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<words:long,as_outsider:double,as_member:double,background_loss:double>")
+    def losses(texts: pa.Array) -> pa.Array:
+        target, background = models.value
         found = []
-        for value, own in zip(texts.cast(pa.binary()), counted.to_pylist()):
+        for value in texts.cast(pa.binary()):
             words, pairs = slots_of(value.as_py() or b"")
-            found.append((len(words), *(float(m.losses(words, pairs, c).mean()) if len(words) else 0.0
-                                        for m, c in zip(models.value, (own, True)))))
-        sides = zip(*found) if found else ((), (), ())
-        return pa.StructArray.from_arrays([pa.array(side, kind) for side, kind in zip(sides, (pa.int64(), pa.float64(), pa.float64()))],
-                                          ["words", "target_loss", "background_loss"])
+            own = _own_counts(words), _own_counts(pairs)
+            found.append((len(words), target.loss(words, pairs, None), _member_loss(target, words, pairs, own),
+                          background.loss(words, pairs, own)) if len(words) else (0, 0.0, 0.0, 0.0))
+        sides = zip(*found) if found else ((),) * len(kinds)
+        return pa.StructArray.from_arrays([pa.array(side, kind) for side, kind in zip(sides, kinds.values())], list(kinds))
 
-    return losses(text, in_target)
+    return losses(text)
 
+
+def _member_loss(target: BigramModel, words: np.ndarray, pairs: np.ndarray, own: tuple[np.ndarray, np.ndarray]) -> float:
+    """The target's loss without the text's own counts; 0 where it can't have counted the text."""
+    counted = (target.words[words] >= own[0]).all() and (target.pairs[pairs] >= own[1]).all()
+    return target.loss(words, pairs, own) if counted else 0.0

@@ -162,8 +162,8 @@ def test_target_like_texts_have_lower_scores(spark):
     docs = frame(spark, texts + ODD)
     target, all_docs = language_models.fit(docs.select("text", (F.col("doc_id") < 20).alias("target")))
     assert target.size == 20 * 80 and all_docs.size > target.size
-    found = docs.select("doc_id", language_models.score(F.col("text"), F.col("doc_id") < 20, target, all_docs).alias("s")).collect()
-    scores = {r["doc_id"]: r["s"]["target_loss"] - r["s"]["background_loss"] for r in found}
+    found = docs.select("doc_id", language_models.score(F.col("text"), target, all_docs).alias("s")).collect()
+    scores = {r["doc_id"]: r["s"]["as_member" if r["doc_id"] < 20 else "as_outsider"] - r["s"]["background_loss"] for r in found}
     assert max(scores[i] for i in range(20, 40)) < min(scores[i] for i in range(40, 80))
     assert found[80]["s"]["words"] == 0 and scores[80] == 0.0
 
