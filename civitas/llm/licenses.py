@@ -8,9 +8,11 @@ below, unless a file states its own or a nearer folder has another.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from civitas.llm.lineage import cut
+
 # Opening words or usual notices of widely used licences.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -31,6 +33,25 @@ def _words(line: Column) -> Column:
     return F.filter(F.split(F.lower(line), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
+def _may_match(words: Column, shares: list[Row], least: float) -> Column:
+    """Whether a line's cosine with any template can reach ``least``.
+
+    It is at most the length of the template's unit vector over the words that
+    the line has too; ``shares`` holds the squares of that vector's parts.
+    """
+    templates: dict[int, list[Column]] = {}
+    for row in shares:
+        templates.setdefault(row["template"], []).append(F.struct(F.lit(row["word"]).alias("word"), F.lit(row["share"]).alias("share")))
+    known = F.array(*(F.array(*parts) for parts in templates.values()))
+    common = F.array_intersect(words, F.lit(sorted({row["word"] for row in shares})))
+
+    def reach(common: Column, template: Column) -> Column:
+        return F.aggregate(template, F.lit(0.0), lambda sum_, part: sum_ + F.when(F.array_contains(common, part["word"]), part["share"]).otherwise(0.0))
+
+    # The one-element array has the common words worked out once for all templates.
+    return F.exists(F.array(common), lambda c: F.exists(known, lambda t: reach(c, t) >= 0.999 * least ** 2))
+
+
 def notices(files: DataFrame, templates=TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
     """``(path, licence, cosine)`` of the files with a notice: the closest licence of any of their lines."""
     spark = files.sparkSession
@@ -39,11 +60,13 @@ def notices(files: DataFrame, templates=TEMPLATES, least: float = LEAST_COSINE)
     spread = terms.groupBy("word").agg((F.log(F.lit(len(templates) + 1.0)) - F.log(F.count("*"))).alias("weight"))
     terms = terms.join(spread, "word").select("licence", "template", "word", (F.col("times") * F.col("weight")).alias("term"))
     terms = terms.withColumn("size", F.sqrt(F.sum(F.col("term") ** 2).over(Window.partitionBy("template"))))
-    # Lines without two of the templates' telling words can't come close, so they are never split into words.
-    telling = [r["word"] for r in spread.where(F.col("weight") > 1).select("word").collect()]
     line = F.explode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line")
     lines = files.select("path", line).select("path", _words(F.col("line")).alias("words"))
+    shares = terms.select("template", "word", ((F.col("term") / F.col("size")) ** 2).alias("share")).collect()
+    # One telling word alone is no notice: "mit" is a German word too.
+    telling = [r["word"] for r in spread.where(F.col("weight") > 1).select("word").collect()]
     lines = lines.where(F.size(F.array_intersect("words", F.lit(telling))) >= 2)
+    lines = cut(lines.where(_may_match(F.col("words"), shares, least)))  # so the texts are read once
     found = lines.select("path", F.xxhash64("words").alias("line"), F.explode("words").alias("word"))
     found = found.groupBy("path", "line", "word").agg(F.count("*").alias("times"))
     unknown = F.log(F.lit(len(templates) + 1.0))
