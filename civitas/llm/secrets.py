@@ -43,13 +43,21 @@ BASE_RULES = (
     SecretRule("access", "AKIA[A-Z0-9]+", 18),
     SecretRule("hex", "[0-9a-f]{16}[0-9a-f]*", 16),
 )
+# What parts the lines of a key, also where it stands in source code, quoted or with escaped line ends.
+_BREAK = r"""([\x09\x0a\x0d\x20"',>#*|;]|\\[nrt\x0a\x0d])"""
+_LINE = "[A-Za-z0-9+/=]{20}[A-Za-z0-9+/=]*"
+# A private key up to its END line.  Without one it goes on to the end of its body: long
+# lines of base64, maybe after header fields, and a shorter last one.
+_KEY = ("-----BEGIN [A-Z ]*PRIVATE KEY-----("
+        + r"""(-?[A-Za-z0-9+/=\x09\x0a\x0d\x20"',>#*|;:\\])*-----END [A-Z ]*PRIVATE KEY-----|"""
+        + rf"({_BREAK}+[A-Z][A-Za-z-]+:\x20[A-Za-z0-9,-]+)*{_BREAK}*{_LINE}({_BREAK}+{_LINE})*({_BREAK}+[A-Za-z0-9+/=]+)?)?")
 # Published formats of widely used services' tokens, and private keys.
 FORMAT_RULES = (
     SecretRule("code_host_token", "gh(p|o|u|s|r)_[A-Za-z0-9]+", 40),
     SecretRule("chat_token", "xox(a|b|p|r|s)-[A-Za-z0-9-]+", 15),
     SecretRule("cloud_api_key", "AIza[A-Za-z0-9_-]+", 39),
     SecretRule("payment_key", "(s|r)k_live_[A-Za-z0-9]+", 24),
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 1),
+    SecretRule("private_key", _KEY, 1),
 )
 RULES = BASE_RULES + FORMAT_RULES
 

@@ -60,6 +60,24 @@ def test_redaction_keeps_other_text(spark):
     assert [r["t"] for r in found[-2:]] == ['see [secret]" there', "[secret]"]
 
 
+def test_private_keys_are_hidden_with_their_body():
+    # Made up for the test: random letters, no real key.
+    chance = random.Random(8)
+    lines = ["".join(chance.choice("ABCxyz0189+/") for _ in range(n)) for n in (64, 64, 64, 22)]
+    lines[-1] += "=="
+    fields = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C\n\n"
+    scanner = secrets.SecretScanner()
+    for kind in ("", "RSA ", "OPENSSH "):
+        begin, end = f"-----BEGIN {kind}PRIVATE KEY-----", f"-----END {kind}PRIVATE KEY-----"
+        for part in ("\n", "\r\n", "\\n", '",\n  "', " "):
+            for inner in ([*lines, end], lines, [fields + lines[0], *lines[1:], end], [fields + lines[0], *lines[1:]], ["short", end]):
+                key = part.join([begin, *inner])
+                text = f"é before {key}. After it (all this) stays. {key}\n\n(end)"
+                assert secrets._masked(text.encode(), scanner, b"*").decode() == "é before *. After it (all this) stays. *\n\n(end)", text
+    text = "A file that starts with -----BEGIN PRIVATE KEY----- holds a key. Keep it safe."
+    assert secrets._masked(text.encode(), scanner, b"*").decode() == "A file that starts with * holds a key. Keep it safe."
+
+
 def test_personal_data_matches_the_formats(spark):
     parts = ["a@b.c", "x", "@", "a.b", "-", "_", "23", "255", "256", "001.2", ".", "4111111111111111", "+", "(", "+1 (234) 567-8901", " ", "é", "\n"]
     texts = pieces(parts, 1500, 4)
