@@ -112,8 +112,8 @@ def quality_rates(spark: SparkSession, docs: DataFrame, folder: str) -> tuple[Co
     labelled = labelled_sample(documents(spark, folder), read_table(spark, folder, "labels"), "quality",
                                mixing.TRAINING_ROWS)
     measured = mixing.fit_domains(labelled, list(QUALITY_WEIGHTS)).measure(F.col("text"))
-    steps = mixing.fit_rates(cut(docs.select(measured.alias("m")).select("m.*")), list(QUALITY_WEIGHTS.values()))
-    return measured, lambda m: mixing.rate(m["chances"], steps)
+    rates = mixing.fit_rates(cut(docs.select(measured.alias("m")).select("m.*")), list(QUALITY_WEIGHTS.values()))
+    return measured, lambda m: mixing.rate(m["chances"], rates)
 
 
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Which domain a document belongs to is a matter of degree.  A naive Bayes model
 of word endings, counted on labelled documents, gives every document its
 probabilities.  Least squares then finds how often each document should be
-used, never less than zero times, so that the expected tokens of every domain
-meet their targets as closely as they can.  Everything runs as column expressions and aggregations.
+used, so that the expected tokens of every domain meet their targets and the
+corpus changes as little as it can.  Everything runs as column expressions and aggregations.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,9 @@ BUCKETS = 4096
 TELLING_WORDS = 20
 MOST_STEPS = 60
 CLOSE_ENOUGH = 1e-3
+# Weights that need rates beyond this, as a root mean square, count as out of reach.
+MOST_RATE = 1e4
+HARDLY_ANY = 1e-6
 
 
 def _words(text: Column) -> Column:
@@ -79,40 +83,88 @@ def fit_domains(labelled: DataFrame, domains: list) -> DomainModel:
                        {d: [math.log(n / sum(ns)) for n in ns] for d, ns in found.items()})
 
 
-def fit_rates(measured: DataFrame, weights: list[float], least: float = 1.0) -> list[list[float]]:
-    """Steps of projected gradient descent that lead to the rates; see :func:`rate`.
+def fit_rates(measured: DataFrame, weights: list[float], least: float = 1.0) -> list[float]:
+    """The rate of use for each domain; see :func:`rate`.
 
-    ``measured`` has one row of ``(words, chances)`` a document.  Each step needs
-    one sum for every domain.  No document is used less than ``least`` times.
-    With 1 or more the total is the smallest for which no domain shrinks, so
-    scarce domains are repeated instead of others being dropped; with less, 0
-    for instance, the total stays as it is.
+    ``measured`` has one row of ``(words, chances)`` a document.  Of all rates
+    that give every domain its share of the expected tokens, these stay closest
+    to 1, and no document is used less than ``least`` times.  With 1, scarce
+    domains are repeated instead of others being dropped, and the total grows as
+    far as that takes.  With 0 the total stays as it is.
+
+    Where no rates meet the weights, since no document is surely enough of a
+    domain, the weights move towards the present shares until some do.  Domains
+    with hardly any tokens leave their weights to the others.
+    """
+    present = _use(measured, np.ones(len(weights)), np.zeros(len(weights)), least).tokens
+    wanted = np.where(present > HARDLY_ANY * present.sum(), weights, 0.0)
+    if not wanted.sum():
+        return [1.0] * len(weights)
+    for nearer in np.linspace(0, 1, 11):
+        shares = (1 - nearer) * wanted / wanted.sum() + nearer * present / present.sum()
+        met = _meet(measured, shares, least)
+        if met:
+            break
+    rates, total = met or (np.ones(len(weights)), present.sum())
+    return (rates * (present.sum() / total if least == 0 else 1.0)).tolist()
+
+
+@dataclass(frozen=True)
+class _Use:
+    """Expected tokens by domain at some rates, with the value and the curvature of the dual problem there."""
+
+    tokens: np.ndarray
+    value: float
+    curve: np.ndarray
+
+
+def _use(measured: DataFrame, rates: np.ndarray, shares: np.ndarray, least: float) -> _Use:
+    domains, words, chances = range(len(rates)), F.col("words"), F.col("chances")
+    free, used = _mean_rate(chances, rates.tolist()), rate(chances, rates.tolist(), least)
+    off = [chances[k] - float(s) for k, s in enumerate(shares)]
+    moves = F.when(free > least - 1e-9, words).otherwise(0)
+    sums = measured.agg(*(F.sum(words * used * chances[k]).alias(f"t{k}") for k in domains),
+                        F.sum(words * ((used - 1) * (used - 1) / 2 + used * (1 - free))).alias("value"),
+                        *(F.sum(moves * off[j] * off[k]).alias(f"c{j}_{k}") for j in domains for k in domains)).first()
+    sums = np.array([s or 0.0 for s in sums], float)
+    return _Use(sums[:len(rates)], float(sums[len(rates)]), sums[len(rates) + 1:].reshape(len(rates), -1))
+
+
+def _meet(measured: DataFrame, shares: np.ndarray, least: float) -> tuple[np.ndarray, float] | None:
+    """The rates closest to 1 that meet the shares, and their total of tokens; None if there are none.
+
+    Newton's method on the dual problem, which has one price a domain.  Its
+    value never exceeds half the mean square distance of the rates from 1, so
+    it also tells when only absurd rates could meet the shares.
     """
-    domains = range(len(weights))
-
-    def expected(steps: list[list[float]]) -> list[float]:
-        use = rate(F.col("chances"), steps, least) * F.col("words")
-        sums = measured.agg(*(F.sum(use * F.col("chances")[k]).alias(f"d{k}") for k in domains)).first()
-        return [s or 0.0 for s in sums]
-
-    present = expected([])
-    shares = [w / sum(weights) for w in weights]
-    total = max([p / s for p, s in zip(present, shares) if s > 0], default=0.0) if least >= 1 else sum(present)
-    targets, steps, reached = [total * s for s in shares], [], present
-    while len(steps) < MOST_STEPS and any(abs(r - t) > CLOSE_ENOUGH * max(t, 1.0) for r, t in zip(reached, targets)):
-        steps.append([(r - t) / p if p else 0.0 for r, t, p in zip(reached, targets, present)])
-        before, reached = reached, expected(steps)
-        if all(abs(r - b) <= 0.1 * CLOSE_ENOUGH * max(t, 1.0) for r, b, t in zip(reached, before, targets)):
-            break  # the least rates leave no way to come closer
-    return steps
-
-
-def rate(chances: Column, steps: list[list[float]], least: float = 1.0) -> Column:
-    """How often to use a document: from 1, each step moves it by its domains' excess, never below ``least``."""
-    found = F.lit(1.0)
-    for step in steps:
-        found = F.greatest(F.lit(least), found - sum((chances[k] * g for k, g in enumerate(step)), F.lit(0.0)))
-    return found
+    prices, rates = np.zeros(len(shares)), np.ones(len(shares))
+    use = _use(measured, rates, shares, least)
+    words = use.tokens.sum()
+    for _ in range(MOST_STEPS):
+        total = use.tokens.sum()
+        gap = use.tokens - shares * total
+        if (abs(gap) <= CLOSE_ENOUGH * total * np.maximum(shares, CLOSE_ENOUGH)).all():
+            return rates, total
+        if use.value > words * MOST_RATE ** 2 / 2:
+            return None
+        step = np.linalg.solve(use.curve + 1e-12 * words * np.eye(len(shares)), gap)
+        for _ in range(MOST_STEPS):
+            rates = 1 - (prices + step) + (prices + step) @ shares
+            reached = _use(measured, rates, shares, least)
+            if reached.value >= use.value + 1e-4 * gap @ step:
+                break
+            step = step / 4
+        prices, use = prices + step, reached
+    return None
+
+
+def _mean_rate(chances: Column, rates: list[float]) -> Column:
+    return sum((chances[k] * r for k, r in enumerate(rates)), F.lit(0.0))
+
+
+def rate(chances: Column, rates: list[float], least: float = 1.0) -> Column:
+    """How often to use a document: the mean of its domains' rates by its chances, never below ``least``."""
+    return F.greatest(F.lit(float(least)), _mean_rate(chances, rates))
 
 
 def repeat_rows(docs: DataFrame, rate_of: Column, id_col: str = "doc_id") -> DataFrame:

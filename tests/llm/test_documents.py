@@ -174,6 +174,22 @@ def test_rates_meet_the_weights_without_dropping(spark):
     assert repeated.columns == docs.columns and docs.count() < repeated.count() < 2 * docs.count()
 
 
+@pytest.mark.parametrize("chances, weights, least, want", [
+    ([[0.95, 0.05], [0.05, 0.95]], [0.9, 0.1], 1, [0.9, 0.1]),
+    ([[0.95, 0.05], [0.05, 0.95]], [0.9, 0.1], 0, [0.9, 0.1]),
+    ([[0.8, 0.1, 0.1], [0.1, 0.8, 0.1], [0.0, 0.1, 0.9], [0.3, 0.3, 0.4]], [5, 3, 2], 1, [0.5, 0.3, 0.2]),
+    ([[0.85, 0.15], [0.05, 0.95]], [0.9, 0.1], 1, None),  # out of reach
+])
+def test_rates_meet_the_weights_of_unsure_documents(spark, chances, weights, least, want):
+    measured = spark.createDataFrame([(10 + i % 7, chances[i % len(chances)]) for i in range(420)], "words int, chances array<double>")
+    rates = mixing.fit_rates(measured, weights, least)
+    used = measured.withColumn("rate", mixing.rate(F.col("chances"), rates, least))
+    sums = used.agg(F.min("rate"), F.sum(F.expr("words * rate")), F.sum("words"), *(F.sum(F.expr(f"words * rate * chances[{k}]")) for k in range(len(weights)))).first()
+    assert sums[0] >= least and (least or sums[1] == pytest.approx(sums[2]))
+    shares = [s / sums[1] for s in sums[3:]]
+    assert shares == pytest.approx(want, abs=0.002) if want else 0.75 < shares[0] < 0.85
+
+
 def test_target_like_texts_have_lower_scores(spark):
     chance = random.Random(7)
     texts = [" ".join(chance.choice(w) for _ in range(80)) for w in ("abcdef", "uvwxyz") for _ in range(40)]
