@@ -12,6 +12,7 @@ Equal vectors are one node, so large groups of copies don't crowd the graph.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from civitas.llm.lineage import cut
 
 GRAPH_DEGREE = 52
-ROUNDS = 4
+# Rounds go on until a smaller share of the edges than this is new.
+FEW_NEW = 0.001
 FIRST_TREES = 4
 GROUP_ROWS = 1024
 # Vectors on which the planes are chosen; the driver reads about so many.
@@ -61,15 +63,19 @@ def _groups(vectors: np.ndarray, planes: list[tuple[np.ndarray, float]]) -> np.n
 
 
 def _keep_best(edges: DataFrame, degree: int) -> DataFrame:
+    """The best edges of every node, and for each the share of its node's edges that are not among those marked ``old``."""
     pair = F.struct((-F.col("near")).alias("far"), "other")
-    best = edges.groupBy("node").agg(F.slice(F.array_sort(F.collect_set(pair)), 1, degree).alias("best"))
-    return best.select("node", F.explode("best").alias("e")).select("node", "e.other", (-F.col("e.far")).alias("near"))
+    best = edges.groupBy("node").agg(F.slice(F.array_sort(F.collect_set(pair)), 1, degree).alias("best"),
+                                     F.collect_list(F.when(F.col("old"), F.col("other"))).alias("known"))
+    new = F.size(F.array_except("best.other", "known")) / F.size("best")
+    return best.select("node", new.alias("new"), F.explode("best").alias("e")).select("node", "e.other", (-F.col("e.far")).alias("near"), "new")
 
 
-def neighbour_graph(vectors: DataFrame, degree: int = GRAPH_DEGREE, rounds: int = ROUNDS) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, degree: int = GRAPH_DEGREE, rounds: int | None = None) -> DataFrame:
     """``(node, other, near)`` with about the ``degree`` nearest others of every node.
 
-    ``vectors`` has distinct rows of ``(id, vector)`` of one length.
+    ``vectors`` has distinct rows of ``(id, vector)`` of one length.  Without a
+    number of ``rounds`` the graph is improved until hardly any edge is new.
     """
     total = vectors.count()
     every = max(1, round(total / SAMPLE_ROWS))
@@ -92,10 +98,13 @@ def neighbour_graph(vectors: DataFrame, degree: int = GRAPH_DEGREE, rounds: int
 
     dealt = vectors.mapInArrow(deal, "tree int, part long, id long, vector array<float>")
     home = cut(dealt.where("tree = 0").select("id", "part", "vector"))
-    graph = cut(_keep_best(dealt.groupBy("tree", "part").applyInArrow(compare, EDGES), degree))
-    for _ in range(rounds):
-        graph = cut(_keep_best(graph.union(_neighbours_of_neighbours(graph, home, degree)), degree))
-    return graph
+    graph = cut(_keep_best(dealt.groupBy("tree", "part").applyInArrow(compare, EDGES).withColumn("old", F.lit(False)), degree))
+    for done in count():
+        if done == rounds or rounds is None and (graph.agg(F.avg("new")).first()[0] or 0.0) < FEW_NEW:
+            return graph.drop("new")
+        edges = graph.drop("new")
+        better = _neighbours_of_neighbours(edges, home, degree).withColumn("old", F.lit(False))
+        graph = cut(_keep_best(edges.withColumn("old", F.lit(True)).union(better), degree))
 
 
 def _block_best(ids: np.ndarray, values: np.ndarray, at: int, degree: int) -> pa.Table:
@@ -146,25 +155,27 @@ def _neighbours_of_neighbours(graph: DataFrame, home: DataFrame, degree: int) ->
     return members.groupBy("part").cogroup(needed.groupBy("place")).applyInArrow(compare, EDGES)
 
 
-def greedy_search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, hops: int = 1, width: int = 20) -> DataFrame:
+def greedy_search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, width: int = 20) -> DataFrame:
     """``(query_id, id, score)``: the best ``k`` nodes that a walk from each query's own node meets.
 
-    Each hop looks at the neighbours of the ``width`` best nodes so far, and
-    ``score`` is the inner product in double precision.
+    Each hop looks at the neighbours of the ``width`` best nodes so far.  A query
+    walks on until a hop leaves its best ``k`` as they are.  ``score`` is the
+    inner product in double precision.
     """
     step = graph.select("node", "other").union(graph.select(F.col("other").alias("node"), F.col("node").alias("other")).join(
         queries.select(F.col("id").alias("node")), "node", "left_semi"))
-    met = graph.select(F.col("node").alias("query_id"), F.col("other").alias("id"), F.col("near").cast("double").alias("score")).join(
-        queries.select(F.col("id").alias("query_id")), "query_id", "left_semi")
-    for hop in range(hops + 1):
-        last = hop == hops
-        best = _best_met(met, k if last else width)
-        if last:
-            return best
+    walking = queries.select(F.col("id").alias("query_id"))
+    first = step.select(F.col("node").alias("query_id"), F.col("other").alias("id")).join(walking, "query_id", "left_semi").distinct()
+    met = cut(inner_products(first, queries, vectors))
+    while not walking.isEmpty():
+        best = _best_met(met.join(walking, "query_id", "left_semi"), max(k, width))
         onward = best.join(step.withColumnRenamed("node", "id"), "id").select("query_id", F.col("other").alias("id"))
-        pairs = onward.union(met.select("query_id", "id")).where("query_id != id").distinct()
-        met = cut(inner_products(pairs, queries, vectors))
-    return met
+        onward = onward.where("query_id != id").distinct().join(met, ["query_id", "id"], "left_anti")
+        found = cut(inner_products(onward, queries, vectors))
+        worst = _best_met(met, k).groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("worst"))
+        walking = cut(found.join(worst, "query_id").where("worst IS NULL OR score > worst").select("query_id").distinct())
+        met = met.union(found)
+    return _best_met(met, k)
 
 
 def _best_met(met: DataFrame, count: int) -> DataFrame:

@@ -38,3 +38,15 @@ def test_graph_search_finds_nine_in_ten(spark):
     scores[np.arange(80), np.arange(0, 4000, 50)] = -np.inf
     want = {(q * 50, i) for q, row in enumerate(np.argsort(-scores, axis=1)[:, :10]) for i in row}
     assert len(met) == len(want) and len(met & want) >= 0.9 * len(want)
+
+
+def test_search_walks_on_while_it_finds_better(spark):
+    # A ring of points, each linked to the next ones only, and far from its best neighbours.
+    turn = np.arange(400) * 2 * np.pi / 400
+    size = 1 + np.arange(400) / 400
+    values = np.stack([np.cos(turn) * size, np.sin(turn) * size], 1).astype(np.float32)
+    rows = frame(spark, values, "float")
+    links = [(i, i + n, float(values[i] @ values[i + n])) for i in range(400) for n in (1, 2, 3) if i + n < 400]
+    found = neighbours.greedy_search(spark.createDataFrame(links, neighbours.EDGES), rows, rows.where("id = 100"), 3, width=3)
+    want = np.argsort(-(values @ values[100]))[:3]
+    assert sorted(r["id"] for r in found.collect()) == sorted(want.tolist())
