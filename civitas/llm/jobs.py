@@ -12,7 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civitas.llm import language_models, mixing, near_duplicates, neighbours, personal_data, secrets, tokens, topk_search, toxicity
+from civitas.llm import (language_models, mixing, near_duplicates, neighbours, personal_data, repeated_lines, secrets, tokens, topk_search,
+                         toxicity)
 from civitas.llm.labels import labelled_sample
 from civitas.llm.lineage import cut
 from civitas.tables import read_table
@@ -134,6 +135,13 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.concat_ws(",", *(F.when(F.size(s) > 0, _spans_text(s)) for s in (F.col("known"), added))).alias("spans"))
 
 
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many it loses as other documents repeat them, and a digest of the rest."""
+    left = repeated_lines.drop_repeated_lines(documents(spark, folder))
+    return left.select(F.col("id").alias("doc_id"), F.col("n_lines").cast("long").alias("n_lines"),
+                       F.col("n_dropped").cast("long").alias("n_dropped"), F.sha2("text", 256).alias("kept_sha256"))
+
+
 def _vectors(spark: SparkSession, folder: str) -> DataFrame:
     """``(id, vector)`` of the embeddings that can be searched; of rows that repeat an id, one counts."""
     rows = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
