@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import fnmatch
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,21 +62,31 @@ def relations_by_pattern(spark: SparkSession, table_pattern: str, exclude: str =
                          database: str | None = None) -> dict[str, DataFrame]:
     """Catalog tables and views whose names match a case-insensitive LIKE
     pattern ('%' any text, '_' one character), in name order.  ``database``
-    may itself be a pattern; matches are then named ``database.table``."""
+    may itself be a pattern, unless a database has just that name; matches are
+    then named ``database.table``."""
     def like(name: str, pattern: str) -> bool:
-        glob = pattern.lower().replace("*", "[*]").replace("?", "[?]").replace("%", "*").replace("_", "?")
-        return fnmatch.fnmatchcase(name.lower(), glob)
-
-    if database and any(ch in database for ch in "%_"):
-        # A database pattern: every matching database is searched.
-        out = {}
-        for db in sorted(d.name for d in spark.catalog.listDatabases() if like(d.name, database)):
-            out.update({f"{db}.{n}": df for n, df in relations_by_pattern(spark, table_pattern, exclude, db).items()})
-        return out
-    tables = spark.catalog.listTables(database) if database else spark.catalog.listTables()
-    names = sorted(t.name for t in tables
-                   if not (database and t.isTemporary) and like(t.name, table_pattern) and not (exclude and like(t.name, exclude)))
-    return {n: spark.table(n if not database else f"{database}.{n}") for n in names}
+        parts = {"%": ".*", "_": "."}
+        return re.fullmatch("".join(parts.get(ch) or re.escape(ch) for ch in pattern.lower()), name.lower(), re.DOTALL) is not None
+
+    def tables_of(db: str | None) -> list[str]:
+        tables = spark.catalog.listTables(db) if db else spark.catalog.listTables()
+        return sorted(t.name for t in tables if not (db and t.isTemporary) and like(t.name, table_pattern) and not (exclude and like(t.name, exclude)))
+
+    databases = sorted(d.name for d in spark.catalog.listDatabases())
+    if database and any(ch in database for ch in "%_") and database not in databases:
+        found = [f"{db}.{n}" for db in databases if like(db, database) for n in tables_of(db)]
+        return {name: spark.table(name) for name in found}
+    return {n: spark.table(n if not database else f"{database}.{n}") for n in tables_of(database)}
+
+
+def union_by_pattern(spark: SparkSession, table_pattern: str, exclude: str = "", database: str | None = None, **kwargs) -> DataFrame:
+    """Union every table that ``relations_by_pattern`` finds, over all their columns.
+
+    Each row names its table in lower case; ``kwargs`` go to ``union_relations``."""
+    found = relations_by_pattern(spark, table_pattern, exclude, database)
+    if not found:
+        raise ValueError(f"no table matches {table_pattern!r}" + (f" in {database!r}" if database else ""))
+    return union_relations({name.lower(): df for name, df in found.items()}, **kwargs)
 
 
 def union_by_prefix(spark: SparkSession, prefix: str, exclude: str = "", database: str | None = None,

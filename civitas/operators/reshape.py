@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,22 +88,57 @@ def unpivot(df: DataFrame, exclude, remove=(), field_name: str = "field_name",
     return prepared.unpivot(ids, values, field_name, value_name)
 
 
-def pivot(df: DataFrame, group_by, column: str, values, agg: str = "sum", then_value=1,
-          else_value=0, prefix: str = "", suffix: str = "", cmp: str = "=") -> DataFrame:
+def pivot(df: DataFrame, group_by, column: str, values, agg: str = "sum", then_value=1, else_value=0,
+          prefix: str = "", suffix: str = "", cmp: str = "=", distinct: bool = False, safe_names: bool = False) -> DataFrame:
     """One conditional aggregate per listed value: ``agg(case when column cmp
     value then then_value else else_value end)``.  An absent combination
     yields ``else_value`` aggregated (0 for counts), never NULL.  ``cmp``
-    'contains' tests membership in an array column."""
+    'contains' tests membership in an array column.  ``distinct`` aggregates
+    distinct values only; ``then_value`` may be a column, and an ``else_value`` of
+    None leaves other rows out of a count.  ``safe_names`` turns each value into
+    a column name that needs no quotes."""
     ops = {"=": lambda a, b: a == b, "!=": lambda a, b: a != b, ">": lambda a, b: a > b,
            "<": lambda a, b: a < b, ">=": lambda a, b: a >= b, "<=": lambda a, b: a <= b,
            "contains": lambda a, b: F.array_contains(a, b)}
-    fn = getattr(F, agg)
-    aggs = [fn(F.when(ops[cmp](col(column), F.lit(v)), F.lit(then_value)).otherwise(F.lit(else_value)))
-            .alias(f"{prefix}{v}{suffix}") for v in values]
+    if distinct:
+        fn = {"sum": F.sum_distinct, "count": F.count_distinct}.get(agg) or getattr(F, agg)
+    else:
+        fn = getattr(F, agg)
+    name = (lambda v: re.sub(r"[^a-z0-9_]", "", re.sub(r"[ -]+", "_", str(v).lower()))) if safe_names else str
+    aggs = [fn(F.when(ops[cmp](col(column), F.lit(v)), then_value if isinstance(then_value, Column) else F.lit(then_value)).otherwise(F.lit(else_value)))
+            .alias(f"{prefix}{name(v)}{suffix}") for v in values]
     keys = [group_by] if isinstance(group_by, str) else list(group_by)
     return df.groupBy(*keys).agg(*aggs)
 
 
+# Labels whose flags share one long.
+_FLAGS = 62
+
+
+def distinct_by_label(df: DataFrame, group_by: str, members: str, labels: str, names: dict[str, str], total: str) -> DataFrame:
+    """Distinct members of each group, in ``total`` and for each label in a column of its own.
+
+    ``members`` and ``labels`` are arrays, so labels overlap, and a member may turn
+    up under several of them in several rows; ``names`` gives the column of every
+    label counted.  NULL members count nowhere, but their groups stay.
+
+    A row's labels become bits before its members are unfolded, and a member's bits
+    are joined before they are counted.  So there is one row per member and group,
+    not one per column, and a large group is counted in many tasks.
+    """
+    words = [list(names)[i:i + _FLAGS] for i in range(0, len(names), _FLAGS)]
+
+    def bits(word: list[str]) -> Column:
+        flags = (F.when(F.array_contains(labels, F.lit(label)), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long") for bit, label in enumerate(word))
+        return reduce(lambda a, b: a.bitwiseOR(b), flags)
+
+    flagged = df.select(group_by, *(bits(word).alias(f"__bits{i}") for i, word in enumerate(words)), F.explode_outer(members).alias("__member"))
+    each = flagged.groupBy(group_by, "__member").agg(*(F.bit_or(f"__bits{i}").alias(f"__bits{i}") for i in range(len(words))))
+    counts = [F.count_if(F.col("__member").isNotNull() & (F.col(f"__bits{i}").bitwiseAND(F.lit(1 << bit)) != 0)).alias(names[label])
+              for i, word in enumerate(words) for bit, label in enumerate(word)]
+    return each.groupBy(group_by).agg(F.count("__member").alias(total), *counts)
+
+
 def group_by_ordinals(df: DataFrame, n: int, *aggs) -> DataFrame:
     """Group by the first ``n`` columns."""
     return df.groupBy(*df.columns[:n]).agg(*aggs)

@@ -28,29 +28,25 @@ def _instant(day: dt.date) -> dt.datetime:
 
 def date_spine(spark: SparkSession, datepart: str, start_date: dt.date, end_date: dt.date) -> DataFrame:
     """``date_<part>`` = start + i parts for every i with the result before
-    ``end_date`` (end excluded), generated in parallel with ``range``."""
+    ``end_date`` (end excluded), generated in parallel with ``range``.
+
+    Steps of a day or more between dates give dates; between instants they keep
+    the time of day and give instants, as shorter steps always do."""
     part = datepart.lower()
     name = f"date_{part}"
-    if part in ("month", "quarter", "year"):
-        months = {"month": 1, "quarter": 3, "year": 12}[part]
-        n = ((end_date.year - start_date.year) * 12 + end_date.month - start_date.month) // months + 1
-        ids = spark.range(0, max(n, 0))
-        out = ids.select(F.add_months(F.lit(start_date), (F.col("id") * months).cast("int")).alias(name))
+    first, stop = _instant(start_date), _instant(end_date)
+    months = {"month": 1, "quarter": 3, "year": 12}.get(part)
+    if months:
+        n = ((stop.year - first.year) * 12 + stop.month - first.month) // months + 1
+        at = F.timestamp_add("MONTH", (F.col("id") * months).cast("int"), F.lit(first))
     else:
         step = _STEP[part]
-        first, stop = _instant(start_date), _instant(end_date)
         n = int((stop - first) / step) + 1
-        ids = spark.range(0, max(n, 0))
-        if part in ("day", "week"):
-            days = (F.col("id") * (step.days)).cast("int")
-            out = ids.select(F.date_add(F.lit(start_date), days).alias(name))
-        else:
-            secs = F.col("id") * int(step.total_seconds())
-            base = F.lit(first)
-            out = ids.select((F.unix_micros(base) + secs * 1_000_000).alias("__us")) \
-                     .select(F.timestamp_micros("__us").alias(name))
-            return out.where(F.col(name) < F.lit(stop))
-    return out.where(F.col(name) < F.lit(end_date))
+        at = F.timestamp_micros(F.unix_micros(F.lit(first)) + F.col("id") * (step // dt.timedelta(microseconds=1)))
+    spine = spark.range(0, max(n, 0)).select(at.alias(name)).where(F.col(name) < F.lit(stop))
+    by_date = months or part in ("day", "week")
+    instants = isinstance(start_date, dt.datetime) or isinstance(end_date, dt.datetime)
+    return spine.select(F.col(name).cast("date").alias(name)) if by_date and not instants else spine
 
 
 def day_spine_between(bounds: DataFrame, start: Column, end: Column, name: str = "date_day") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -14,13 +14,14 @@ def sort_rows(df: DataFrame, keys, ascending) -> DataFrame:
 
 
 def top_column_values(df: DataFrame, column: str, max_records: int | None = None,
-                      count_name: str = "n", value_name: str | None = None) -> DataFrame:
+                      count_name: str = "n", value_name: str | None = None, order_by: Column | None = None) -> DataFrame:
     """Distinct values of ``column`` by how often they occur, most frequent
     first, ties by value ascending with NULL first, optionally the first
-    ``max_records``.  Counting is a combinable aggregation; only the final
-    top-k keeps the limit."""
-    counted = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    ordered = counted.orderBy(F.col(count_name).desc(), F.col(column).asc_nulls_first())
+    ``max_records``.  ``order_by`` may be any other aggregate of a value's rows,
+    such as ``F.sum("followers")``; ``count_name`` then holds that.  The
+    aggregation is combinable; only the final top-k keeps the limit."""
+    counted = df.groupBy(column).agg((F.count(F.lit(1)) if order_by is None else order_by).alias(count_name))
+    ordered = counted.orderBy(F.col(count_name).desc_nulls_last(), F.col(column).asc_nulls_first())
     if max_records is not None:
         ordered = ordered.limit(max_records)
     if value_name:

@@ -34,14 +34,15 @@ def stats_with_key(stats: DataFrame) -> DataFrame:
     })
 
 
-def latest_stats(stats: DataFrame, columns=None) -> DataFrame:
+def latest_stats(stats: DataFrame, columns=None, ties=()) -> DataFrame:
     """The latest statistics reading of every space key, with ``columns``
     (all of them by default).  Naming the columns matters: the latest row is
-    picked as one struct, and only the columns named here are read."""
+    picked as one struct, and only the columns named here are read.  ``ties``
+    settles readings of one instant: the greatest counts."""
     keyed = stats_with_key(stats)
     if columns is not None:
         keyed = keyed.select("space_key", "reading_at", *[c for c in columns if c not in ("space_key", "reading_at")])
-    return latest_per_key(keyed, "space_key", ["reading_at"])
+    return latest_per_key(keyed, "space_key", ["reading_at", *ties])
 
 
 def latest_profiles(profiles: DataFrame, columns=None) -> DataFrame:

@@ -16,8 +16,8 @@ from civitas.functions.text import slugify_names
 from civitas.functions.urls import allowlist_avatar, prefixed_url
 from civitas.operators.latest import best_row_per_key
 from civitas.operators.merge import upsert_by_key
-from civitas.plans.common import latest_profiles, latest_stats, start, tables
-from civitas.session import shared_dir
+from civitas.plans.common import latest_profiles, latest_stats, start, stats_with_key, tables
+from civitas.session import new_run_dir, shared_dir
 from civitas.sources.versioned import VersionedTable
 
 # Bases of the profile links a document carries.
@@ -29,6 +29,7 @@ IPFS_GATEWAY = "https://ipfs.example/ipfs/"
 AVATAR_HOSTS = ("pbs.twimg.example",)
 MIN_FOLLOWERS = 100
 AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 DOCUMENT_FIELDS = ["ensDomain", "name", "about", "symbol", "twitterProfileUrl", "websiteUrl", "avatarUrl",
                    "githubProfileUrl", "snapshotProfileUrl"]
@@ -39,9 +40,14 @@ def candidate_documents(profiles: DataFrame, stats: DataFrame, min_followers: in
     """One document per slug from current profiles of spaces whose latest
     reading has at least ``min_followers``; the most-followed space wins a
     shared slug, ties by the smallest id."""
-    followed = latest_stats(stats, ["followers"]).where(F.col("followers") >= min_followers).select(
-        F.col("space_key"), "followers")
-    p = latest_profiles(profiles, ["name", "about", "symbol", "twitter", "website", "avatar", "github"]).join(followed, F.col("id") == F.col("space_key"), "inner")
+    return documents_of(profiles, latest_stats(stats, ["followers"], ties=["followers"]), min_followers, avatar_hosts)
+
+
+def documents_of(profiles: DataFrame, followed: DataFrame, min_followers: int = MIN_FOLLOWERS, avatar_hosts=AVATAR_HOSTS) -> DataFrame:
+    """``candidate_documents`` where the current ``(space_key, followers)`` are known."""
+    followed = followed.where(F.col("followers") >= min_followers).select("space_key", "followers")
+    p = latest_profiles(profiles, ["name", "about", "symbol", "twitter", "website", "avatar", "github"]).join(
+        followed, F.col("id") == F.col("space_key"), "inner")
     docs = p.select(
         F.col("id").alias("ensDomain"), "name", "about", "symbol",
         prefixed_url(SOCIAL_BASE, "twitter").alias("twitterProfileUrl"),
@@ -90,6 +96,59 @@ def sync_versions(table: VersionedTable, profiles: DataFrame, stats: DataFrame,
     return table.write(merged)
 
 
+CHANGE_SCHEMA = ("version int, synced_at timestamp, object_id string, slug string, change string, field string, "
+                 "old_value string, new_value string")
+
+
+def field_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``(object_id, slug, change, field, old_value, new_value)``: the fields in which two
+    versions differ; of a document that is new, those that aren't NULL."""
+    old = before.select(F.col("object_id").alias("old_id"), *(F.col(f).alias(f"old_{f}") for f in DOCUMENT_FIELDS))
+    both = after.join(old, F.col("object_id") == F.col("old_id"), "left")
+    fields = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f"old_{f}").alias("old_value"), F.col(f).alias("new_value")) for f in DOCUMENT_FIELDS))
+    changed = F.filter(fields, lambda f: ~f["old_value"].eqNullSafe(f["new_value"]))
+    change = F.when(F.col("old_id").isNull(), "insert").otherwise("update")
+    return both.select("object_id", "slug", change.alias("change"), F.explode(changed).alias("f")).select("object_id", "slug", "change", "f.*")
+
+
+def followers_by_sync(stats: DataFrame, syncs: list[dt.datetime]) -> DataFrame:
+    """``(space_key, sync, reading_at, followers)``: the latest reading of every space in
+    the time before each sync, so that later syncs need not read all statistics again."""
+    keyed = stats_with_key(stats).select("space_key", "reading_at", "followers")
+    sync = F.size(F.filter(F.array(*(F.lit(t) for t in syncs)), lambda t: t < F.col("reading_at")))
+    latest = keyed.groupBy("space_key", sync.alias("sync")).agg(F.max(F.struct("reading_at", "followers")).alias("latest"))
+    return latest.select("space_key", "sync", "latest.*")
+
+
+def replay_syncs(table: VersionedTable, changes_path: str, directory: DataFrame, profiles: DataFrame, stats: DataFrame,
+                 avatar_hosts=AVATAR_HOSTS) -> DataFrame:
+    """Sync the directory once for every profile collection, as it was known then, and
+    return what each sync changed.
+
+    Each merge reads the version before it and is written as the next; its changes
+    are kept below ``changes_path`` beside the versions.
+    """
+    spark = profiles.sparkSession
+    # One row a collection run, so the calendar bounds this list.
+    syncs = [_EPOCH + dt.timedelta(microseconds=us) for (us,) in
+             profiles.select(F.unix_micros("scraped_at").alias("us")).where("us IS NOT NULL").distinct().orderBy("us").collect()]
+    if not syncs:
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    readings = VersionedTable(spark, f"{changes_path}/followers").replace(followers_by_sync(stats, syncs))
+    current = table.replace(directory)
+    for number, at in enumerate(syncs):
+        followed = readings.where(F.col("sync") <= number).groupBy("space_key").agg(F.max(F.struct("reading_at", "followers")).alias("latest"))
+        known = profiles.where(F.col("scraped_at") <= F.lit(at))
+        documents = documents_of(known, followed.select("space_key", "latest.followers"), avatar_hosts=avatar_hosts)
+        merged = table.replace(merge_documents(current, documents, at))
+        field_changes(current, merged).write.parquet(f"{changes_path}/changes/version={number + 1}")
+        current = merged
+    # The time of each sync belongs to its version.
+    made = spark.createDataFrame(list(enumerate(syncs, 1)), "version int, synced_at timestamp")
+    stored = spark.read.schema(CHANGE_SCHEMA.replace("synced_at timestamp, ", "")).parquet(f"{changes_path}/changes")
+    return stored.join(made, "version").select(*(part.split()[0] for part in CHANGE_SCHEMA.split(", ")))
+
+
 # ---------------------------------------------------------------- jobs
 
 def sync_directory(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, avatar_hosts=AVATAR_HOSTS,
@@ -103,6 +162,14 @@ def sync_directory(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF, a
     return VersionedTable(spark, f"{base}/directory").replace(merged)
 
 
+def directory_sync_history(spark: SparkSession, root: str, avatar_hosts=AVATAR_HOSTS, out: str | None = None) -> DataFrame:
+    """The fields that each successive sync of the directory inserted or changed."""
+    start(spark)
+    base = out or new_run_dir(spark, "directory-history")
+    directory, profiles, stats = tables(spark, root, "directory_entries", "space_profiles", "space_stats")
+    return replay_syncs(VersionedTable(spark, f"{base}/directory"), base, directory, profiles, stats, avatar_hosts)
+
+
 def extract_handles_to_track(spark: SparkSession, root: str, base: str = SOCIAL_BASE) -> DataFrame:
     """Distinct social handles to fetch next, from the directory's profile URLs."""
     start(spark)

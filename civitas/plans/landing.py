@@ -2,25 +2,26 @@
 
 Each job reads ``api_payloads`` under its declared schema, keeps the
 responses it may load, turns them into typed rows and writes them partitioned
-by collection day (a rerun of a day replaces that day).  Responses that must
-not be loaded are listed with a reason in a quarantine table so they can be
-fetched again.
+by collection day.  Landing a day again replaces all of it, even where the new
+responses give no rows.  Responses that must not be loaded are listed with a
+reason in a quarantine table so they can be fetched again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.functions.dates import utc_date
 from civitas.operators.latest import first_per_key
+from civitas.operators.reshape import unify_missing
 from civitas.plans.common import start
 from civitas.session import new_run_dir
 from civitas.sources import payloads as pl
-from civitas.sources.snapshots import write_dated
-from civitas.sources.versioned import VersionedTable
+from civitas.sources.snapshots import LandedDays, write_dated
 from civitas.tables import API_PAYLOAD_SCHEMA, read_table, table_path
 
 EXPLORE_COLUMNS = ["id", "name", "avatar", "private", "categories", *pl.EXPLORE_COUNTERS, "scraped_at", "scraped_date"]
@@ -48,38 +49,50 @@ def space_pages(payloads: DataFrame) -> DataFrame:
     return first.select(*SPACE_COLUMNS)
 
 
-def _land(spark, rows: DataFrame, path: str, columns, reading) -> DataFrame:
-    write_dated(rows.select(*columns), path, reading=reading)
-    return spark.read.schema(rows.select(*columns).schema).parquet(path).select(*columns)
+def landed_days(payloads: DataFrame, day: dt.date | None, *endpoints: str) -> DataFrame:
+    """The days that a landing replaces: ``day``, or all on which the endpoints answered, usably or not."""
+    if day is not None:
+        return payloads.sparkSession.createDataFrame([(day,)], "day date")
+    answered = payloads.where(F.col("endpoint").isin(*endpoints)) if endpoints else payloads
+    return answered.select(utc_date("fetched_at").alias("day")).distinct()
+
+
+def _land(spark, rows: DataFrame, path: str, days: DataFrame, reading) -> DataFrame:
+    landed = LandedDays(spark, path)
+    rows = unify_missing(rows)
+    landed.land(rows, days, reading)
+    return landed.read(rows.schema)
 
 
 def _out(spark, out):
     return out or new_run_dir(spark, "landing")
 
 
-def write_quarantine(spark: SparkSession, payloads: DataFrame, out: str) -> DataFrame:
-    return VersionedTable(spark, f"{out}/quarantine").replace(pl.quarantine_reasons(payloads))
+def write_quarantine(spark: SparkSession, payloads: DataFrame, out: str, day: dt.date | None = None, name: str = "quarantine") -> DataFrame:
+    reasons = pl.quarantine_reasons(payloads).withColumn("scraped_date", utc_date("fetched_at"))
+    return _land(spark, reasons, f"{out}/{name}", landed_days(payloads, day), ()).drop("scraped_date")
 
 
-def land_explore(spark: SparkSession, payloads: DataFrame, out: str, reading=()) -> DataFrame:
-    return _land(spark, pl.explore_rows(payloads), f"{out}/explore", EXPLORE_COLUMNS, reading)
+def land_explore(spark: SparkSession, payloads: DataFrame, out: str, reading=(), day: dt.date | None = None) -> DataFrame:
+    rows = pl.explore_rows(payloads).select(*EXPLORE_COLUMNS)
+    return _land(spark, rows, f"{out}/explore", landed_days(payloads, day, "explore"), reading)
 
 
-def land_spaces(spark: SparkSession, payloads: DataFrame, out: str, reading=()) -> DataFrame:
-    return _land(spark, space_pages(payloads), f"{out}/spaces", SPACE_COLUMNS, reading)
+def land_spaces(spark: SparkSession, payloads: DataFrame, out: str, reading=(), day: dt.date | None = None) -> DataFrame:
+    return _land(spark, space_pages(payloads), f"{out}/spaces", landed_days(payloads, day, "spaces"), reading)
 
 
-def land_users(spark: SparkSession, payloads: DataFrame, out: str, reading=()) -> DataFrame:
-    return _land(spark, pl.social_profile_rows(payloads), f"{out}/users", SOCIAL_COLUMNS, reading)
+def land_users(spark: SparkSession, payloads: DataFrame, out: str, reading=(), day: dt.date | None = None) -> DataFrame:
+    rows = pl.social_profile_rows(payloads).select(*SOCIAL_COLUMNS)
+    return _land(spark, rows, f"{out}/users", landed_days(payloads, day, "users"), reading)
 
 
-def land_chat(spark: SparkSession, payloads: DataFrame, out: str, reading=()) -> DataFrame:
+def land_chat(spark: SparkSession, payloads: DataFrame, out: str, reading=(), day: dt.date | None = None) -> DataFrame:
     for name, schema in (("guild", pl.GUILD_RECORD_SCHEMA), ("channel", pl.CHANNEL_RECORD_SCHEMA)):
         objs = pl.object_rows(payloads, name, schema).withColumn("scraped_date", utc_date("fetched_at"))
-        write_dated(objs, f"{out}/{name}s", reading=reading)
+        _land(spark, objs, f"{out}/{name}s", landed_days(payloads, day, name), reading)
     msgs = pl.chat_message_rows(payloads).withColumn("scraped_date", utc_date("fetched_at"))
-    write_dated(msgs, f"{out}/messages", reading=reading)
-    return spark.read.schema(msgs.schema).parquet(f"{out}/messages").select(*MESSAGE_COLUMNS)
+    return _land(spark, msgs, f"{out}/messages", landed_days(payloads, day, "messages"), reading).select(*MESSAGE_COLUMNS)
 
 
 def land_explore_snapshot(spark: SparkSession, root: str, out: str | None = None,
@@ -89,22 +102,22 @@ def land_explore_snapshot(spark: SparkSession, root: str, out: str | None = None
     start(spark)
     out = _out(spark, out)
     p = _payloads(spark, root, day)
-    write_quarantine(spark, p.where(F.col("endpoint") == "explore"), out)
-    return land_explore(spark, p, out, (table_path(root, "api_payloads"),))
+    write_quarantine(spark, p.where(F.col("endpoint") == "explore"), out, day, "explore_quarantine")
+    return land_explore(spark, p, out, (table_path(root, "api_payloads"),), day)
 
 
 def land_space_pages(spark: SparkSession, root: str, out: str | None = None,
                      day: dt.date | None = None) -> DataFrame:
     """Land paged profile responses: the first record per space and day."""
     start(spark)
-    return land_spaces(spark, _payloads(spark, root, day), _out(spark, out), (table_path(root, "api_payloads"),))
+    return land_spaces(spark, _payloads(spark, root, day), _out(spark, out), (table_path(root, "api_payloads"),), day)
 
 
 def land_social_profiles(spark: SparkSession, root: str, out: str | None = None,
                          day: dt.date | None = None) -> DataFrame:
     """Land batches of nested social profiles as flat rows."""
     start(spark)
-    return land_users(spark, _payloads(spark, root, day), _out(spark, out), (table_path(root, "api_payloads"),))
+    return land_users(spark, _payloads(spark, root, day), _out(spark, out), (table_path(root, "api_payloads"),), day)
 
 
 def land_chat_payloads(spark: SparkSession, root: str, out: str | None = None,
@@ -112,7 +125,7 @@ def land_chat_payloads(spark: SparkSession, root: str, out: str | None = None,
     """Messages one row per message per page; server and channel objects
     land as side tables beside them."""
     start(spark)
-    return land_chat(spark, _payloads(spark, root, day), _out(spark, out), (table_path(root, "api_payloads"),))
+    return land_chat(spark, _payloads(spark, root, day), _out(spark, out), (table_path(root, "api_payloads"),), day)
 
 
 def quarantine_bad_payloads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -138,14 +151,15 @@ def daily_collection_run(spark: SparkSession, root: str, day: dt.date | None = N
     by endpoint; every landing and the quarantine read from it."""
     start(spark)
     out = _out(spark, out)
-    staged = stage_payloads(spark, _payloads(spark, root, day), f"{out}/_staged_payloads")
+    # Each run stages for itself, so none lands what an earlier one left.
+    staged = stage_payloads(spark, _payloads(spark, root, day), f"{out}/_staged_payloads/run={uuid.uuid4().hex}")
     landed = {
-        "explore": land_explore(spark, staged, out),
-        "spaces": land_spaces(spark, staged, out),
-        "users": land_users(spark, staged, out),
+        "explore": land_explore(spark, staged, out, day=day),
+        "spaces": land_spaces(spark, staged, out, day=day),
+        "users": land_users(spark, staged, out, day=day),
     }
-    msgs = land_chat(spark, staged, out)
-    quarantine = write_quarantine(spark, staged, out)
+    msgs = land_chat(spark, staged, out, day=day)
+    quarantine = write_quarantine(spark, staged, out, day)
 
     def per_day(name: str, df: DataFrame, day_col) -> DataFrame:
         return (df.groupBy(day_col.alias("scraped_date")).agg(F.count(F.lit(1)).alias("rows"))

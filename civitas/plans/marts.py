@@ -64,17 +64,18 @@ def current_social(readings: DataFrame) -> DataFrame:
 
 def dim_community(stats: DataFrame, profiles: DataFrame, handles: DataFrame, readings: DataFrame,
                   min_followers: int = MIN_FOLLOWERS, gateway: str = IPFS_GATEWAY,
-                  current: DataFrame | None = None, social: DataFrame | None = None) -> DataFrame:
+                  current: DataFrame | None = None, social: DataFrame | None = None, carry=()) -> DataFrame:
     """The community dimension.
 
     The governance profile wins for handle and location (the social profile
     fills NULLs), the social description replaces an empty ('') about, and
     the social image (without '_normal') wins for the avatar.  Statistics
     without a profile keep a row with a NULL id; rows are distinct.
-    ``current`` / ``social`` may pass precomputed current snapshots.
+    ``current`` / ``social`` may pass precomputed current snapshots; ``carry``
+    names further columns of theirs to keep, NULL in rows without an id.
     """
     e = current if current is not None else latest_stats(stats, ["followers"])
-    e = e.where(F.col("followers") >= min_followers).select("space_key")
+    e = e.where(F.col("followers") >= min_followers).select("space_key", *[c for c in carry if c in e.columns])
     p = latest_profiles(profiles, ["name", "symbol", "location", "about", "twitter", "github", "website",
                                    "avatar", "network"]).alias("p")
     h = handles.select(F.col("id").alias("h_id"), F.col("twitter").alias("h_twitter"))
@@ -83,7 +84,7 @@ def dim_community(stats: DataFrame, profiles: DataFrame, handles: DataFrame, rea
     u = u.select(
         F.col("screen_name").alias("u_screen_name"), F.col("location").alias("u_location"),
         F.col("description").alias("u_description"), F.col("created_at").alias("u_created_at"),
-        F.col("profile_image_url").alias("u_image"))
+        F.col("profile_image_url").alias("u_image"), *[c for c in carry if c in u.columns])
     joined = (e.join(p, F.col("p.id") == F.col("space_key"), "left")
               .join(h, F.col("h_id") == F.col("p.id"), "left"))
     joined = joined.withColumn("__twitter", fallback_on_null("p.twitter", "h_twitter"))
@@ -98,6 +99,7 @@ def dim_community(stats: DataFrame, profiles: DataFrame, handles: DataFrame, rea
         parse_social_date("u_created_at").alias("twitter_created_date"),
         F.col("p.github").alias("github"), F.col("p.website").alias("website"),
         avatar.alias("avatar"), F.col("p.network").alias("network"),
+        *[F.when(F.col("p.id").isNotNull(), F.col(c)).alias(c) for c in carry],
     ).distinct()
 
 

@@ -11,7 +11,7 @@ from civitas.functions.dates import add_months_keep_time, utc_date
 from civitas.functions.text import bool_to_text, slugify_labels, slugify_names
 from civitas.functions.urls import url_host, url_path
 from civitas.operators.merge import latest_non_null_per_key
-from civitas.operators.reshape import nullcheck, pivot
+from civitas.operators.reshape import distinct_by_label, nullcheck, pivot
 from civitas.operators.topk import top_column_values
 from civitas.plans.common import latest_profiles, latest_stats, start, tables
 from civitas.session import shared_dir
@@ -107,6 +107,15 @@ def profile_day(profiles: DataFrame, day: dt.date | None = None) -> DataFrame:
     return profiles.where((F.col("scraped_at") >= F.lit(lo)) & (F.col("scraped_at") < F.lit(hi)))
 
 
+def reach_by_category(profiles: DataFrame) -> DataFrame:
+    """Distinct members of each network's current communities, in all and per category.
+
+    Categories are compared without case and outer blanks."""
+    cur = latest_profiles(profiles, ["network", "categories", "members"])
+    cur = cur.withColumn("categories", F.transform("categories", lambda c: F.lower(F.trim(c))))
+    return distinct_by_label(cur, "network", "members", "categories", {c: c for c in PIVOT_CATEGORIES}, "all_members")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _profiles(spark, root):
@@ -178,6 +187,12 @@ def scan_profile_day(spark: SparkSession, root: str, day: dt.date | None = None)
     return profile_day(_profiles(spark, root), day).select("id", "name", "twitter", "followersCount", "scraped_at")
 
 
+def member_reach_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """How many different people each kind of community reaches per network."""
+    start(spark)
+    return reach_by_category(tables(spark, root, "space_profiles")[0])
+
+
 # ------------------------------------------------- the same rules in DuckDB SQL
 
 _LATEST = """
@@ -221,4 +236,11 @@ PROFILE_SQL = {
         where cast(timezone('UTC', scraped_at) as date) = (select max(cast(timezone('UTC', scraped_at) as date)) from space_profiles)""",
     "merge_profile_updates": """select id, arg_max(name, scraped_at) as name, arg_max(symbol, scraped_at) as symbol, arg_max(about, scraped_at) as about, arg_max(location, scraped_at) as location, arg_max(avatar, scraped_at) as avatar, arg_max(network, scraped_at) as network, arg_max(github, scraped_at) as github, arg_max(twitter, scraped_at) as twitter, arg_max(website, scraped_at) as website, arg_max(members, scraped_at) as members, arg_max(followersCount, scraped_at) as followersCount, arg_max(proposalsCount, scraped_at) as proposalsCount, arg_max(private, scraped_at) as private,
         max(scraped_at) as scraped_at from space_profiles group by id""",
+    "member_reach_by_category": """
+        with p as (select network, members, list_transform(coalesce(categories, []), lambda c: lower(trim(c))) as cats from space_profiles
+          qualify row_number() over (partition by id order by scraped_at desc) = 1),
+        m as (select network, cats, unnest(members) as member from p)
+        select n.network, """ + ", ".join(["count(distinct member)"] + [f"count(distinct case when list_contains(cats, '{c}') then member end)"
+                                                                       for c in PIVOT_CATEGORIES]) + """
+        from (select distinct network from p) n left join m on m.network is not distinct from n.network group by n.network""",
 }

@@ -58,7 +58,6 @@ CHANNEL_RECORD_SCHEMA = _struct([
     ("parent_id", _L), ("nsfw", _B), ("rate_limit_per_user", _I),
 ])
 
-_END_MARK = "end of body"
 _NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 _INTEGER_TEXT = r"^-?[0-9]+$"
 
@@ -67,19 +66,48 @@ def _path(parts) -> str:
     return "$" + "".join(f"['{p}']" for p in parts)
 
 
+# A Variant holds at most 128 MiB, which no JSON text of this many bytes needs.
+LONG_BODY = 24 << 20
+# Where the records of the endpoints that return many are found.
+_RECORDS = {"explore": ("struct<spaces: map<string, variant>>", "spaces"),
+            "spaces": ("struct<data: struct<spaces: array<variant>>>", "data.spaces"),
+            "users": ("array<variant>", None), "messages": ("array<variant>", None)}
+
+
+def _end_mark(body) -> Column:
+    """What follows a body when it is parsed; no text can hold its own hash by chance."""
+    return F.hex(F.xxhash64(body))
+
+
+def strict_json(body) -> Column:
+    """A text as a Variant, NULL when it is not JSON as a whole.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array elements: anything after it would leave other elements behind."""
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(', "'), _end_mark(body), F.lit('"]')))
+    whole = F.transform(F.array(pair), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string") == _end_mark(body), F.try_variant_get(v, "$[0]", "variant")))
+    return whole[0]
+
+
 def parsed(payloads: DataFrame) -> DataFrame:
     """Payloads with ``doc``: the body as a Variant, NULL when it is not JSON.
     Payloads that already carry ``doc`` (a staged parse) are kept as they are.
 
-    The parser stops after the first value, so the body is parsed as the first
-    of two array elements: text after it would leave other elements behind."""
+    A body longer than ``LONG_BODY`` is read record by record instead, each a
+    Variant of its own: ``keyed`` or ``listed`` holds them, and ``doc`` is empty."""
     if "doc" in payloads.columns:
         return payloads
-    pair = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f', "{_END_MARK}"]')))
-    whole = F.transform(F.array(pair), lambda v: F.when(
-        (F.try_variant_get(v, "$[1]", "string") == _END_MARK) & F.try_variant_get(v, "$[2]", "variant").isNull(),
-        F.try_variant_get(v, "$[0]", "variant")))
-    return payloads.withColumn("doc", whole[0])
+    long = (F.octet_length("body") > LONG_BODY) & F.col("endpoint").isin(list(_RECORDS))
+    # As a member of an object that another member follows, a body that is not JSON as a whole hides that other one.
+    text = F.concat(F.lit('{"body":'), "body", F.lit(', "end": "'), _end_mark("body"), F.lit('"}'))
+    reads = {f"__{name}": F.when(long & (F.col("endpoint") == name), F.from_json(text, f"body {schema}, end string"))
+             for name, (schema, _) in _RECORDS.items()}
+    records = {name: F.col(f"__{name}.body" + (f".{path}" if path else "")) for name, (_, path) in _RECORDS.items()}
+    ended = F.coalesce(*(F.col(f"{read}.end") for read in reads)) == _end_mark("body")
+    doc = F.when(long, F.when(ended, F.parse_json(F.lit("{}")))).otherwise(strict_json("body"))
+    return payloads.withColumns(reads).withColumns({
+        "doc": doc, "keyed": records.pop("explore"), "listed": F.coalesce(*records.values())}).drop(*reads)
 
 
 def extract_fields(record: Column, schema: T.StructType, prefix: tuple = ()) -> list[Column]:
@@ -105,7 +133,13 @@ def counter_is_valid(record: Column, field: str) -> Column:
 
 
 def _explore_map(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$.spaces", "map<string,variant>")
+    return F.coalesce("keyed", F.try_variant_get(doc, "$.spaces", "map<string,variant>"))
+
+
+def _items(doc: Column) -> Column:
+    """The elements of a body that is an array, else NULL."""
+    items = F.when(F.schema_of_variant(doc).startswith("ARRAY"), F.try_variant_get(doc, "$", "array<variant>"))
+    return F.coalesce("listed", items)
 
 
 def explore_has_bad_counter(doc: Column) -> Column:
@@ -166,7 +200,7 @@ def space_page_rows(payloads: DataFrame) -> DataFrame:
     """Records of the paged profile responses, each with its page, position
     and payload (the order in which it was seen)."""
     p = _ok(payloads, "spaces")
-    pages = F.try_variant_get("doc", "$.data.spaces", "array<variant>")
+    pages = F.coalesce("listed", F.try_variant_get("doc", "$.data.spaces", "array<variant>"))
     recs = p.select("payload_id", "page", "fetched_at", F.posexplode(pages).alias("pos", "rec"))
     return recs.select("payload_id", "page", "pos", *extract_fields(F.col("rec"), SPACE_RECORD_SCHEMA),
                        utc_date("fetched_at").alias("scraped_date"))
@@ -174,22 +208,14 @@ def space_page_rows(payloads: DataFrame) -> DataFrame:
 
 def social_profile_rows(payloads: DataFrame) -> DataFrame:
     """One flat row per profile of every usable users payload, no dedupe."""
-    p = _ok(payloads, "users")
-    doc = F.col("doc")
-    items = _when_usable(doc, F.schema_of_variant(doc).startswith("ARRAY"),
-                         F.try_variant_get(doc, "$", "array<variant>"), "array<variant>")
-    recs = p.select("payload_id", "fetched_at", F.explode(items).alias("rec"))
+    recs = _ok(payloads, "users").select("payload_id", "fetched_at", F.explode(_items(F.col("doc"))).alias("rec"))
     return recs.select("payload_id", *extract_fields(F.col("rec"), SOCIAL_PROFILE_SCHEMA),
                        F.col("fetched_at").alias("scraped_at"), utc_date("fetched_at").alias("scraped_date"))
 
 
 def chat_message_rows(payloads: DataFrame) -> DataFrame:
     """One flat row per message of every usable message page."""
-    p = _ok(payloads, "messages")
-    doc = F.col("doc")
-    items = _when_usable(doc, F.schema_of_variant(doc).startswith("ARRAY"),
-                         F.try_variant_get(doc, "$", "array<variant>"), "array<variant>")
-    recs = p.select("payload_id", "fetched_at", F.explode(items).alias("rec"))
+    recs = _ok(payloads, "messages").select("payload_id", "fetched_at", F.explode(_items(F.col("doc"))).alias("rec"))
     flat = recs.select("payload_id", "fetched_at", *extract_fields(F.col("rec"), CHAT_MESSAGE_RECORD_SCHEMA))
     return flat.select(
         "payload_id", F.col("id").alias("message_id"), "channel_id", "author_id", "author_username",
@@ -213,8 +239,7 @@ def ingest_keyed_json(payloads: DataFrame, path: str, schema: T.StructType, key_
     '$.spaces') becomes one row per key: the key, then the record's fields
     under ``schema`` (absent fields NULL).  Other payload columns are kept."""
     keep = [c for c in payloads.columns if c != body]
-    entries = payloads.select(*keep, F.explode(F.try_variant_get(F.try_parse_json(body), path,
-                                                                 "map<string,variant>")).alias(key_name, "__rec"))
+    entries = payloads.select(*keep, F.explode(F.try_variant_get(strict_json(body), path, "map<string,variant>")).alias(key_name, "__rec"))
     return entries.select(*keep, key_name, *extract_fields(F.col("__rec"), schema))
 
 
@@ -223,8 +248,7 @@ def ingest_json_array(payloads: DataFrame, path: str, schema: T.StructType, body
     """An array at ``path`` ('$' for a top-level array) becomes one row per
     element with its position; nested objects are flattened."""
     keep = [c for c in payloads.columns if c != body]
-    recs = payloads.select(*keep, F.posexplode(F.try_variant_get(F.try_parse_json(body), path,
-                                                                 "array<variant>")).alias(position, "__rec"))
+    recs = payloads.select(*keep, F.posexplode(F.try_variant_get(strict_json(body), path, "array<variant>")).alias(position, "__rec"))
     return recs.select(*keep, position, *extract_fields(F.col("__rec"), schema))
 
 

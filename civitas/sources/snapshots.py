@@ -1,18 +1,22 @@
 """Dated snapshot datasets: Parquet partitioned by a date column.
 
-Writing a day replaces that day's partition and leaves the others alone
-(dynamic partition overwrite), so a rerun of a day never doubles it.
+``write_dated`` replaces the partition of every day it has rows of and leaves the
+others alone (dynamic partition overwrite), so a rerun of a day never doubles it.
+``LandedDays`` also replaces a day that has no rows any more.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civitas.functions.dates import path_date
+from civitas.sources.versioned import path_exists
 
 
 def _under(path: str, root: str) -> bool:
@@ -60,6 +64,38 @@ def small_write_partitions(spark: SparkSession, min_size: str = "16k"):
             spark.conf.set(key, before)
 
 
+class LandedDays:
+    """A dated dataset where landing a day again replaces all of it.
+
+    Every landing writes a folder of its own, partitioned by day, and then one
+    small file that names the days it covers, with rows or without.  That file
+    makes the landing valid as a whole, and each day is read from the latest
+    landing that covers it.  Nothing is overwritten or deleted, so readers are
+    never disturbed, and a landing that broke off is never seen.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, date_column: str = "scraped_date"):
+        self.spark, self.path, self.date_column = spark, path.rstrip("/"), date_column
+
+    def land(self, rows: DataFrame, days: DataFrame, reading=()) -> None:
+        """Replace the ``days`` (one date column) by ``rows``, which may have none of some."""
+        landing = f"landing={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        write_dated(rows, f"{self.path}/rows/{landing}", self.date_column, reading)
+        days.toDF("day").where("day IS NOT NULL").distinct().coalesce(1).write.parquet(f"{self.path}/days/{landing}")
+
+    def read(self, schema: T.StructType, days: list[dt.date] | None = None) -> DataFrame:
+        """The rows of every day's latest landing (or of ``days`` only), in the columns of ``schema``."""
+        if not path_exists(self.spark, f"{self.path}/days"):
+            return self.spark.createDataFrame([], schema)
+        landings = self.spark.read.schema("day date, landing string").parquet(f"{self.path}/days")
+        # One row a day: the calendar bounds what comes back, and only those folders are read.
+        latest = {day: landing for day, landing in landings.groupBy("day").agg(F.max("landing")).collect() if days is None or day in set(days)}
+        stored = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("landing", T.StringType())]))
+        folder = F.concat_ws("/", "landing", F.col(self.date_column).cast("string"))
+        rows = stored.parquet(f"{self.path}/rows").where(folder.isin([f"{landing}/{day}" for day, landing in latest.items()]))
+        return rows.select(*schema.names)
+
+
 def read_dated(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

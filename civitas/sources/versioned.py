@@ -15,12 +15,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The file system that holds ``path``, the path itself, and the JVM it lives in."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = filesystem(spark, path)
+    return fs.exists(p)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -28,7 +34,7 @@ class VersionedTable:
 
     def versions(self) -> list[str]:
         """Committed versions, oldest first."""
-        fs, p, jvm = _fs(self.spark, self.path)
+        fs, p, jvm = filesystem(self.spark, self.path)
         if not fs.exists(p):
             return []
         out = []

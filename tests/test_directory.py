@@ -85,3 +85,45 @@ def test_versioned_syncs_read_the_current_version(spark, odd_root, tmp_path):
 def test_sync_matches_duckdb_sql(spark, request, scale):
     root = request.getfixturevalue(scale)
     assert_same_rows(directory.sync_directory(spark, root), duck(root), directory.SYNC_DIRECTORY_SQL)
+
+
+def _table(spark, schema, rows):
+    return spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields) for row in rows], schema)
+
+
+def test_history_of_syncs_by_hand(spark, small_root, tmp_path):
+    """Made up: alpha is known already and changes its name's case; beta has enough followers only by the second sync."""
+    from civitas.sources.versioned import VersionedTable
+    from civitas.tables import SPACE_PROFILE_SCHEMA, SPACE_STATS_SCHEMA
+
+    at = lambda day: dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc)
+    entries = _table(spark, read_table(spark, small_root, "directory_entries").schema, [
+        dict(object_id="1", slug="alpha", name="Alpha", about="kept", source="manual"), dict(object_id="2", slug="alpha", name="ALPHA", source="manual")])
+    profiles = _table(spark, SPACE_PROFILE_SCHEMA, [
+        dict(id="a.eth", name="Alpha", scraped_at=at(2)), dict(id="b.eth", name="Beta", about="new", scraped_at=at(2)),
+        dict(id="a.eth", name="ALPHA", scraped_at=at(4)), dict(id="b.eth", name="Beta", about="new", scraped_at=at(4))])
+    stats = _table(spark, SPACE_STATS_SCHEMA, [dict(id=i, followers=n, scraped_at=f"2024-01-0{day}T00:00:00Z", private=False) for i, n, day in
+                                               (("a.eth", 500, 1), ("b.eth", 5, 2), ("b.eth", 100, 3), ("b.eth", 1, 5))])
+    history = directory.replay_syncs(VersionedTable(spark, str(tmp_path / "directory")), str(tmp_path), entries, profiles, stats)
+    found = {(r["version"], r["synced_at"].day, r["slug"], r["object_id"] if r["slug"] == "alpha" else None, r["change"], r["field"], r["old_value"], r["new_value"])
+             for r in history.collect()}
+    vote = "https://vote.example/#/"
+    assert found == {
+        *((1, 2, "alpha", i, "update", f, None, v) for i in "12" for f, v in (("ensDomain", "a.eth"), ("snapshotProfileUrl", vote + "a.eth"))),
+        (1, 2, "alpha", "2", "update", "name", "ALPHA", "Alpha"),
+        *((2, 4, "alpha", i, "update", "name", "Alpha", "ALPHA") for i in "12"),
+        *((2, 4, "beta", None, "insert", f, None, v) for f, v in
+          (("ensDomain", "b.eth"), ("name", "Beta"), ("about", "new"), ("snapshotProfileUrl", vote + "b.eth")))}
+
+
+def test_changes_lead_from_the_first_version_to_the_last(spark, odd_root, tmp_path):
+    from civitas.sources.versioned import VersionedTable
+
+    history = directory.directory_sync_history(spark, odd_root, out=str(tmp_path)).orderBy("version").collect()
+    fields = lambda df: {r["object_id"]: {f: r[f] for f in directory.DOCUMENT_FIELDS} for r in df.collect()}
+    documents = fields(read_table(spark, odd_root, "directory_entries"))
+    for change in history:
+        document = documents.setdefault(change["object_id"], dict.fromkeys(directory.DOCUMENT_FIELDS))
+        assert document[change["field"]] == change["old_value"] != change["new_value"]
+        document[change["field"]] = change["new_value"]
+    assert history and documents == fields(VersionedTable(spark, f"{tmp_path}/directory").read())

@@ -6,6 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from civitas.plans import landing
 from civitas.sources.payloads import EXPLORE_COUNTERS
@@ -192,6 +193,78 @@ def test_rerunning_a_day_replaces_it(spark, tmp_path, odd_root):
     assert again.count() == first
 
 
+def payloads_of(spark, rows):
+    """Made-up responses: (endpoint, day of March 2024, status, body)."""
+    from civitas.tables import API_PAYLOAD_SCHEMA
+
+    at = lambda day: dt.datetime(2024, 3, day, 9, tzinfo=dt.timezone.utc)
+    return spark.createDataFrame([(i, e, "/", 0, at(day), status, body) for i, (e, day, status, body) in enumerate(rows)], API_PAYLOAD_SCHEMA)
+
+
+def explore_body(*names):
+    return json.dumps({"spaces": {name: {"name": name, "followers": 3} for name in names}})
+
+
+def test_a_rerun_replaces_its_day_and_no_other(spark, tmp_path):
+    out, ids = str(tmp_path / "landed"), lambda df: sorted((r["id"], r["scraped_date"].day) for r in df.collect())
+    first = payloads_of(spark, [("explore", 1, 200, explore_body("a", "b")), ("explore", 2, 200, explore_body("a", "b"))])
+    assert ids(landing.land_explore(spark, first, out)) == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
+    fresh = payloads_of(spark, [("explore", 2, 200, explore_body("c"))])
+    for _ in range(2):
+        assert ids(landing.land_explore(spark, fresh, out)) == [("a", 1), ("b", 1), ("c", 2)]
+    # Nothing usable came back, so the day has no rows any more.
+    failed = payloads_of(spark, [("explore", 2, 429, "{}")])
+    assert ids(landing.land_explore(spark, failed, out)) == [("a", 1), ("b", 1)]
+    assert ids(landing.land_explore(spark, failed.limit(0), out, day=dt.date(2024, 3, 1))) == []
+
+
+def test_a_landing_that_broke_off_is_not_seen(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "landed")
+    landing.land_explore(spark, payloads_of(spark, [("explore", 1, 200, explore_body("a"))]), out)
+    whole = landing.landed_days
+    monkeypatch.setattr(landing, "landed_days", lambda *a: whole(*a).select(F.raise_error(F.lit("stopped")).cast("date")))
+    again = payloads_of(spark, [("explore", 1, 200, explore_body("b"))])
+    with pytest.raises(Exception, match="stopped"):
+        landing.land_explore(spark, again, out)
+    monkeypatch.undo()
+    kept = landing.land_explore(spark, payloads_of(spark, [("explore", 2, 200, explore_body("c"))]), out)
+    assert sorted(r["id"] for r in kept.collect()) == ["a", "c"]
+
+
+def test_collection_days_in_one_folder_do_not_meet(spark, tmp_path):
+    root, out = tmp_path / "root", str(tmp_path / "run")
+    rows = [("explore", 1, 200, explore_body("a")), ("channel", 1, 200, '{"id": 1}'), ("users", 1, 500, "[]"),
+            ("explore", 2, 200, explore_body("a")), ("users", 2, 200, "[")]
+    payloads_of(spark, rows).write.parquet(f"{root}/api_payloads.parquet")
+    for day in (1, 2, 2):
+        summary = landing.daily_collection_run(spark, str(root), dt.date(2024, 3, day), out)
+    assert {(r["dataset"], r["scraped_date"].day): r["rows"] for r in summary.collect()} == {
+        ("explore", 1): 1, ("explore", 2): 1, ("quarantine", 1): 1, ("quarantine", 2): 1}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_long_bodies_are_read_record_by_record(spark, scale, monkeypatch):
+    from civitas.sources import payloads as sources
+
+    monkeypatch.setattr(sources, "LONG_BODY", 100)
+    root = _root(scale)
+    jobs = [(landing.quarantine_bad_payloads, expected_quarantine), (landing.land_explore_snapshot, expected_explore),
+            (landing.land_space_pages, expected_pages), (landing.land_social_profiles, expected_users),
+            (landing.land_chat_payloads, expected_messages)]
+    for job, expected in jobs:
+        assert _sorted(rows_of_spark(job(spark, root))) == _sorted(expected(_payloads(root)))
+
+
+def test_text_after_a_long_body_makes_it_invalid(spark, monkeypatch):
+    from civitas.sources import payloads as sources
+
+    monkeypatch.setattr(sources, "LONG_BODY", 10)
+    rows = [("explore", 1, 200, explore_body("a") + tail) for tail in ("", " ", " x", ', "end": "end of body"}', "}")]
+    rows += [("users", 1, 200, '{"errors": ["none"]}'), ("users", 1, 200, "[1, 2, 3, 4, 5")]
+    reasons = {r["payload_id"]: r["reason"] for r in sources.quarantine_reasons(payloads_of(spark, rows)).collect()}
+    assert reasons == {i: "invalid_json" for i in (2, 3, 4, 6)}
+
+
 def test_collection_run_reports_every_dataset(spark, small_root):
     out = landing.daily_collection_run(spark, small_root)
     assert {r["dataset"] for r in out.collect()} >= {"explore", "spaces", "users", "messages"}

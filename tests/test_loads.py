@@ -5,7 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from civitas.plans import loads
-from civitas.tables import read_table
+from civitas.sources.periods import PeriodTable, load_by_period, period_edge, period_number
+from civitas.sources.snapshots import LandedDays
+from civitas.streaming import archive
+from civitas.tables import CHAT_MESSAGE_SCHEMA, read_table
+from tests.oracle import assert_same_rows, duck
 
 
 def _same(a, b):
@@ -40,24 +44,60 @@ def _expected_period_rows(src):
         *loads.LOADED_SOCIAL_COLUMNS)
 
 
-def test_insert_by_period_resumes_without_doubles(spark, root, tmp_path):
-    from civitas.sources.incremental import insert_by_period
-
+def test_period_load_resumes_without_doubles(spark, root, tmp_path):
     src = read_table(spark, root, "social_readings")
     want = _expected_period_rows(src)
-    target = str(tmp_path / "target")
-    project = lambda df: df.select(*loads.LOADED_SOCIAL_COLUMNS)
-    first = insert_by_period(spark, src, target, "scraped_at", loads.LOAD_START, loads.LOAD_STOP,
-                             transform=project, max_periods=5)
-    assert first.count() == 5
-    insert_by_period(spark, src, target, "scraped_at", loads.LOAD_START, loads.LOAD_STOP, transform=project)
-    got = spark.read.parquet(target)
-    assert _same(got, want)
+    target = PeriodTable(spark, str(tmp_path / "target"), want.schema)
+    load = lambda **more: load_by_period(src, target, "scraped_at", loads.LOAD_START, loads.LOAD_STOP,
+                                         transform=lambda df: df.select(*loads.LOADED_SOCIAL_COLUMNS), **more)
+    assert load(max_periods=5).count() == 5
+    load()
+    assert _same(target.read(), want)
     # Running again loads nothing new.
-    again = insert_by_period(spark, src, target, "scraped_at", loads.LOAD_START, loads.LOAD_STOP, transform=project)
-    assert again.count() == 0 and _same(spark.read.parquet(target), want)
-    log = spark.read.parquet(target + "_periods")
-    assert log.agg(F.sum("rows")).first()[0] == want.count()
+    log = load()
+    assert _same(target.read(), want) and log.agg(F.sum("rows_loaded")).first()[0] == want.count()
+
+
+@pytest.fixture
+def moments(spark):
+    """Made-up instants on and beside the edges of months, one of them twice."""
+    at = ["2024-01-31 00:00:00", "2024-01-31 00:00:00.000001", "2024-02-01 00:00:00", "2024-02-29 00:00:00", "2024-02-29 00:00:00.000001",
+          "2024-04-30 12:00:00", "2024-04-30 12:00:00", "2024-05-31 23:59:59.998", "2024-05-31 23:59:59.999", None]
+    return spark.createDataFrame([(i, t) for i, t in enumerate(at)], "n int, t string").select("n", F.col("t").cast("timestamp").alias("at"))
+
+
+def test_full_refresh_by_month(spark, moments, tmp_path):
+    target = PeriodTable(spark, str(tmp_path / "target"), moments.schema)
+    utc = lambda *day: dt.datetime(*day, tzinfo=dt.timezone.utc)
+    target.append(moments, utc(2020, 1, 1), utc(2021, 1, 1))
+    args = (moments, target, "at", utc(2024, 1, 31), utc(2024, 6, 1), "month")
+
+    def whole():
+        log = target.log().orderBy("period_start").select(F.date_format("period_start", "MM-dd"), F.date_format("period_end", "MM-dd"), "rows_loaded")
+        return sorted(r["n"] for r in target.read().collect()), [tuple(r) for r in log.collect()]
+
+    # Months that lack day 31 end on their last day.
+    want = [1, 2, 3, 4, 5, 6, 7], [("01-31", "02-29", 3), ("02-29", "03-31", 1), ("03-31", "04-30", 0), ("04-30", "05-31", 2), ("05-31", "06-30", 1)]
+    for _ in range(2):
+        load_by_period(*args, full_refresh=True)
+        assert whole() == want
+
+    # Killed while the second month is written: some files are there, but no commit.
+    load_by_period(*args, full_refresh=True, max_periods=1)
+    moments.write.parquet(f"{target.current_load()}/period=20240229T000000.000000-20240331T000000.000000-killed")
+    (tmp_path / "target" / target.current_load().split("/")[-1] / "period=20240229T000000.000000-20240331T000000.000000-killed" / "_SUCCESS").unlink()
+    assert whole()[0] == [1, 2, 3]
+    load_by_period(*args)
+    assert whole() == want
+
+
+@pytest.mark.parametrize("period", ["hour", "day", "week", "month", "quarter", "year"])
+def test_every_instant_lies_within_its_period(spark, period):
+    start = dt.datetime(2023, 11, 30, 7, tzinfo=dt.timezone.utc)
+    instants = [start + dt.timedelta(hours=h, microseconds=us) for h in range(0, 12_000, 317) for us in (0, 1)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(instants) if t > start], "i int, at timestamp")
+    for i, number in rows.select("i", period_number(F.col("at"), start, period)).collect():
+        assert period_edge(start, period, number) < instants[i] <= period_edge(start, period, number + 1)
 
 
 def test_insert_by_period_load_job(spark, small_root):
@@ -130,3 +170,36 @@ def test_load_matches_duckdb_sql(spark, odd_root, name):
     from tests.oracle import assert_same_rows, duck
 
     assert_same_rows(getattr(loads, name)(spark, odd_root), duck(odd_root), loads.LOADS_SQL[name])
+
+
+@pytest.mark.parametrize("scale", ["root", "odd_root"])
+def test_message_archive_matches_duckdb_sql(spark, request, scale):
+    root = request.getfixturevalue(scale)
+    assert_same_rows(loads.stream_message_archive(spark, root), duck(root), loads.LOADS_SQL["stream_message_archive"])
+
+
+def test_archive_does_not_depend_on_the_order_of_arrival(spark, odd_root, tmp_path):
+    messages = read_table(spark, odd_root, "chat_messages")
+    found = []
+    half = F.pmod(F.xxhash64("message_id", "fetched_at"), F.lit(2))
+    for name, parts in (("one", (0, 1)), ("other", (1, 0))):
+        source, out = tmp_path / name, str(tmp_path / f"{name}-out")
+        source.mkdir()
+        # The source grows between two runs, and each run takes its files one by one.
+        for part in parts:
+            messages.where(half == part).repartition(2).write.mode("append").parquet(str(source / "chat_messages.parquet"))
+            kept = loads.stream_message_archive(spark, str(source), out, max_files=1)
+        found.append(sorted(map(repr, kept.collect())))
+    assert found[0] == found[1] == sorted(map(repr, loads.stream_message_archive(spark, odd_root).collect()))
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    """As after a failure between the merge and the stream's own log."""
+    at = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = lambda *versions: loads.archived_rows(spark.createDataFrame(
+        [(1 << 40, 5, (7, "x", "x", False), text, "", edited, 0, False, False, [], 0, None, at + dt.timedelta(days=day)) for text, edited, day in versions],
+        CHAT_MESSAGE_SCHEMA))
+    store = LandedDays(spark, str(tmp_path / "a"), "id_time")
+    for batch in (rows(("new", "e", 3)), rows(("old", None, 1), ("older", None, 0)), rows(("new", "e", 3)), rows(("new too", None, 3))):
+        archive.merge_into(store, batch, "message_id", loads.VERSION_ORDER)
+    assert [r["content"] for r in store.read(batch.schema).collect()] == ["new"]

@@ -83,3 +83,54 @@ def test_generic_json_ingestion(spark):
         spark.createDataFrame([(1, '[{"n": 1}, {"n": 2}]')], "pid long, body string"), "$",
         T.StructType([T.StructField("n", T.LongType())]))
     assert [(r["pos"], r["n"]) for r in arr.orderBy("pos").collect()] == [(0, 1), (1, 2)]
+
+
+def test_distinct_members_of_overlapping_labels(spark):
+    labels = [f"l{i}" for i in range(70)]
+    rows = [("1", ["l0", "l69"], ["ann", "bob", "ann"]), ("1", ["l1"], ["ann", None]), ("1", None, ["cid"]), (None, ["l0"], []), ("2", ["l0"], None)]
+    df = spark.createDataFrame(rows, "network string, labels array<string>, members array<string>")
+    out = {r["network"]: r for r in reshape.distinct_by_label(df, "network", "members", "labels", {l: l for l in labels}, "people").collect()}
+    assert [out["1"][c] for c in ("people", "l0", "l1", "l2", "l69")] == [3, 2, 1, 0, 2]
+    assert [(out[n]["people"], out[n]["l0"]) for n in (None, "2")] == [(0, 0), (0, 0)]
+
+
+def test_pivot_of_distinct_values_with_safe_names(spark):
+    df = spark.createDataFrame([("a", "Web 3", 5), ("a", "Web 3", 5), ("a", "Web 3", 2), ("b", "x", 1)], "k string, c string, n int")
+    out = reshape.pivot(df, "k", "c", ["Web 3"], then_value=df["n"], distinct=True, safe_names=True)
+    assert {r["k"]: r["web_3"] for r in out.collect()} == {"a": 7, "b": 0}
+
+
+def test_spine_between_instants_keeps_the_time(spark):
+    import datetime as dt
+
+    from civitas.operators.series import date_spine
+
+    at = lambda *when: dt.datetime(*when)
+    days = date_spine(spark, "day", at(2024, 1, 1, 10), at(2024, 1, 3, 10)).collect()
+    assert [r[0] for r in days] == [at(2024, 1, 1, 10), at(2024, 1, 2, 10)]
+    months = date_spine(spark, "month", at(2024, 1, 31, 9), at(2024, 3, 31, 10)).collect()
+    assert [r[0] for r in months] == [at(2024, 1, 31, 9), at(2024, 2, 29, 9), at(2024, 3, 31, 9)]
+
+
+def test_values_in_the_order_of_another_aggregate(spark):
+    from pyspark.sql import functions as F
+
+    from civitas.operators.topk import top_column_values
+
+    df = spark.createDataFrame([("often", 1), ("often", 1), ("large", 9), ("none", None)], "v string, n int")
+    assert [tuple(r) for r in top_column_values(df, "v", order_by=F.sum("n")).collect()] == [("large", 9), ("often", 2), ("none", None)]
+
+
+def test_tables_of_several_databases_by_pattern(spark):
+    import pytest
+
+    from civitas.operators import combine
+
+    for database, table in (("shards_a", "rows_1"), ("shards_b", "rows_2"), ("shards_b", "rows_backup"), ("elsewhere", "rows_3")):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT '{table}' AS name, 1 AS {database}")
+    found = combine.union_by_pattern(spark, "Rows%", exclude="%BACKUP", database="SHARDS__")
+    assert sorted(map(tuple, found.select("source_relation", "name", "shards_a", "shards_b").collect())) == [
+        ("shards_a.rows_1", "rows_1", 1, None), ("shards_b.rows_2", "rows_2", None, 1)]
+    with pytest.raises(ValueError, match="no table"):
+        combine.union_by_pattern(spark, "nothing%", database="shards%")
