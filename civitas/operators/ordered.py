@@ -30,8 +30,20 @@ def next_in_key(df: DataFrame, keys, order_cols, column: str, out: str) -> DataF
     return df.withColumn(out, F.lead(col(column)).over(w))
 
 
+# Rows that one task orders, about.
+RANGE_ROWS = 2_000_000
+
+
+def previous_of_few(df: DataFrame, value: str, out: str) -> DataFrame:
+    """``(value, out)``: every value of a column with the one before it, NULL for the first.
+
+    For columns whose values are bounded, such as distinct days: one row holds them all."""
+    ordered = df.where(F.col(value).isNotNull()).agg(F.sort_array(F.collect_list(value)).alias("__all"))
+    return ordered.select("__all", F.posexplode("__all").alias("__at", value)).select(value, F.get("__all", F.col("__at") - 1).alias(out))
+
+
 def previous_in_global_order(df: DataFrame, value: str, out: str, num_buckets: int | None = None,
-                             relative_error: float = 0.001, descending: bool = False, ties=()) -> DataFrame:
+                             relative_error: float | None = None, descending: bool = False, ties=()) -> DataFrame:
     """Add ``out``: the value of the preceding row when the whole table is
     ordered by ``value`` (ascending, or descending, which yields the next
     value); NULL for the first row.  Rows with a NULL value are dropped: they
@@ -43,13 +55,20 @@ def previous_in_global_order(df: DataFrame, value: str, out: str, num_buckets: i
     a range takes the edge value of the nearest earlier non-empty range from a
     summary with one row per range.  Only the cut points (``num_buckets - 1``
     numbers) reach the driver.
+
+    There are as many ranges as shuffle partitions, and more where these would
+    hold over ``RANGE_ROWS`` rows each; the quantiles are a quarter of a range
+    exact, so no range outgrows its task.  ``df`` is read several times: store it
+    first if it is costly.
     """
     from pyspark.ml.feature import Bucketizer
 
     spark = df.sparkSession
     if num_buckets is None:
-        num_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        num_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // RANGE_ROWS))
     num_buckets = max(1, num_buckets)
+    if relative_error is None:
+        relative_error = 1 / (4 * num_buckets)
     dtype = dict(df.dtypes)[value]
     if dtype == "date":
         order_num = F.unix_date(F.col(value)).cast("double")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civitas.functions._util import col
-from civitas.operators.ordered import next_in_key, previous_in_global_order
+from civitas.operators.ordered import next_in_key, previous_in_global_order, previous_of_few
 
 
 def _filtered(df: DataFrame, where) -> DataFrame:
@@ -185,10 +185,12 @@ def check_relationships_where(child: DataFrame, column, parent: DataFrame, field
 
 
 def check_sequential_values(df: DataFrame, column: str, interval: int = 1, datepart: str | None = None,
-                            previous_name: str = "previous_value") -> DataFrame:
+                            previous_name: str = "previous_value", few: bool = False) -> DataFrame:
     """Values that are not the previous value (in the whole table's order)
-    plus the step.  The first value passes; repeated values fail."""
-    ranked = previous_in_global_order(df, column, previous_name)
+    plus the step.  The first value passes; repeated values fail.  ``few`` says
+    that the values are bounded, as distinct days are, and need no large sort;
+    other columns are then left out."""
+    ranked = (previous_of_few if few else previous_in_global_order)(df, column, previous_name)
     if datepart is None:
         expected = F.col(previous_name) + F.lit(interval)
     elif datepart.lower() == "day" and dict(df.dtypes)[column] == "date":

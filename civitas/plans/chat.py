@@ -22,6 +22,7 @@ from civitas.functions.text import text_length
 from civitas.functions.urls import first_link, url_host, url_parameter
 from civitas.operators.ordered import previous_in_global_order
 from civitas.plans.common import start, tables
+from civitas.sources.versioned import stored
 
 # Histogram of message lengths: 20 equal buckets over [0, 2000).
 LENGTH_MIN, LENGTH_MAX, LENGTH_BUCKETS = 0, 2000, 20
@@ -64,7 +65,7 @@ def per_channel_author(messages: DataFrame) -> DataFrame:
 
 
 def previous_messages(messages: DataFrame) -> DataFrame:
-    ids = messages.select("message_id").distinct()
+    ids = stored(messages.select("message_id").distinct(), "message-ids")
     prev = previous_in_global_order(ids, "message_id", "previous_message_id")
     gap = (F.shiftright("message_id", ID_TIMESTAMP_SHIFT) - F.shiftright("previous_message_id", ID_TIMESTAMP_SHIFT))
     return prev.select("message_id", "previous_message_id", gap.alias("gap_ms"))
@@ -116,14 +117,20 @@ def stamped(guilds: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
 
 def channel_day_activity(messages: DataFrame) -> DataFrame:
     """Per channel and UTC day of sending: distinct messages, distinct
-    authors and distinct messages by bot accounts.  Every figure is a
-    combinable distinct count, so the busiest channel is split across tasks
-    on (channel, day, message) before it is counted."""
+    authors and distinct messages by bot accounts.
+
+    Repeated rows are first reduced to one a message, with its authors (nearly
+    always one), so that only the authors are left to be counted as distinct
+    and no row is copied once a figure.  Both steps spread the busiest channel
+    over many tasks."""
     sent_day = utc_date(parse_full_instant("timestamp"))
-    return (messages.groupBy("channel_id", sent_day.alias("sent_date"))
-            .agg(F.count_distinct("message_id").alias("message_count"),
-                 F.count_distinct(F.col("author.id")).alias("author_count"),
-                 F.count_distinct(F.when(F.col("author.bot"), F.col("message_id"))).alias("bot_message_count")))
+    each = messages.groupBy("channel_id", sent_day.alias("sent_date"), "message_id").agg(
+        F.bool_or("author.bot").alias("by_bot"), F.collect_set("author.id").alias("authors"))
+    rows = each.select("channel_id", "sent_date", "by_bot", F.posexplode_outer("authors").alias("place", "author_id"))
+    once = F.coalesce("place", F.lit(0)) == 0
+    return rows.groupBy("channel_id", "sent_date").agg(
+        F.count_if(once).alias("message_count"), F.count_distinct("author_id").alias("author_count"),
+        F.count_if(once & F.col("by_bot")).alias("bot_message_count"))
 
 
 def guild_activity(guilds: DataFrame, channels: DataFrame, messages: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def check_daily_runs_sequential(spark: SparkSession, root: str) -> DataFrame:
     """Reading days that do not follow the previous reading day by one day."""
     s = stats_with_key(_t(spark, root, "space_stats")[0])
     days = s.select(F.col("scraped_date").alias("reading_date")).distinct()
-    bad = q.check_sequential_values(days, "reading_date", 1, "day", previous_name="previous_date")
+    bad = q.check_sequential_values(days, "reading_date", 1, "day", previous_name="previous_date", few=True)
     return bad.select("reading_date", "previous_date")
 
 

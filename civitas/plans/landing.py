@@ -22,6 +22,7 @@ from civitas.plans.common import start
 from civitas.session import new_run_dir
 from civitas.sources import payloads as pl
 from civitas.sources.snapshots import LandedDays, write_dated
+from civitas.sources.versioned import VersionedTable
 from civitas.tables import API_PAYLOAD_SCHEMA, read_table, table_path
 
 EXPLORE_COLUMNS = ["id", "name", "avatar", "private", "categories", *pl.EXPLORE_COUNTERS, "scraped_at", "scraped_date"]
@@ -134,6 +135,33 @@ def quarantine_bad_payloads(spark: SparkSession, root: str, out: str | None = No
     return write_quarantine(spark, _payloads(spark, root), _out(spark, out))
 
 
+def requests_to_repeat(payloads: DataFrame) -> DataFrame:
+    """The requests of each day that brought nothing usable, with the attempts made and how the last one failed."""
+    day = utc_date("fetched_at").alias("fetch_date")
+    bad = pl.quarantine_reasons(payloads).select("payload_id", "reason")
+    tried = payloads.select("payload_id", "endpoint", "request", "page", "fetched_at", day).join(bad, "payload_id", "left")
+    last = F.max(F.struct("fetched_at", "payload_id", "reason"))
+    asked = tried.groupBy("endpoint", "request", "page", "fetch_date").agg(
+        F.count(F.lit(1)).alias("failed_attempts"), F.count("reason").alias("bad"), last.alias("last"))
+    return asked.where("bad = failed_attempts").select(
+        "endpoint", "request", "page", "fetch_date", "failed_attempts", F.col("last.reason").alias("last_reason"),
+        F.col("last.fetched_at").alias("last_failed_at"))
+
+
+def refetch_plan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the plan of requests that must be sent again, and return it."""
+    start(spark)
+    return VersionedTable(spark, f"{_out(spark, out)}/refetch").replace(requests_to_repeat(_payloads(spark, root)))
+
+
+REFETCH_SQL = "with q as (" + pl.QUARANTINE_SQL + """),
+t as (select p.*, q.reason, cast(timezone('UTC', p.fetched_at) as date) as fetch_date from api_payloads p left join q on q.payload_id = p.payload_id)
+select endpoint, request, page, fetch_date, count(*)::bigint as failed_attempts, arg_max(reason, (fetched_at, payload_id)) as last_reason,
+  max(fetched_at) as last_failed_at
+from t group by endpoint, request, page, fetch_date having count(reason) = count(*)
+"""
+
+
 def stage_payloads(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
     """Parse every body once and keep it as a Variant, partitioned by
     endpoint, so the landings that follow read only their endpoint and never

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civitas.functions.dates import parse_full_instant
+from civitas.functions.dates import parse_full_instant, utc_date
 from civitas.operators.asof import as_of_join
 from civitas.plans import marts
 from civitas.plans.common import social_reading_date, start, stats_with_key, tables
@@ -39,6 +39,22 @@ def messages_by_hour(messages: DataFrame) -> DataFrame:
     return joined.select("hour", count.alias("message_count"), change.alias("week_change"))
 
 
+def retention_by_cohort(messages: DataFrame) -> DataFrame:
+    """How many of the people who first wrote in a month wrote in each month after it.
+
+    Rows are reduced to one a person and month before anything else, in every task."""
+    month = F.trunc(utc_date(parse_full_instant("timestamp", zone_needed=True)), "month")
+    people = messages.where(F.col("author.id").isNotNull() & ~F.coalesce("author.bot", F.lit(False)))
+    active = people.select(F.col("author.id").alias("author_id"), month.alias("month")).where("month IS NOT NULL").distinct()
+    # A person's months are bounded by the calendar.
+    months = active.groupBy("author_id").agg(F.min("month").alias("cohort_month"), F.collect_list("month").alias("months"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    each = months.select("cohort_month", F.explode("months").alias("month")).groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("authors"))
+    # Everyone wrote in their first month, so that month holds the cohort's size.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("authors"))).over(Window.partitionBy("cohort_month"))
+    return each.select("cohort_month", "months_since", "authors", (F.col("authors") / size).alias("share"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def community_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -54,6 +70,12 @@ def hourly_chat_volume(spark: SparkSession, root: str) -> DataFrame:
     return messages_by_hour(tables(spark, root, "chat_messages")[0])
 
 
+def author_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Of the people who first wrote in a given month, how many still write in each later month."""
+    start(spark)
+    return retention_by_cohort(tables(spark, root, "chat_messages")[0])
+
+
 # ------------------------------------------------- the same rules in DuckDB SQL
 
 TIMELINE_SQL = {
@@ -75,4 +97,11 @@ TIMELINE_SQL = {
         select h.hour, coalesce(c.n, 0) as message_count,
           case when h.hour >= h.first + interval 168 hours then coalesce(c.n, 0) - coalesce(b.n, 0) end as week_change
         from h left join c on c.hour = h.hour left join c b on b.hour = h.hour - interval 168 hours""",
+    "author_retention": """with a as (select distinct author.id as id, date_trunc('month', timezone('UTC', try_cast(timestamp as timestamptz)))::date as month
+          from chat_messages where author.id is not null and not coalesce(author.bot, false)
+            and regexp_full_match(timestamp, '[0-9-]{10}[T ][0-9]{2}:[0-9]{2}(:[0-9.]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)')),
+        f as (select id, min(month) as cohort from a where month is not null group by id)
+        select f.cohort as cohort_month, date_diff('month', f.cohort, a.month)::int as months_since, count(*)::bigint as authors,
+          count(*) / (select count(*) from f g where g.cohort = f.cohort) as share
+        from a join f using (id) where a.month is not null group by f.cohort, a.month""",
 }

@@ -14,6 +14,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from civitas.session import new_run_dir
+
 
 def filesystem(spark: SparkSession, path: str):
     """The file system that holds ``path``, the path itself, and the JVM it lives in."""
@@ -27,6 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of this run and read back, for rows that several steps need."""
+    path = f"{new_run_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

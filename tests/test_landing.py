@@ -306,3 +306,18 @@ def test_social_profiles_match_duckdb_sql(spark, scale):
 
     root = _root(scale)
     assert_same_rows(landing.land_social_profiles(spark, root), duck(root), SOCIAL_PROFILE_ROWS_SQL)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_refetch_plan_matches_duckdb_sql(spark, scale):
+    from tests.oracle import assert_same_rows, duck
+
+    root = _root(scale)
+    assert_same_rows(landing.refetch_plan(spark, root), duck(root), landing.REFETCH_SQL)
+
+
+def test_only_requests_without_any_good_answer_are_repeated(spark):
+    rows = [("users", 1, 500, "[]"), ("users", 1, 200, "["), ("users", 2, 429, "{}"), ("users", 2, 200, "[]"), ("guild", 2, 404, "{}")]
+    plan = landing.requests_to_repeat(payloads_of(spark, rows)).collect()
+    assert {(r["endpoint"], r["fetch_date"].day, r["failed_attempts"], r["last_reason"]) for r in plan} == {
+        ("users", 1, 2, "invalid_json"), ("guild", 2, 1, "status")}

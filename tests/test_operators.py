@@ -134,3 +134,20 @@ def test_tables_of_several_databases_by_pattern(spark):
         ("shards_a.rows_1", "rows_1", 1, None), ("shards_b.rows_2", "rows_2", None, 1)]
     with pytest.raises(ValueError, match="no table"):
         combine.union_by_pattern(spark, "nothing%", database="shards%")
+
+
+def test_neighbours_of_few_values(spark):
+    from civitas.operators.ordered import previous_of_few
+
+    df = spark.createDataFrame([(3,), (1,), (None,), (7,), (3,)], "n int")
+    assert sorted(map(tuple, previous_of_few(df, "n", "before").collect()), key=str) == sorted([(1, None), (3, 1), (3, 3), (7, 3)], key=str)
+    assert previous_of_few(df.limit(0), "n", "before").count() == 0
+
+
+def test_order_over_many_small_ranges(spark, monkeypatch):
+    from civitas.operators import ordered
+
+    monkeypatch.setattr(ordered, "RANGE_ROWS", 100)
+    rows = spark.range(5000).selectExpr("id * id AS n")
+    plan = ordered.previous_in_global_order(rows, "n", "before")
+    assert plan.where("before != pow(round(sqrt(n)) - 1, 2)").count() == 0 and plan.count() == 5000

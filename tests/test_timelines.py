@@ -32,3 +32,12 @@ def test_hours_without_messages_are_there(spark):
     assert len(found) == 170 and sum(r["message_count"] for r in found) == 3
     assert [(r["message_count"], r["week_change"]) for r in (found[0], found[167], found[168], found[169])] == [(2, None), (0, None), (0, -2), (1, 1)]
     assert timelines.messages_by_hour(spark.createDataFrame([], "message_id long, timestamp string")).count() == 0
+
+
+def test_retention_by_hand(spark):
+    """Made up: ann and bob start in January, ann comes back in March; the bot and the message without a time don't count."""
+    rows = [(1, "2024-01-05T00:00:00Z"), (1, "2024-03-31T23:00:00Z"), (1, "2024-03-31T23:00:00Z"), (2, "2024-01-31T23:30:00-01:00"),
+            (2, "2024-01-31T00:00:00Z"), (3, "2024-02-01T00:00:00Z"), (9, "2024-01-01T00:00:00Z"), (3, "never")]
+    messages = spark.createDataFrame([((who, who == 9), when) for who, when in rows], "author struct<id: long, bot: boolean>, timestamp string")
+    found = {(r["cohort_month"].month, r["months_since"]): (r["authors"], r["share"]) for r in timelines.retention_by_cohort(messages).collect()}
+    assert found == {(1, 0): (2, 1.0), (1, 1): (1, 0.5), (1, 2): (1, 0.5), (2, 0): (1, 1.0)}
