@@ -210,3 +210,54 @@ def test_licences_come_from_notices_or_the_nearest_folder(spark):
     assert {r["path"]: (r["licence"], r["stated_in"]) for r in found} == {
         "a/LICENSE": ("MIT", "a/LICENSE"), "a/b/x.py": ("Apache-2.0", "a/b/x.py"), "a/b/y.py": ("MIT", "a/LICENSE"),
         "a/b/c/COPYING": ("GPL", "a/b/c/COPYING"), "a/b/c/z": ("GPL", "a/b/c/COPYING"), "q": (None, None)}
+
+
+# Usual notices, as they stand in files.
+NOTICES = {
+    "MIT License": "MIT",
+    "Licensed under the MIT License.": "MIT",
+    "// SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+    "/*\n * Tool\n *\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public"
+    " License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n *\n */": "GPL",
+    "                                 Apache License\n                           Version 2.0, January 2004\n"
+    "                        http://www.apache.org/licenses/\n\n   TERMS AND CONDITIONS": "Apache-2.0",
+    "# Copyright 2021 The Authors\n#\n# Licensed under the BSD License\n": "BSD",
+    "Released under a license of our own.": None,
+    "SPDX-License-Identifier: Zlib": None,
+    "He lost his driving license in Rome.": None,
+    "Wir kommen mit der Bahn.": None,
+}
+
+
+def test_usual_notices_are_found(spark):
+    prose = [(f"p/{i}", "The work of the public library is free for any person.\n" * 3) for i in range(60)]
+    files = [(f"f/{i}.c", f"int x;\n\n{text}\nint main;") for i, text in enumerate(NOTICES)]
+    found = {r["path"]: r["licence"] for r in licenses.notices(spark.createDataFrame(prose + files, "path string, text string")).collect()}
+    assert found == {f"f/{i}.c": licence for i, licence in enumerate(NOTICES.values()) if licence}
+
+
+def test_licence_cosines_equal_a_plain_version(spark):
+    import math
+
+    chance = random.Random(5)
+    phrases = [text for _, _, text in licenses.TEMPLATES] + ["the work", "free of charge", "a café in Rome", "public", "2.0"]
+    texts = ["\n".join(" ".join(chance.sample(chance.choice(phrases).split(), 1) * chance.randint(1, 2) + chance.choice(phrases).split()[:chance.randint(1, 30)])
+                       for _ in range(chance.randint(1, 4))) for _ in range(150)] + ODD
+    files = spark.createDataFrame([(f"f{i}", t) for i, t in enumerate(texts)], "path string, text string")
+    words = lambda text: set(re.findall(r"[^\W_]+", text.lower()))
+    known = [(licence, needed, words(text)) for licence, needed, text in licenses.TEMPLATES]
+    vocabulary = set().union(*(k[2] for k in known))
+    spread = {w: sum(w in words(t or "") for t in texts) for w in vocabulary}
+    weight = lambda w: 1 + math.log((1 + len(texts)) / (1 + spread[w])) if w in spread else 1 + math.log(1 + len(texts)) / 2
+    size = lambda some: math.sqrt(sum(weight(w) ** 2 for w in some))
+    want = {}
+    for i, text in enumerate(texts):
+        for passage in (text or "").split("\n") + [text or ""] * ("\n" in (text or "").strip("\n")):
+            own = words(passage)
+            for licence, needed, template in known:
+                if own and (needed is None or needed in own):
+                    cosine = size(own & template) ** 2 / (size(own) * size(template))
+                    if cosine >= licenses.LEAST_COSINE:
+                        want[f"f{i}"] = max(want.get(f"f{i}", 0), cosine)
+    got = {r["path"]: r["cosine"] for r in licenses.notices(files).collect()}
+    assert got.keys() == want.keys() and len(got) > 20 and all(abs(got[p] - want[p]) < 1e-9 for p in got)
