@@ -1,11 +1,12 @@
 """Personal data in texts: fixed formats, and more of its kind found by context.
 
 Four formats are found by pattern and checked by their own rules.  They also
-serve as seeds: the words before them and the shape of the text form patterns,
-such as "call me on" before ``999-9999``.  Patterns and the identifiers they
-find score each other over a few rounds, and patterns that mostly introduce
-known identifiers add what else they introduce.  All steps are column
-expressions and joins of short rows; the texts are read once and never shuffled.
+serve as seeds: the words before an identifier are a pattern, such as "me on".
+A pattern that mostly introduces known identifiers adds whatever else it
+introduces, of any format, and what is found that way is known in the next
+round, so it leads to new patterns where it turns up elsewhere.  All steps are
+column expressions and joins of short rows; the texts are read once and never
+shuffled.
 """
 
 from __future__ import annotations
@@ -23,16 +24,19 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CONTEXT_KIND = "context"
-# What may be an identifier: a run of visible characters with a digit in it.
-CANDIDATE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
+# What may be an identifier: a run of visible characters with a digit or an @ in it.
+CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 
-ROUNDS = 3
-LEAST_SEEDS = 3
+ROUNDS = 4
+# A pattern is trusted if it introduces identifiers worth about this many known ones, and little else.
+LEAST_KNOWN = 3
 CONFIDENT = 0.8
 
 
 def _spans(text: Column, pattern: str, kind: str, holds=None) -> Column:
-    """Matches of a pattern as ``array<struct<kind,start,end,match,before>>``, in code points."""
+    """Matches of a pattern as ``array<struct<kind,start,end,match,before>>``, in code points.
+
+    ``before`` is the end of the text since the match before, which is shown as ``#``."""
     matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     empty = F.array().cast("array<struct<kind:string,start:int,end:int,match:string,before:string>>")
     pairs = F.arrays_zip(matches.alias("match"), F.slice(gaps, 1, F.size(matches)).alias("before"))
@@ -41,7 +45,7 @@ def _spans(text: Column, pattern: str, kind: str, holds=None) -> Column:
         start = state["at"] + F.length(pair["before"])
         end = start + F.length(pair["match"])
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["match"].alias("match"),
-                        F.substring(pair["before"], -60, 60).alias("before"))
+                        F.concat(F.when(state["at"] > 0, "# ").otherwise(""), F.substring(pair["before"], -60, 60)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), place, lambda state: state["spans"])
@@ -80,19 +84,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``(id, known, found)`` of every row: spans of the fixed formats, and those that context adds.
 
     A NULL or empty text has none.  Offsets count code points, the end is
-    exclusive, and added spans never overlap known ones.
+    exclusive, and added spans never overlap known ones.  Repeated rows each get
+    their spans, and count once as evidence.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("place"),
                         known_spans(text).alias("known"), _spans(text, CANDIDATE, CONTEXT_KIND).alias("candidates"))
     known = cut(known)
-    span = known.select("place", "known", F.explode("candidates").alias("span")).select(
-        "place", "span", F.exists("known", lambda k: (k["start"] < F.col("span.end")) & (k["end"] > F.col("span.start"))).alias("seed"))
-    shape = F.regexp_replace(F.regexp_replace("span.match", "[0-9]+", "9"), r"\p{L}+", "a")
+    # A run within a known span stands for all of that span.
+    owner = F.get(F.filter("known", lambda k: (k["start"] < F.col("span.end")) & (k["end"] > F.col("span.start"))), F.lit(0))["match"]
+    span = known.select("place", "known", F.explode("candidates").alias("span")).select("place", "span", owner.alias("owner"))
     before = F.lower(F.regexp_extract("span.before", r"(\S+\s+\S+)\s*$", 1))
-    mentions = cut(span.select("place", "span", "seed", F.concat_ws("|", before, shape).alias("pattern")).where(before != ""))
-    trusted = confident_patterns(mentions.select("pattern", F.col("span.match").alias("instance"), "seed"))
-    added = (mentions.where("NOT seed").join(trusted, "pattern", "left_semi")
+    mentions = cut(span.select("place", "span", "owner", before.alias("pattern")).where(before != ""))
+    trusted = confident_patterns(mentions.select(
+        "pattern", F.coalesce("owner", "span.match").alias("instance"), F.col("owner").isNotNull().alias("seed")))
+    added = (mentions.where("owner IS NULL").join(trusted, "pattern", "left_semi")
              .groupBy("place").agg(F.sort_array(F.collect_set(F.struct("span.start", "span.end"))).alias("added")))
     none = F.array().cast("array<struct<start:int,end:int>>")
     return known.join(added, "place", "left").select("id", "known", F.coalesce("added", none).alias("found"))
@@ -101,16 +107,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def confident_patterns(mentions: DataFrame) -> DataFrame:
     """Patterns that mostly introduce identifiers, from rows of ``(pattern, instance, seed)``.
 
-    A pattern is worth the mean of its instances, an instance the mean of its
-    patterns, and known identifiers keep the worth of 1.
+    Seeds are worth 1, other instances as much as the best trusted pattern that
+    introduces them, and a pattern is worth the mean of its instances.
     """
-    edges = cut(mentions.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")))
-    # Patterns without enough seeds can't be trusted later, whatever their instances are worth.
-    seeded = edges.groupBy("pattern").agg(F.count_if("seed").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS).select("pattern")
-    edges = cut(edges.join(seeded, "pattern", "left_semi")).withColumn("worth", F.col("seed").cast("double"))
-    for _ in range(ROUNDS):
-        patterns = edges.groupBy("pattern").agg(F.avg("worth").alias("trust"))
-        instances = edges.join(patterns, "pattern").groupBy("instance").agg(F.avg("trust").alias("mean"))
-        edges = cut(edges.drop("worth").join(instances, "instance").select(
-            "pattern", "instance", "seed", F.when(F.col("seed"), 1.0).otherwise(F.col("mean")).alias("worth")))
-    return edges.groupBy("pattern").agg(F.avg("worth").alias("trust")).where(F.col("trust") >= CONFIDENT).select("pattern")
+    edges = mentions.groupBy("pattern", "instance").agg(F.max("seed").cast("double").alias("worth"))
+    for done in range(ROUNDS):
+        edges = cut(edges)
+        patterns = edges.groupBy("pattern").agg(F.avg("worth").alias("trust"), F.sum("worth").alias("known"))
+        patterns = patterns.where((F.col("trust") >= CONFIDENT) & (F.col("known") >= CONFIDENT * LEAST_KNOWN))
+        if done == ROUNDS - 1:
+            return patterns.select("pattern")
+        # Only what trusted patterns introduce is looked up, so common words before numbers move no rows.
+        found = edges.where("worth < 1").join(patterns, "pattern").groupBy("instance").agg(F.max("trust").alias("found"))
+        edges = edges.join(found, "instance", "left").select("pattern", "instance", F.greatest("worth", "found").alias("worth"))

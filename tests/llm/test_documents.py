@@ -104,6 +104,15 @@ def test_context_finds_identifiers_of_unknown_format(spark):
     assert [(r["id"], [tuple(s) for s in r["found"]]) for r in found] == [(9, [(13, 23)])]
 
 
+def test_what_context_finds_leads_to_new_patterns(spark):
+    """Made-up numbers: those after "me on" are known by their format, then 555-12xx is found there, and leads to "our desk"."""
+    texts = [f"please call me on +49 30 12345{i}0" for i in range(40)] + [f"please call me on 555-12{i}" for i in range(8)]
+    texts += [f"or ring our desk 555-12{i}" for i in range(8)] + ["or ring our desk ext.77", "see page 12", "see page 13", "on page 14"]
+    found = {r["id"]: [texts[r["id"]][s["start"]:s["end"]] for s in r["found"]]
+             for r in personal_data.find_personal_data(frame(spark, texts)).where("size(found) > 0").collect()}
+    assert found == {40 + i: [f"555-12{i % 8}"] for i in range(16)} | {56: ["ext.77"]}
+
+
 def test_simhash_follows_its_definition():
     for text in ["", "One", "one TWO", "a b c", "a b c d a b c", "é\tÜ\x0bx  y"]:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
