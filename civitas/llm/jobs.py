@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.llm import (language_models, mixing, near_duplicates, neighbours, personal_data, repeated_lines, secrets, tokens, topk_search,
@@ -172,12 +172,15 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     k = 20
     vectors = _vectors(spark, folder).where(F.exists("vector", lambda x: x != 0))
     # Copies share a node; only the smallest k + 1 ids of each can be among anyone's k nearest.
-    nodes = cut(vectors.groupBy("vector").agg(F.min("id").alias("id"), F.slice(F.array_sort(F.collect_list("id")), 1, k + 1).alias("copies")))
+    # Spark applies a limit on ranks before the shuffle too, so a large group of copies never meets in one task.
+    place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+    copies = vectors.withColumn("place", place).where(F.col("place") <= k + 1)
+    nodes = cut(copies.groupBy("vector").agg(F.min("id").alias("id"), F.collect_list("id").alias("copies")))
     home = cut(vectors.where("id % 20 = 0").join(nodes.select("vector", F.col("id").alias("node")), "vector"))
     points = nodes.select("id", "vector")
     asked = home.select(F.col("node").alias("id"), "vector").distinct()
     found = neighbours.greedy_search(neighbours.neighbour_graph(points), points, asked, k)
-    own = asked.select(F.col("id").alias("query_id"), "id", F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")).alias("score"))
+    own = neighbours.inner_products(asked.select(F.col("id").alias("query_id"), F.col("id").alias("id")), asked, points)
     hits = found.union(own).join(nodes.select("id", "copies"), "id").select(F.col("query_id").alias("node"), "score", F.explode("copies").alias("vec_id"))
     hits = home.select(F.col("id").alias("query_id"), "node").join(hits, "node").where("vec_id != query_id")
     best = hits.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("less"), "vec_id"))), 1, k).alias("best"))

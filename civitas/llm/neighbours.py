@@ -129,8 +129,8 @@ def _neighbours_of_neighbours(graph: DataFrame, home: DataFrame, degree: int) ->
     both = graph.select("node", F.col("other").alias("member")).union(back.select("node", F.explode("picked.member").alias("member")))
     members = cut(both.join(home.select(F.col("id").alias("node"), "part"), "node").distinct())
     least = graph.groupBy("node").agg(F.when(F.count("*") >= degree, F.min("near")).otherwise(F.lit(-2e9).cast("float")).alias("least"))
-    needed = (members.select(F.col("part").alias("place"), F.col("member").alias("id")).distinct().join(home.select("id", "vector"), "id")
-              .join(least.withColumnRenamed("node", "id"), "id"))
+    known = home.select("id", "vector").join(least.withColumnRenamed("node", "id"), "id")
+    needed = members.select(F.col("part").alias("place"), F.col("member").alias("id")).distinct().join(known, "id")
 
     def compare(lists: pa.Table, known: pa.Table) -> pa.Table:
         ids, values, least = known["id"].to_numpy(), _rows(known["vector"]), known["least"].to_numpy()
@@ -158,14 +158,16 @@ def _neighbours_of_neighbours(graph: DataFrame, home: DataFrame, degree: int) ->
 def greedy_search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, k: int, width: int = 20) -> DataFrame:
     """``(query_id, id, score)``: the best ``k`` nodes that a walk from each query's own node meets.
 
+    A walk sets out to the query's neighbours and to those it is a neighbour of.
     Each hop looks at the neighbours of the ``width`` best nodes so far.  A query
     walks on until a hop leaves its best ``k`` as they are.  ``score`` is the
     inner product in double precision.
     """
-    step = graph.select("node", "other").union(graph.select(F.col("other").alias("node"), F.col("node").alias("other")).join(
-        queries.select(F.col("id").alias("node")), "node", "left_semi"))
+    # Some nodes are neighbours of very many, so links are followed backwards at the start only.
+    step = graph.select("node", "other")
+    back = graph.select(F.col("other").alias("query_id"), F.col("node").alias("id"))
     walking = queries.select(F.col("id").alias("query_id"))
-    first = step.select(F.col("node").alias("query_id"), F.col("other").alias("id")).join(walking, "query_id", "left_semi").distinct()
+    first = step.toDF("query_id", "id").union(back).join(walking, "query_id", "left_semi").distinct()
     met = cut(inner_products(first, queries, vectors))
     while not walking.isEmpty():
         best = _best_met(met.join(walking, "query_id", "left_semi"), max(k, width))
