@@ -21,8 +21,7 @@ QUERY_BLOCK = 2048
 DEPTHS = (0.25, 0.5, 0.75, 1.0)
 # Vectors a query may leave open, as a part of a shard, when reading stops.
 OPEN_PART = 0.05
-# Components are held within this, so that scores of up to 512 dimensions fit a long.
-LARGEST = 1 << 27
+_LONG = np.iinfo(np.int64)
 
 
 def usable(vector: Column) -> Column:
@@ -33,7 +32,7 @@ def usable(vector: Column) -> Column:
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
     """``floor(scale * x)`` of every component, in double precision."""
-    return F.transform(vector, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(x.cast("double") * scale))).cast("int"))
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -41,7 +40,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     Both inputs have rows of ``(id, vector)`` with whole numbers; ids are unique
     and not NULL.  A query's own id is no candidate.  Equal scores go to the
-    smaller id.  Shorter vectors count as padded with zeros.
+    smaller id.  Shorter vectors count as padded with zeros, and scores outside the
+    range of a long as its ends.
     """
     shards = max(1, round(vectors.count() / SHARD_ROWS))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
@@ -61,9 +61,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     found = listed.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
         search, "query_id long, vec_id long, score long")
-    best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("less"), "vec_id"))), 1, k).alias("best"))
+    best = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(F.struct(F.bitwise_not("score").alias("less"), "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "hit")).select(
-        "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.less")).alias("score"))
+        "query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", F.bitwise_not("hit.less").alias("score"))
 
 
 def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -76,6 +76,14 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return ids, values
 
 
+def exact_scores(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Inner products in whole numbers, held within the range of a long."""
+    reach = np.abs(values.astype(float)).max(initial=0) * np.abs(weights.astype(float)).sum()
+    if reach < 2.0 ** 62:
+        return values @ weights
+    return np.array([min(max(int(s), _LONG.min), _LONG.max) for s in values.astype(object) @ weights.astype(object)], np.int64)
+
+
 def best_of_shard(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, weights: np.ndarray, k: int):
     """Yields (query id, vector id, score) arrays with each query's ``k`` best vectors of one shard."""
     count, width = values.shape
@@ -86,7 +94,7 @@ def best_of_shard(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, we
     # A query reads a dimension from the top where its weight is positive, else from the bottom.
     sides = np.hstack([np.maximum(weights, 0), np.minimum(weights, 0)]).astype(float)
     worst = np.hstack([lists[0], lists[-1]])
-    slack = 1e-9 * (np.abs(weights) @ np.abs(values).max(0)).astype(float)
+    slack = 1e-9 * (np.abs(weights.astype(float)) @ np.abs(values.astype(float)).max(0))
     active = np.arange(len(query_ids))
     for depth in DEPTHS:
         reach = min(count, max(k + 1, round(depth * count)))
@@ -106,8 +114,8 @@ def best_of_shard(ids: np.ndarray, values: np.ndarray, query_ids: np.ndarray, we
         settled = (open_rows.sum(1) <= max(k, OPEN_PART * count)) | (reach == count)
         for row in np.flatnonzero(settled):
             left = np.flatnonzero(open_rows[row])
-            scores = values[left] @ weights[active[row]]
-            best = np.lexsort((ids[left], -scores))[:k]
+            scores = exact_scores(values[left], weights[active[row]])
+            best = np.lexsort((ids[left], ~scores))[:k]
             yield np.full(len(best), query_ids[active[row]]), ids[left][best], scores[best]
         active = active[~settled]
         if not len(active):

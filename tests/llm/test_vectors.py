@@ -1,6 +1,7 @@
 """Vector searches against brute force."""
 
 import numpy as np
+import pytest
 
 from civitas.llm import neighbours, topk_search
 
@@ -9,11 +10,12 @@ def frame(spark, values, kind):
     return spark.createDataFrame([(i, v) for i, v in enumerate(values.tolist())], f"id long, vector array<{kind}>")
 
 
-def test_top_scores_equal_brute_force(spark):
+@pytest.mark.parametrize("scale", [1, 256 * 600_000 // 40])
+def test_top_scores_equal_brute_force(spark, scale):
     chance = np.random.default_rng(1)
-    values = chance.integers(-40, 40, (3000, 12))
+    values = chance.integers(-40, 40, (3000, 12)) * scale
     values[::3] = values[0]  # a large group of copies, so ties are decided by id
-    rows = frame(spark, values, "int")
+    rows = frame(spark, values, "long")
     found = topk_search.nearest(rows, rows.where("id % 100 = 0"), 5).collect()
     want = []
     for query in range(0, 3000, 100):
@@ -23,6 +25,13 @@ def test_top_scores_equal_brute_force(spark):
     assert sorted(map(tuple, found)) == sorted(want)
 
 
+def test_scores_beyond_a_long_count_as_its_end(spark):
+    rows = spark.createDataFrame([(1, [2.0 ** 40, 0.5]), (2, [2.0 ** 40, 0.5]), (3, [-(2.0 ** 40), 0.5]), (4, [1e30, 0.0])], "id long, v array<double>")
+    rows = rows.select("id", topk_search.whole_numbers(rows["v"]).alias("vector"))
+    found = topk_search.nearest(rows, rows.where("id = 1"), 5).collect()
+    assert [(r["vec_id"], r["score"]) for r in sorted(found)] == [(2, 2 ** 63 - 1), (4, 2 ** 63 - 1), (3, -2 ** 63)]
+
+
 def test_unusable_vectors_are_told_apart(spark):
     rows = spark.createDataFrame([(None,), ([],), ([1.0, None],), ([float("nan")],), ([float("inf")],), ([0.5, -0.001],)], "v array<float>")
     assert [r[0] for r in rows.select(topk_search.usable(rows["v"])).collect()] == [False] * 5 + [True]
