@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civitas.functions.dates import path_date
+from civitas.operators.reshape import group_by_ordinals
 from civitas.plans import marts
 from civitas.plans.common import social_reading_date, start, tables
 
@@ -161,7 +162,8 @@ def answers(communities: DataFrame, requests: Sequence[MetricRequest]) -> DataFr
 
     given = F.flatten(F.filter(F.array(*map(cells, requests)), lambda found: found.isNotNull()))
     rows = communities.select(F.explode(given).alias("cell")).select("cell.*")
-    return rows.groupBy("request", "measure", "period", *used).agg(F.sum("value").alias("value"))
+    # All columns before the value are groups.
+    return group_by_ordinals(rows, len(rows.columns) - 1, F.sum("value").alias("value"))
 
 
 # ---------------------------------------------------------------- jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civitas.functions.dates import add_months_keep_time, utc_date
@@ -116,6 +116,21 @@ def reach_by_category(profiles: DataFrame) -> DataFrame:
     return distinct_by_label(cur, "network", "members", "categories", {c: c for c in PIVOT_CATEGORIES}, "all_members")
 
 
+def version_history(profiles: DataFrame, tracked=("name", "symbol", "location", "network")) -> DataFrame:
+    """One row per id and run of neighbouring readings that agree in the ``tracked`` columns,
+    with the time from which it held and the time at which the next one began.
+
+    A space is read once a collection run, so its readings are bounded by the calendar."""
+    in_time = Window.partitionBy("id").orderBy("scraped_at")
+    values = F.struct(*tracked)
+    changed = ~values.eqNullSafe(F.lag(values).over(in_time))
+    numbered = profiles.select("id", "scraped_at", *tracked, changed.cast("int").alias("changed"))
+    numbered = numbered.withColumn("version", F.sum("changed").over(in_time).cast("int"))
+    versions = numbered.groupBy("id", "version", *tracked).agg(F.min("scraped_at").alias("valid_from"), F.count(F.lit(1)).alias("readings"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
+    return versions.select("id", "version", *tracked, "valid_from", valid_to.alias("valid_to"), "readings")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _profiles(spark, root):
@@ -187,6 +202,12 @@ def scan_profile_day(spark: SparkSession, root: str, day: dt.date | None = None)
     return profile_day(_profiles(spark, root), day).select("id", "name", "twitter", "followersCount", "scraped_at")
 
 
+def profile_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every community's profile history as versions with a period of validity."""
+    start(spark)
+    return version_history(tables(spark, root, "space_profiles")[0])
+
+
 def member_reach_by_category(spark: SparkSession, root: str) -> DataFrame:
     """How many different people each kind of community reaches per network."""
     start(spark)
@@ -243,4 +264,12 @@ PROFILE_SQL = {
         select n.network, """ + ", ".join(["count(distinct member)"] + [f"count(distinct case when list_contains(cats, '{c}') then member end)"
                                                                        for c in PIVOT_CATEGORIES]) + """
         from (select distinct network from p) n left join m on m.network is not distinct from n.network group by n.network""",
+    "profile_versions": """
+        with r as (select *, lag(struct_pack(a := name, b := symbol, c := location, d := network)) over w as before,
+            row_number() over w as place from space_profiles window w as (partition by id order by scraped_at)),
+        v as (select *, sum(case when place = 1 or before is distinct from struct_pack(a := name, b := symbol, c := location, d := network) then 1 else 0 end)
+            over (partition by id order by scraped_at) as version from r),
+        g as (select id, version::int as version, any_value(name) as name, any_value(symbol) as symbol, any_value(location) as location,
+            any_value(network) as network, min(scraped_at) as valid_from, count(*) as readings from v group by id, version)
+        select id, version, name, symbol, location, network, valid_from, lead(valid_from) over (partition by id order by version) as valid_to, readings from g""",
 }

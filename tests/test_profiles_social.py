@@ -56,3 +56,12 @@ def test_union_space_tables_by_prefix_types(spark, root):
             for t in ("space_handles", "space_profiles", "space_stats"))
     assert out.count() == n
     assert out.where("source_relation = 'space_stats' and scraped_at is null").count() == 0
+
+
+def test_versions_by_hand(spark):
+    """Made up: a name changes and changes back; '' is not NULL."""
+    rows = [("a", 1, "A", None), ("a", 2, "A", None), ("a", 3, "B", None), ("a", 4, "A", None), ("a", 5, "A", ""), ("b", 2, None, None)]
+    readings = spark.createDataFrame(rows, "id string, scraped_at int, name string, place string")
+    found = profiles.version_history(readings.orderBy("name"), ["name", "place"]).orderBy("id", "version").collect()
+    assert [tuple(r) for r in found] == [("a", 1, "A", None, 1, 3, 2), ("a", 2, "B", None, 3, 4, 1), ("a", 3, "A", None, 4, 5, 1), ("a", 4, "A", "", 5, None, 1),
+                                         ("b", 1, None, None, 2, None, 1)]
