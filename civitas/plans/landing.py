@@ -58,8 +58,8 @@ def landed_days(payloads: DataFrame, day: dt.date | None, *endpoints: str) -> Da
     return answered.select(utc_date("fetched_at").alias("day")).distinct()
 
 
-def _land(spark, rows: DataFrame, path: str, days: DataFrame, reading) -> DataFrame:
-    landed = LandedDays(spark, path)
+def _land(spark, rows: DataFrame, path: str, days: DataFrame, reading, folders: bool = True) -> DataFrame:
+    landed = LandedDays(spark, path, folders=folders)
     rows = unify_missing(rows)
     landed.land(rows, days, reading)
     return landed.read(rows.schema)
@@ -71,7 +71,7 @@ def _out(spark, out):
 
 def write_quarantine(spark: SparkSession, payloads: DataFrame, out: str, day: dt.date | None = None, name: str = "quarantine") -> DataFrame:
     reasons = pl.quarantine_reasons(payloads).withColumn("scraped_date", utc_date("fetched_at"))
-    return _land(spark, reasons, f"{out}/{name}", landed_days(payloads, day), ()).drop("scraped_date")
+    return _land(spark, reasons, f"{out}/{name}", landed_days(payloads, day), (), folders=False).drop("scraped_date")
 
 
 def land_explore(spark: SparkSession, payloads: DataFrame, out: str, reading=(), day: dt.date | None = None) -> DataFrame:

@@ -74,13 +74,17 @@ class LandedDays:
     never disturbed, and a landing that broke off is never seen.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str = "scraped_date"):
-        self.spark, self.path, self.date_column = spark, path.rstrip("/"), date_column
+    def __init__(self, spark: SparkSession, path: str, date_column: str = "scraped_date", folders: bool = True):
+        """``folders`` gives each day a folder of its own; leave it out where a day has a few rows only."""
+        self.spark, self.path, self.date_column, self.folders = spark, path.rstrip("/"), date_column, folders
 
     def land(self, rows: DataFrame, days: DataFrame, reading=()) -> None:
         """Replace the ``days`` (one date column) by ``rows``, which may have none of some."""
         landing = f"landing={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        write_dated(rows, f"{self.path}/rows/{landing}", self.date_column, reading)
+        if self.folders:
+            write_dated(rows, f"{self.path}/rows/{landing}", self.date_column, reading)
+        else:
+            rows.write.parquet(f"{self.path}/rows/{landing}")
         days.toDF("day").where("day IS NOT NULL").distinct().coalesce(1).write.parquet(f"{self.path}/days/{landing}")
 
     def read(self, schema: T.StructType, days: list[dt.date] | None = None) -> DataFrame:
