@@ -95,9 +95,13 @@ def parsed(payloads: DataFrame) -> DataFrame:
     Payloads that already carry ``doc`` (a staged parse) are kept as they are.
 
     A body longer than ``LONG_BODY`` is read record by record instead, each a
-    Variant of its own: ``keyed`` or ``listed`` holds them, and ``doc`` is empty."""
+    Variant of its own: ``keyed`` or ``listed`` holds them, and ``doc`` is empty.
+    Where the records lie depends on the endpoint; without that column every body
+    is parsed whole."""
     if "doc" in payloads.columns:
         return payloads
+    if "endpoint" not in payloads.columns:
+        return payloads.withColumn("doc", strict_json("body"))
     long = (F.octet_length("body") > LONG_BODY) & F.col("endpoint").isin(list(_RECORDS))
     # As a member of an object that another member follows, a body that is not JSON as a whole hides that other one.
     text = F.concat(F.lit('{"body":'), "body", F.lit(', "end": "'), _end_mark("body"), F.lit('"}'))
