@@ -21,7 +21,7 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 BLANKS = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# The documents of one line are counted in this many parts, so that no task has to hold all of them.
+# The documents of a common line learn of it in this many parts, so that no task has to hold all of them.
 PARTS = 64
 
 _HASH = ["hash", "check"]
