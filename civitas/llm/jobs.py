@@ -180,8 +180,7 @@ def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     points = nodes.select("id", "vector")
     asked = home.select(F.col("node").alias("id"), "vector").distinct()
     found = neighbours.greedy_search(neighbours.neighbour_graph(points), points, asked, k)
-    own = neighbours.inner_products(asked.select(F.col("id").alias("query_id"), F.col("id").alias("id")), asked, points)
-    hits = found.union(own).join(nodes.select("id", "copies"), "id").select(F.col("query_id").alias("node"), "score", F.explode("copies").alias("vec_id"))
+    hits = found.union(neighbours.own_products(asked)).join(nodes.select("id", "copies"), "id").select(F.col("query_id").alias("node"), "score", F.explode("copies").alias("vec_id"))
     hits = home.select(F.col("id").alias("query_id"), "node").join(hits, "node").where("vec_id != query_id")
     best = hits.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("less"), "vec_id"))), 1, k).alias("best"))
     return best.select("query_id", F.posexplode("best").alias("place", "b")).select(

@@ -59,3 +59,19 @@ def test_search_walks_on_while_it_finds_better(spark):
     found = neighbours.greedy_search(spark.createDataFrame(links, neighbours.EDGES), rows, rows.where("id = 100"), 3, width=3)
     want = np.argsort(-(values @ values[100]))[:3]
     assert sorted(r["id"] for r in found.collect()) == sorted(want.tolist())
+
+
+def test_graphs_stay_in_their_shards(spark):
+    rows = frame(spark, np.random.default_rng(3).normal(size=(5000, 8)).astype(np.float32), "float")
+    shards = neighbours.shard_count(rows)
+    edges = neighbours.neighbour_graph(rows, degree=10)
+    sides = edges.select(neighbours.shard("node", shards).alias("a"), neighbours.shard("other", shards).alias("b"), "node")
+    assert shards > 1 and sides.where("a != b").isEmpty()
+    assert sides.groupBy("node").count().where("count = 10").count() == 5000
+
+
+def test_fewer_vectors_than_neighbours(spark):
+    for count in (1, 3):
+        rows = frame(spark, np.arange(1, 2 * count + 1, dtype=np.float32).reshape(count, 2), "float")
+        found = neighbours.greedy_search(neighbours.neighbour_graph(rows), rows, rows, 5).collect()
+        assert sorted((r["query_id"], r["id"]) for r in found) == [(a, b) for a in range(count) for b in range(count) if a != b]
