Personal data (op2_personal_data): each text is searched for candidates once, emails and addresses only within them

Symptom: Finding personal data took 547 CPU seconds a GB (544 JVM, 2 GC, no Python) over 0.51 GB of documents.
Evidence: Nearly all of it was one stage that runs regular expressions over whole texts; the patterns for candidates, emails and IP addresses tested a lookbehind at almost every character.
Fix: The candidate pattern now continues where its last match ended and skips plain text in one go; emails and IP addresses are searched only within candidates, and numbers too short for a card no longer match. The known spans lose their unused field "before".
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 783 -> 265 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 59 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6960 -> 1013 s, shuffle 0.20 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 154 -> 22 s, peak JVM execution memory of a task 72 -> 72 MB; with hot keys, at 0.6 GB of input CPU 394 -> 257 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -11,6 +11,8 @@ shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,14 @@ from civitas.llm.lineage import cut
 # match before ended (\G), which spares trying every later place in the run.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+# Shorter numbers are no cards, and most texts have some.
+CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 CONTEXT_KIND = "context"
-# What may be an identifier: a run of visible characters with a digit or an @ in it.
-CANDIDATE = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# What may be an identifier: a run of visible characters with a digit or an @ in it (second group).
+# The match begins where the last one ended, so all text before the run is skipped in one go (first group);
+# digits are listed one by one because Java tests a list faster than a range.
+CANDIDATE = r"\G((?:[^0123456789@]*\s)?+)([^\s0123456789@]*+[0-9@]\S*+)"
 
 ROUNDS = 4
 # A pattern is trusted if it introduces identifiers worth about this many known ones, and little else.
@@ -33,26 +38,41 @@ LEAST_KNOWN = 3
 CONFIDENT = 0.8
 
 
-def _spans(text: Column, pattern: str, kind: str, holds=None) -> Column:
-    """Matches of a pattern as ``array<struct<kind,start,end,match,before>>``, in code points.
-
-    ``before`` is the end of the text since the match before, which is shown as ``#``."""
-    matches, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<kind:string,start:int,end:int,match:string,before:string>>")
-    pairs = F.arrays_zip(matches.alias("match"), F.slice(gaps, 1, F.size(matches)).alias("before"))
+def _place(pairs: Column, offset: Column, span: Callable[[Column, Column, Column], Column], fields: str) -> Column:
+    """``span(pair, start, end)`` of every match in ``(before, match)`` pairs that follow each other from ``offset``."""
 
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["before"])
         end = start + F.length(pair["match"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["match"].alias("match"),
-                        F.concat(F.when(state["at"] > 0, "# ").otherwise(""), F.substring(pair["before"], -60, 60)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span(pair, start, end))).alias("spans"))
+
+    none = F.array().cast(f"array<struct<{fields}>>")
+    return F.aggregate(pairs, F.struct(offset.alias("at"), none.alias("spans")), place, lambda state: state["spans"])
 
-    placed = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("spans")), place, lambda state: state["spans"])
-    found = F.when(F.coalesce(text.rlike(pattern), F.lit(False)), placed).otherwise(empty)
+
+def _spans(text: Column, pattern: str, kind: str, holds=None, offset: Column | None = None) -> Column:
+    """Matches of a pattern as ``array<struct<kind,start,end,match>>``, in code points from ``offset``."""
+    fields = "kind:string,start:int,end:int,match:string"
+    # There is one more gap than matches.
+    pairs = F.filter(F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"), F.split(text, pattern, -1).alias("before")),
+                     lambda pair: pair["match"].isNotNull())
+    placed = _place(pairs, F.lit(0) if offset is None else offset, lambda pair, start, end: F.struct(
+        F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["match"].alias("match")), fields)
+    found = F.when(F.coalesce(text.rlike(pattern), F.lit(False)), placed).otherwise(F.array().cast(f"array<struct<{fields}>>"))
     return found if holds is None else F.filter(found, lambda span: holds(span["match"]))
 
 
+def candidate_spans(text: Column) -> Column:
+    """What may be an identifier as ``array<struct<start,end,match,before>>``, in code points.
+
+    ``before`` is the end of the text since the candidate before, which is shown as ``#``."""
+    before, match = (F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(group)) for group in (1, 2))
+    return _place(F.arrays_zip(before.alias("before"), match.alias("match")), F.lit(0), lambda pair, start, end: F.struct(
+        start.alias("start"), end.alias("end"), pair["match"].alias("match"),
+        F.concat(F.when(start > F.length(pair["before"]), "# ").otherwise(""), F.substring(pair["before"], -60, 60)).alias("before")),
+        "start:int,end:int,match:string,before:string")
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -73,10 +93,16 @@ def _luhn(match: Column) -> Column:
 KINDS = ("email", "ip", "card", "phone")
 
 
-def known_spans(text: Column) -> Column:
-    """Spans of the four fixed formats, by kind and then start."""
+def known_spans(text: Column, candidates: Column) -> Column:
+    """Spans of the four fixed formats, by kind and then start.
+
+    Emails and IP addresses have no blanks, so each lies within one of the text's ``candidates``."""
+
+    def within(pattern: str, kind: str, holds=None) -> Column:
+        return F.flatten(F.transform(candidates, lambda c: _spans(c["match"], pattern, kind, holds, c["start"])))
+
     return F.concat(
-        _spans(text, EMAIL, "email"), _spans(text, IP, "ip", _small_parts), _spans(text, CARD, "card", _luhn),
+        within(EMAIL, "email"), within(IP, "ip", _small_parts), _spans(text, CARD, "card", _luhn),
         _spans(text, PHONE, "phone", lambda match: F.length(_digits(match)).between(9, 15)))
 
 
@@ -89,8 +115,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("place"),
-                        known_spans(text).alias("known"), _spans(text, CANDIDATE, CONTEXT_KIND).alias("candidates"))
-    known = cut(known)
+                        text.alias("text"), candidate_spans(text).alias("candidates"))
+    known = cut(known.select("id", "place", known_spans(F.col("text"), F.col("candidates")).alias("known"), "candidates"))
     # A run within a known span stands for all of that span.
     owner = F.get(F.filter("known", lambda k: (k["start"] < F.col("span.end")) & (k["end"] > F.col("span.start"))), F.lit(0))["match"]
     span = known.select("place", "known", F.explode("candidates").alias("span")).select("place", "span", owner.alias("owner"))

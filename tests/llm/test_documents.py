@@ -97,6 +97,25 @@ def test_personal_data_matches_the_formats(spark):
         assert [(s["kind"], s["start"], s["end"]) for s in found[number]["known"]] == plain(text), text
 
 
+def test_candidates_are_found_once_and_hold_all_emails(spark):
+    texts = pieces(["a@b.c", "@", "x", "12", "10.0.0.1", " ", "  ", "\t", "\n", "é", "\u00a0", "😀", "word", "٣"], 1500, 9) + ODD
+    rows = frame(spark, texts).select("doc_id", "text", personal_data.candidate_spans(F.col("text")).alias("c"))
+    for row in rows.collect():
+        want = [(m.start(), m.end(), m[0]) for m in re.finditer(r"\S+", row["text"] or "", re.ASCII) if re.search("[0-9@]", m[0])]
+        assert [(s["start"], s["end"], s["match"]) for s in row["c"] or []] == want, row["text"]
+    plan = rows.select(personal_data.known_spans(F.col("text"), F.col("c")), "c")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[^0123456789@]*") == 2  # one search for each group, shared by all that reads the candidates
+
+
+def test_rows_without_text_or_id_and_repeated_rows_keep_their_spans(spark):
+    """Made-up addresses."""
+    rows = [(1, None), (1, ""), (2, "mail me@here.org"), (2, "mail me@here.org"), (2, "or you@there.org"), (None, "at 10.0.0.1"), (None, None)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["id"]), [s["match"] for s in r["known"]], r["found"]) for r in found) == [
+        ("1", [], []), ("1", [], []), ("2", ["me@here.org"], []), ("2", ["me@here.org"], []), ("2", ["you@there.org"], []),
+        ("None", [], []), ("None", ["10.0.0.1"], [])]
+
+
 def test_context_finds_identifiers_of_unknown_format(spark):
     known = [f"please call me: 4111111111111111 or 10.0.0.{i} now" for i in range(3)]
     texts = [f"my server is 10.1.0.{i} today" for i in range(9)] + ["my server is 10.1.0.999 today"] + known
