Near-duplicate documents (op3_simhash_groups): word runs are built and hashed without a Python step for each

Symptom: Grouping near duplicates took 273 CPU seconds a GB (61 JVM, 206 Python, 3 GC) over 0.10 GB of documents.
Evidence: Most of it was the stage that fingerprints texts (24 s of task time); half of a fingerprint's time went into offsets and slices of every run of words.
Fix: Runs are joined from neighbouring words and hashed by built-in iterators straight into one array, so offsets and lists of them are no longer made.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 453 -> 369 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 125 -> 76 MB; at 6 GB of input CPU 4973 -> 1638 s, shuffle 0.83 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 245 -> 31 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 0.6 GB of input CPU 350 -> 280 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -14,6 +14,7 @@ Every pair within ``max_bits`` meets in some leaf.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,17 +46,16 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    joined = b" ".join(words)
-    stops = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    starts = np.concatenate([[0], stops[:-1]])
     width = min(shingle_words, len(words))
-    starts, ends = starts[:len(words) - width + 1].tolist(), (stops[width - 1:] - 1).tolist()
+    count = len(words) - width + 1
+    # Maps and zip make and hash the runs without a step of Python code for each.
+    runs = map(b" ".join, zip(*(words[first:] for first in range(width))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, runs, repeat(SEED)), np.uint64, count)
     counts = np.zeros(64, np.int64)
-    for at in range(0, len(starts), _CHUNK):
-        hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], SEED)
-                           for a, b in zip(starts[at:at + _CHUNK], ends[at:at + _CHUNK])], np.uint64)
-        counts += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(0, dtype=np.int64)
-    return int(np.packbits(2 * counts > len(starts), bitorder="little").view(np.uint64)[0])
+    for at in range(0, count, _CHUNK):
+        part = hashes[at:at + _CHUNK].view(np.uint8).reshape(-1, 8)
+        counts += np.unpackbits(part, axis=1, bitorder="little").sum(0, dtype=np.int64)
+    return int(np.packbits(2 * counts > count, bitorder="little").view(np.uint64)[0])
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:

@@ -140,6 +140,16 @@ def test_simhash_follows_its_definition():
         assert near_duplicates.simhash(text.encode()) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_simhash_of_long_texts_and_other_run_lengths():
+    chance = random.Random(10)
+    words = ["".join(chance.choice("abcxyz") for _ in range(chance.randint(1, 9))) for _ in range(70_000)]
+    for some, width in ((words, 3), (words[:50], 1), (words[:50], 5), (words[:4], 5)):
+        runs = [" ".join(some[i:i + width]) for i in range(max(1, len(some) - width + 1))]
+        hashes = [xxhash.xxh64_intdigest(r.encode(), 42) for r in runs]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert near_duplicates.simhash("  ".join(some).encode(), width) == want
+
+
 def test_similar_fingerprints_connect_like_all_pairs(spark):
     chance = np.random.default_rng(5)
     centres = chance.integers(0, 1 << 63, 400, dtype=np.uint64)
