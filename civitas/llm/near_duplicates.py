Near-duplicate documents (op3_simhash_groups): fingerprints pass the vantage-point trees in large blocks

Symptom: Grouping near duplicates took 212 CPU seconds a GB (63 JVM, 144 Python, 3 GC) over 0.10 GB of documents.
Evidence: Fingerprints came to the trees 500 at a time, so every batch walked most of a tree and left a tiny batch for each leaf; each split of a tree tried its 33 cuts one by one in Python.
Fix: Fingerprints are dealt out, and handed on, in blocks of about 65,000 rows (a few MB), and all cuts of a split are compared at once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 453 -> 369 s, shuffle 0.05 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 125 -> 76 MB; at 6 GB of input CPU 4973 -> 1638 s, shuffle 0.83 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 245 -> 31 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 0.6 GB of input CPU 350 -> 280 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -13,7 +13,7 @@ Every pair within ``max_bits`` meets in some leaf.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -97,11 +97,12 @@ class VantageTree:
         best, fewest = None, 0.8 * len(rows) ** 2
         for vantage in chance.choice(rows, VANTAGE_TRIALS):
             far = np.bitwise_count(rows ^ vantage)
-            below = np.cumsum(np.bincount(far, minlength=34))
-            for cut_at in range(33):
-                inside, outside = below[cut_at], len(rows) - (below[cut_at - self.radius] if cut_at >= self.radius else 0)
-                if inside ** 2 + outside ** 2 < fewest:
-                    best, fewest = (vantage, cut_at), inside ** 2 + outside ** 2
+            inside = np.cumsum(np.bincount(far, minlength=33))
+            outside = len(rows) - np.concatenate([np.zeros(self.radius, np.int64), inside])[:33]
+            pairs = inside ** 2 + outside ** 2
+            cut_at = int(pairs.argmin())
+            if pairs[cut_at] < fewest:
+                best, fewest = (vantage, cut_at), pairs[cut_at]
         return None if best is None else (*best, np.bitwise_count(rows ^ best[0]))
 
     def deal(self, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -129,6 +130,21 @@ def _half(values: np.ndarray, shift: np.uint64) -> np.ndarray:
     return (values >> shift).astype(np.uint32)
 
 
+def _blocks(parts: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Joins small parts, tuples of equally long columns, to blocks of at least ``_CHUNK`` rows; the last may have fewer.
+
+    A walk through a tree, or a batch handed on, costs about the same for few rows as for many."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += len(part[0])
+        if rows >= _CHUNK:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, rows = [], 0
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def links_within(values: np.ndarray, shift: np.uint64, radius: int, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that connect all of one shard's values within ``max_bits``, as (values, value that they hang on)."""
     for _, rows in VantageTree(values, shift, radius, LEAF_ROWS).deal(values):
@@ -159,14 +175,15 @@ def similar_fingerprints(values: DataFrame, max_bits: int = 3) -> DataFrame:
     rows = np.array([r[0] for r in sample.collect()], np.int64).view(np.uint64)
     trees = [VantageTree(rows, shift, radius, max(8.0, SHARD_ROWS / every), spread=True) for shift in HALVES]
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = batch.column(0).to_numpy().view(np.uint64)
+    def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for found, in _blocks((batch.column(0).to_numpy(),) for batch in batches):
             for number, tree in enumerate(trees):
-                for leaf, positions in tree.deal(found):
-                    yield pa.record_batch({"half": pa.array(np.full(len(positions), number, np.int32)),
-                                           "leaf": pa.array(np.full(len(positions), leaf, np.int64)),
-                                           "fingerprint": pa.array(found[positions].view(np.int64))})
+                for leaf, positions in tree.deal(found.view(np.uint64)):
+                    yield np.full(len(positions), number, np.int32), np.full(len(positions), leaf, np.int64), found[positions]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _blocks(copies(batches)):
+            yield pa.record_batch([*map(pa.array, columns)], ["half", "leaf", "fingerprint"])
 
     def search(shard: pa.Table) -> pa.Table:
         found = [*links_within(shard["fingerprint"].to_numpy().view(np.uint64), HALVES[shard["half"][0].as_py()], radius, max_bits)]

@@ -150,6 +150,13 @@ def test_simhash_of_long_texts_and_other_run_lengths():
         assert near_duplicates.simhash("  ".join(some).encode(), width) == want
 
 
+def test_small_parts_are_joined_to_blocks_in_order():
+    size, rows = 500, np.arange(near_duplicates._CHUNK + 1200)
+    blocks = [*near_duplicates._blocks((rows[at:at + size], -rows[at:at + size]) for at in range(0, len(rows), size))]
+    assert len(blocks) == 2 and [*near_duplicates._blocks([])] == []
+    assert all(np.array_equal(np.concatenate(column), want) for column, want in zip(zip(*blocks), (rows, -rows)))
+
+
 def test_similar_fingerprints_connect_like_all_pairs(spark):
     chance = np.random.default_rng(5)
     centres = chance.integers(0, 1 << 63, 400, dtype=np.uint64)
